@@ -2,7 +2,8 @@
 
 The statements share no code with the Spark plans: they use whole-ticker windows, self-joins and exact
 integer arithmetic. The tests compare the two. ``NAME.sql`` belongs to the query of that name and may use
-the named subqueries in ``shared/``.
+the subqueries in ``shared/`` by their names. ``STEP_of_OTHER`` is the shared subquery ``STEP`` with
+``OTHER`` as its ``{source}``.
 """
 
 import re
@@ -17,9 +18,13 @@ def names() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
 
 
+def body(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def statement(name: str) -> str:
     """The self-contained statement of a query."""
-    return with_shared((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    return with_shared(body(name))
 
 
 def with_shared(query: str) -> str:
@@ -32,9 +37,11 @@ def with_shared(query: str) -> str:
 
     def include(text: str) -> None:
         for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
-            if name in shared and name not in used:
-                include(shared[name])
-                used[name] = shared[name]
+            step, _, source = name.partition("_of_")
+            if step in shared and name not in used:
+                definition = shared[step].replace("{source}", source)
+                include(definition)
+                used[name] = definition
 
     include(query)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())

@@ -1,5 +1,6 @@
 """Spark session settings."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,21 @@ PREFERRED_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     # Listing a local folder is quicker than scheduling a task that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
+    # Without Hadoop's native library, the default manager starts a process for every rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+# For a session that this package starts on one machine. Hadoop starts a process for each local file it
+# creates, so checksum side files are left out and processes are started the cheapest way.
+LOCAL_LAUNCH_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    ),
 }
 
 
@@ -58,11 +74,12 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config(map=dict(settings or {}))
     )
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config(map=LOCAL_LAUNCH_SETTINGS)
+    return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
