@@ -96,7 +96,8 @@ def _fit(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(_ITERATIONS):
         spread = 1 + squares / (nu * scales[:, None] ** 2)
         likelihood = np.where(observed, spread ** (-(nu + 1) / 2) / scales[:, None] + 1e-300, 1.0)
-        states, switches = _smooth(likelihood, _normalized(switches + _PRIOR_TRANSITIONS))
+        states, steps = _smooth(likelihood, _normalized(switches + _PRIOR_TRANSITIONS))
+        switches = (steps * observed[:, 1:, None]).sum(axis=1)
         weighted = (states * (nu + 1) / (nu * spread) * squares).sum(axis=1)
         scales = np.maximum(np.sqrt(weighted / ((states * observed).sum(axis=1) + 1e-12)), _MIN_SCALE)
 
@@ -112,7 +113,7 @@ def _fit(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _smooth(likelihood: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward: each day's state probabilities and the expected counts of transitions."""
+    """Forward-backward: the probabilities of each day's state and of each step between two days."""
     forward, backward = np.empty_like(likelihood), np.ones_like(likelihood)
     belief = np.full((len(likelihood), 2), 0.5)
     for day in range(likelihood.shape[1]):
@@ -122,8 +123,7 @@ def _smooth(likelihood: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray
         ahead = likelihood[:, day] * backward[:, day]
         backward[:, day - 1] = _normalized(np.einsum("nij,nj->ni", transitions, ahead))
     pairs = forward[:, :-1, :, None] * transitions[:, None] * (likelihood * backward)[:, 1:, None]
-    switches = (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=1)
-    return _normalized(forward * backward), switches
+    return _normalized(forward * backward), pairs / pairs.sum(axis=(2, 3), keepdims=True)
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:

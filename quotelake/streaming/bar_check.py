@@ -47,12 +47,12 @@ def check_against_bars(
 def _settled_bars(feed: Feed, target: str) -> DataFrame:
     """The last revision of each bar, once for each clock minute that it reaches into."""
     bar = F.struct("bar_id", F.col("low").alias("bar_low"), F.col("high").alias("bar_high"))
-    revisions = feed.read().select(canonical_ticker().alias("bar_ticker"), "bar_time", bar.alias("bar"))
+    revisions = feed.read().withColumn("bar_ticker", canonical_ticker())
     start = F.unix_micros("bar_time") / micros(MINUTE)
     minutes = F.sequence(F.floor(start), F.ceil(start))
     return (
         watermarked(revisions, "bar_time", feed, target)
         .groupBy("bar_ticker", "bar_time")
-        .agg(F.max(F.struct("bar", "bar_ticker")).alias("last"))
+        .agg(F.max(F.struct(bar.alias("bar"), "bar_ticker")).alias("last"))
         .select("bar_time", "last.*", F.explode(minutes).alias("bar_minute"))
     )
