@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.timeline import SLICE, Timeline
+from quotelake.operators.slices import SLICE
+from quotelake.operators.timeline import Timeline
 from quotelake.schemas import LONG, struct
 from quotelake.tasks import ship_with_tasks
-from quotelake.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -28,63 +29,56 @@ def decayed_sums(
     key, the time, ``keep`` and the sums.
     """
     key, time = timeline.key, timeline.time
-    columns = [key, time, *keep, *decays]
+    inputs = timeline.sliced_rows().select(*timeline.slice_key, time, *keep, *decays)
 
-    def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(time)
+    def scan(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(time)
+        columns = {name: rows[name] for name in rows.column_names}
         sums = {name: _scan(rows[name], decay) for name, decay in decays.items()}
-        return rows.assign(**sums, _place=np.arange(1, len(rows) + 1))
-
-    def scanned(rows: DataFrame, *within: str) -> DataFrame:
-        rows = rows.select(*columns, *within)
-        return rows.groupBy(key, *within).applyInPandas(scan, struct(rows.schema, _place=LONG))
-
-    whole = scanned(timeline.whole).select(*columns)
-    if timeline.sliced is None:
-        return whole
-
-    local = materialize(scanned(timeline.sliced, SLICE), "slice-sums")
-    corrected = {
-        name: F.col(name) + F.col(f"_inherited_{name}") * F.pow(F.lit(decay), "_place")
-        for name, decay in decays.items()
-    }
-    sliced = local.join(_inherited(local, key, decays), [key, SLICE]).withColumns(corrected)
-    return whole.unionByName(sliced.select(*columns))
+        return pa.table({**columns, **sums, "_place": np.arange(1, len(rows) + 1)})
+
+    def scanned(rows: DataFrame) -> DataFrame:
+        schema = struct(rows.schema.toNullable(), _place=LONG)
+        return rows.groupBy(*timeline.slice_key).applyInArrow(scan, schema)
+
+    sums = scanned(inputs)
+    if timeline.slices:
+        inherited = _inherited(scanned(inputs.where(timeline.slices.hot.is_hot())), key, decays)
+        shares = {
+            name: F.zeroifnull(f"_inherited_{name}") * F.pow(F.lit(decay), "_place")
+            for name, decay in decays.items()
+        }
+        sums = sums.join(inherited, timeline.slice_key, "left").withColumns(
+            {name: F.col(name) + share for name, share in shares.items()}
+        )
+    return sums.select(key, time, *keep, *decays)
 
 
-def _scan(inputs: pd.Series, decay: float) -> pd.Series:
+def _scan(inputs: pa.ChunkedArray, decay: float) -> pa.Array:
     """``ewm`` weighs every value but the first by ``1 - decay``, which is undone beforehand."""
-    scaled = inputs.fillna(0.0)
-    scaled.iloc[1:] /= 1 - decay
-    return scaled.ewm(alpha=1 - decay, adjust=False).mean().where(inputs.notna())
+    scaled = inputs.fill_null(0.0).to_numpy().copy()
+    scaled[1:] /= 1 - decay
+    sums = pd.Series(scaled).ewm(alpha=1 - decay, adjust=False).mean()
+    return pa.array(sums.to_numpy(), mask=inputs.is_null().to_numpy())
 
 
 def _inherited(local: DataFrame, key: str, decays: Mapping[str, float]) -> DataFrame:
     """Per slice, each sum as it stood at the end of the slice before."""
-    names = {f"_inherited_{name}": name for name in decays}
-    ends = local.groupBy(key, SLICE).agg(
-        F.count("*").alias("_rows"),
-        *[F.max_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in decays],
-        *[
-            F.max(F.when(F.isnotnull(name), F.col("_place"))).alias(f"_at_{name}")
-            for name in decays
-        ],
-    )
-    at_end = {
-        inherited: F.zeroifnull(
-            F.col(name) * F.pow(F.lit(decays[name]), F.col("_rows") - F.col(f"_at_{name}"))
-        )
-        for inherited, name in names.items()
-    }
-    ends = ends.withColumns(at_end).select(key, SLICE, "_rows", *names)
+    place, length = F.col("_place"), F.count("*")
+    at_end = []
+    for name, decay in decays.items():
+        with_input = F.when(F.isnotnull(name), place)
+        last_sum = F.max_by(name, with_input) * F.pow(F.lit(decay), length - F.max(with_input))
+        at_end.append(F.zeroifnull(last_sum).alias(f"_inherited_{name}"))
+    ends = local.groupBy(key, SLICE).agg(length.alias("_rows"), *at_end)
 
     def chain(slices: pd.DataFrame) -> pd.DataFrame:
         slices = slices.sort_values(SLICE)
-        for inherited, name in names.items():
+        for name, decay in decays.items():
             carried = [0.0]
-            for rows, own in zip(slices["_rows"], slices[inherited]):
-                carried.append(carried[-1] * decays[name] ** rows + own)
-            slices[inherited] = carried[:-1]
+            for rows, own in zip(slices["_rows"], slices[f"_inherited_{name}"]):
+                carried.append(carried[-1] * decay**rows + own)
+            slices[f"_inherited_{name}"] = carried[:-1]
         return slices
 
     return ends.groupBy(key).applyInPandas(chain, ends.schema)

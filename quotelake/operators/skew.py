@@ -5,19 +5,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.session import shuffle_partitions
 
 MIN_PIECE_ROWS_SETTING = "spark.quotelake.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 100_000
-PIECES_PER_PARTITION = 4
+DEFAULT_MIN_PIECE_ROWS = 10_000
+
+# Pieces are dealt out by hash, so a partition needs several for their loads to even out.
+PIECES_PER_PARTITION = 8
+HOT_FROM_PIECES = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` with more than ``piece_rows`` rows, and how many rows each has.
+    """The values of ``key`` that should be split into pieces of ``piece_rows`` rows, and their sizes.
 
     They only decide how work is spread. No result depends on which keys are listed.
     """
@@ -28,26 +31,26 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, weight: Column | int = 1) -> Self:
-        """Count rows per key and keep the keys that exceed a quarter of a mean shuffle partition.
+        """Count rows per key and keep the keys that exceed half of a mean shuffle partition.
 
-        At most four keys per partition can be that large, which bounds what is collected. Pass a
-        ``weight`` if each row stands for, or will grow into, that many.
+        At most two keys per partition can be hot, which bounds what is collected. Pass a ``weight`` if
+        each row stands for, or will grow into, that many.
         """
         spark = rows.sparkSession
         floor = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
         pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
-        load = F.sum(F.lit(weight)).alias("_load")
+        overall = Observation()
         largest = (
             rows.groupBy(key)
-            .agg(load)
-            .where(F.col("_load") > floor)
+            .agg(F.sum(F.lit(weight)).alias("_load"))
+            .observe(overall, F.sum("_load").alias("load"))
+            .where(F.isnotnull(key) & (F.col("_load") > HOT_FROM_PIECES * floor))
             .orderBy(F.desc("_load"))
-            .limit(pieces)
+            .limit(pieces // HOT_FROM_PIECES)
             .collect()
         )
-        total = rows.agg(load).first()[0] if largest else 0
-        piece_rows = max(floor, math.ceil(total / pieces))
-        sizes = {value: size for value, size in largest if size > piece_rows and value is not None}
+        piece_rows = max(floor, math.ceil(overall.get["load"] / pieces)) if largest else floor
+        sizes = {value: size for value, size in largest if size > HOT_FROM_PIECES * piece_rows}
         return cls(key, piece_rows, sizes)
 
     def __bool__(self) -> bool:

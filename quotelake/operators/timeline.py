@@ -1,36 +1,40 @@
 """Ordered calculations per key that do not put a busy key into one task.
 
-A window partitioned by ticker runs each ticker in a single task. A ``Timeline`` does that only for
-ordinary keys, for which one shuffle and one sort serve deduplication and every later window. The
-history of a hot key is cut into time slices of similar size. Each slice is handed the little it needs
-from its neighbours, so the results equal those of the plain window.
+A window partitioned by ticker runs each ticker in a single task. A ``Timeline`` partitions by key and
+time slice instead, where only hot keys have more than one slice. One shuffle and one sort then serve
+deduplication and every later window, and the results equal those of the plain window:
+
+* frames of a bounded number of rows find what they need in the overlap between slices;
+* running aggregates start from a summary of the slices before.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import micros_between, period_start
 from quotelake.operators.skew import HotKeys
-from quotelake.operators.top import first_per_key, top_per_key
-from quotelake.workspace import materialize
+from quotelake.operators.slices import BORROWED, SLICE, Slices
+from quotelake.operators.top import first_per_key
 
-SLICE = "_slice"
+# Enough for the longest indicator frame and a look at the row before it.
+DEFAULT_OVERLAP = 32
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered by ``time``, then ``then_by``, within ``key``; the order must have no ties."""
+    """Rows ordered by time, then ``then_by``, within each key; the order must have no ties.
+
+    ``reach_back`` and ``reach_ahead`` are what is left of the overlap for further rolling steps.
+    """
 
-    key: str
-    time: str
-    whole: DataFrame
-    sliced: DataFrame | None = None
-    then_by: Sequence[str] = ()
+    placed: DataFrame
+    slices: Slices
+    then_by: Sequence[str]
+    reach_back: int
+    reach_ahead: int
 
     @classmethod
     def of(
@@ -40,49 +44,58 @@ class Timeline:
         time: str,
         keep_first_by: Sequence[Column | str] = (),
         then_by: Sequence[str] = (),
+        overlap: int = DEFAULT_OVERLAP,
     ) -> Self:
-        """Order ``rows`` per key. With ``keep_first_by``, one row per key and instant remains."""
-        key = hot.key
-        whole = rows.where(~hot.is_hot()) if hot else rows
-        if keep_first_by:
-            previous = F.lag(time).over(Window.partitionBy(key).orderBy(time, *keep_first_by))
-            marked = whole.withColumn("_repeat", F.col(time).eqNullSafe(previous))
-            whole = marked.where(~F.col("_repeat")).drop("_repeat")
-        if not hot:
-            return cls(key, time, whole, None, then_by)
-
-        busy = rows.where(hot.is_hot())
-        hours = _hourly_counts(busy, key, time)
-        if keep_first_by:
-            busy = first_per_key(busy, [key, time], keep_first_by)
-        return cls(key, time, whole, _with_slices(busy, hours, hot, time), then_by)
+        """Order ``rows`` per key. With ``keep_first_by``, one row per key and instant remains.
+
+        ``overlap`` is how many rows back, and how many ahead, all rolling steps together may look.
+        """
+        slices = Slices.find(rows, hot, time, overlap)
+        if keep_first_by and slices.is_crowded:
+            # An extra shuffle, before which every map task thins out the flood of copies.
+            rows, keep_first_by = first_per_key(rows, [time, hot.key], keep_first_by), ()
+        timeline = cls(slices.assign(rows) if slices else rows, slices, then_by, overlap, overlap)
+        return timeline._without_copies(keep_first_by) if keep_first_by else timeline
+
+    @property
+    def key(self) -> str:
+        return self.slices.hot.key
+
+    @property
+    def time(self) -> str:
+        return self.slices.time
+
+    @property
+    def slice_key(self) -> list[str]:
+        """The columns that tell which rows meet in one window."""
+        return [self.key, SLICE] if self.slices else [self.key]
 
     def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(SLICE))
+        return self.sliced_rows().drop(SLICE, BORROWED)
 
-    def map(self, change: Callable[[DataFrame], DataFrame]) -> Self:
-        """Add columns or filter, row by row. ``change`` must keep columns it does not know."""
-        sliced = None if self.sliced is None else change(self.sliced)
-        return replace(self, whole=change(self.whole), sliced=sliced)
+    def sliced_rows(self) -> DataFrame:
+        """Every row once, still with its ``slice_key``."""
+        return self.placed.where(~F.col(BORROWED)) if self.slices else self.placed
 
     def rolling(
         self, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int, after: int = 0
     ) -> Self:
         """Add columns that look at most ``before`` rows back and ``after`` rows ahead.
 
-        ``compute`` gets the rows and their ordered window, and must only add columns.
+        ``compute`` gets the rows and their ordered window. It must keep the columns that it does not
+        know, and a row for every instant.
         """
-        whole = compute(self.whole, self._window())
-        if self.sliced is None:
-            return replace(self, whole=whole)
-        padded = self.sliced.withColumn("_lent", F.lit(False))
-        for reach, nearest_first in ((before, F.desc), (after, F.asc)):
-            if reach:
-                padded = padded.unionByName(self._lent_rows(reach, nearest_first))
-        sliced = compute(padded, self._window(SLICE)).where(~F.col("_lent")).drop("_lent")
-        return replace(self, whole=whole, sliced=sliced)
+        if before > self.reach_back or after > self.reach_ahead:
+            raise ValueError(
+                f"Only {self.reach_back} rows back and {self.reach_ahead} ahead are within reach. "
+                "Use a larger overlap, and put rolling steps before running aggregates."
+            )
+        return replace(
+            self,
+            placed=compute(self.placed, self._window(*self.then_by)),
+            reach_back=self.reach_back - before,
+            reach_ahead=self.reach_ahead - after,
+        )
 
     def previous(self, **values: Column) -> Self:
         """Add each value as it was in the row before; null in a key's first row."""
@@ -96,7 +109,7 @@ class Timeline:
 
     def last_before(self, **values: Column) -> Self:
         """Add the latest non-null of each value among all earlier rows of the key."""
-        position = F.struct(*self._order)
+        position = F.struct(self.time, *self.then_by)
         return self._accumulate(
             values,
             in_order=lambda value: F.last(value, ignorenulls=True),
@@ -112,35 +125,17 @@ class Timeline:
         """Add ``start``: when the row's stretch of consecutive rows with equal ``value`` began."""
         boxed = F.struct(value.alias("value"))
         own_start = F.when(~boxed.eqNullSafe(F.col("_before")), F.col(self.time))
-        run_start = F.coalesce(own_start, F.col(start))
-        return (
-            self.previous(_before=boxed)
-            .last_before(**{start: own_start})
-            .map(lambda rows: rows.withColumn(start, run_start).drop("_before"))
-        )
-
-    @property
-    def _order(self) -> list[str]:
-        return [self.time, *self.then_by]
+        marked = self.previous(_before=boxed).last_before(**{start: own_start})
+        started = marked.placed.withColumn(start, F.coalesce(own_start, F.col(start)))
+        return replace(marked, placed=started.drop("_before"))
 
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(self.key, *within).orderBy(*self._order)
+    def _window(self, *ties: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.slice_key).orderBy(self.time, *ties)
 
-    def _lent_rows(self, reach: int, nearest_first: Callable[[str], Column]) -> DataFrame:
-        """Copies of the ``reach`` rows at one end of each slice, for the slices within that reach.
-
-        A short slice lies wholly among these edge rows, so counting edge rows finds the right slices
-        even where a frame spans several.
-        """
-        order = [nearest_first(name) for name in self._order]
-        edges = top_per_key(self.sliced, [self.key, SLICE], order, reach, "_depth")
-        in_reach = Window.partitionBy(self.key).orderBy(*order).rowsBetween(-reach, -1)
-        return (
-            edges.withColumn("_borrowers", F.collect_set(SLICE).over(in_reach))
-            .withColumn(SLICE, F.explode(F.array_except("_borrowers", F.array(SLICE))))
-            .drop("_depth", "_borrowers")
-            .withColumn("_lent", F.lit(True))
-        )
+    def _without_copies(self, keep_first_by: Sequence[Column | str]) -> Self:
+        is_copy = F.col(self.time).eqNullSafe(F.lag(self.time).over(self._window(*keep_first_by)))
+        marked = self.placed.withColumn("_is_copy", is_copy)
+        return replace(self, placed=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
     def _accumulate(
         self,
@@ -154,46 +149,18 @@ class Timeline:
         def so_far(value: Column, window: WindowSpec) -> Column:
             return in_order(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        whole = self.whole.withColumns(
-            {name: so_far(value, self._window()) for name, value in values.items()}
-        )
-        if self.sliced is None:
-            return replace(self, whole=whole)
-
+        rows = self.sliced_rows()
+        running = {name: so_far(value, self._window(*self.then_by)) for name, value in values.items()}
         carry = {name: f"_carried_{name}" for name in values}
-        by_slice = Window.partitionBy(self.key).orderBy(SLICE)
-        carried = (
-            self.sliced.groupBy(self.key, SLICE)
-            .agg(*[of_slice(value).alias(carry[name]) for name, value in values.items()])
-            .withColumns({name: so_far(F.col(name), by_slice) for name in carry.values()})
-        )
-        merged = {
-            name: merge(so_far(value, self._window(SLICE)), F.col(carry[name]))
-            for name, value in values.items()
-        }
-        sliced = self.sliced.join(carried, [self.key, SLICE]).withColumns(merged)
-        return replace(self, whole=whole, sliced=sliced.drop(*carry.values()))
-
-
-def _hour(time: str) -> Column:
-    return period_start(time, timedelta(hours=1))
-
-
-def _hourly_counts(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Per key and hour: its rows, the key's rows before it, and its first and last instant."""
-    hours = rows.groupBy(key, _hour(time).alias("_hour")).agg(
-        F.count("*").alias("_rows"), F.min(time).alias("_first"), F.max(time).alias("_last")
-    )
-    through = F.sum("_rows").over(Window.partitionBy(key).orderBy("_hour"))
-    return materialize(hours.withColumn("_earlier", through - F.col("_rows")), "hourly-counts")
-
-
-def _with_slices(rows: DataFrame, hours: DataFrame, hot: HotKeys, time: str) -> DataFrame:
-    """Number the slices by each row's rank in its key, estimated by interpolating within its hour."""
-    progress = micros_between("_first", time) / (micros_between("_first", "_last") + 1)
-    rank = F.col("_earlier") + F.col("_rows") * progress
-    return (
-        rows.withColumn("_hour", _hour(time))
-        .join(hours, [hot.key, "_hour"])
-        .select(*rows.columns, F.floor(rank / hot.piece_rows).alias(SLICE))
-    )
+        if self.slices:
+            by_slice = Window.partitionBy(self.key).orderBy(SLICE)
+            carried = (
+                rows.where(self.slices.hot.is_hot())
+                .groupBy(*self.slice_key)
+                .agg(*[of_slice(value).alias(carry[name]) for name, value in values.items()])
+                .withColumns({name: so_far(F.col(name), by_slice) for name in carry.values()})
+            )
+            rows = rows.join(carried, self.slice_key, "left")
+            running = {name: merge(own, F.col(carry[name])) for name, own in running.items()}
+        placed = rows.withColumns(running).drop(*carry.values())
+        return replace(self, placed=placed, reach_back=0, reach_ahead=0)

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.evaluation import only_once
 from quotelake.functions.numbers import is_finite, is_positive
 from quotelake.functions.text import canonical_sector, canonical_ticker
 from quotelake.functions.times import calendar_columns, parse_instant
 from quotelake.operators.skew import HotKeys
-from quotelake.operators.timeline import Timeline
+from quotelake.operators.timeline import DEFAULT_OVERLAP, Timeline
 from quotelake.operators.top import first_per_key
 
 QUOTE_KEY = ("ticker", "timestamp")
@@ -22,18 +23,13 @@ ARRIVAL_ORDER = ("arrived_at", "record_id")
 
 def standardize(raw: DataFrame) -> DataFrame:
     """Canonical ticker and sector, and ``timestamp`` as an instant (null if it cannot be read)."""
-    return raw.withColumns(
-        {
-            "ticker": canonical_ticker(),
-            "timestamp": parse_instant("timestamp"),
-            "sector": canonical_sector(),
-        }
-    )
+    canonical = raw.withColumns({"ticker": canonical_ticker(), "sector": canonical_sector()})
+    return canonical.withColumn("timestamp", only_once(parse_instant("timestamp")))
 
 
 def is_identified() -> Column:
     """Whether a standardized record names a ticker and an instant. Never null."""
-    return F.isnotnull("ticker") & (F.col("ticker") != "") & F.isnotnull("timestamp")
+    return (F.coalesce("ticker", F.lit("")) != "") & F.isnotnull("timestamp")
 
 
 def is_complete() -> Column:
@@ -59,9 +55,14 @@ def valid_quotes(raw: DataFrame) -> DataFrame:
     return standardize(raw).where(is_valid())
 
 
+def first_copies(quotes: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """One row per ticker and instant. Sorting by the instant first leaves few ties to compare."""
+    return first_per_key(quotes, ["timestamp", "ticker"], arrival)
+
+
 def clean_quotes(raw: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """One valid quote per ticker and instant, with its calendar columns."""
-    return first_per_key(valid_quotes(raw), QUOTE_KEY, arrival).withColumns(calendar_columns())
+    return first_copies(valid_quotes(raw), arrival).withColumns(calendar_columns())
 
 
 def busy_tickers(raw: DataFrame) -> HotKeys:
@@ -69,6 +70,10 @@ def busy_tickers(raw: DataFrame) -> HotKeys:
     return HotKeys.find(raw.select(canonical_ticker().alias("ticker")), "ticker")
 
 
-def quote_timeline(raw: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) -> Timeline:
-    """The clean quotes of each ticker in time order."""
-    return Timeline.of(valid_quotes(raw), busy_tickers(raw), "timestamp", keep_first_by=arrival)
+def quote_timeline(
+    raw: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER, overlap: int = DEFAULT_OVERLAP
+) -> Timeline:
+    """The clean quotes of each ticker in time order, for frames of up to ``overlap`` rows."""
+    return Timeline.of(
+        valid_quotes(raw), busy_tickers(raw), "timestamp", keep_first_by=arrival, overlap=overlap
+    )

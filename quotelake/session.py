@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
 
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows, parsing and partitioned writes cost far more than their shuffled bytes suggest.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM's case mappings have an ASCII fast path and no tables to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike INT96, this type has row-group statistics, so time filters skip data.

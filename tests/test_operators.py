@@ -20,22 +20,26 @@ from tests.support import at, values
 VECTOR = "positions array<int>, values array<double>"
 
 
-@pytest.mark.parametrize("sliced", [False, True])
-def test_as_of_join_takes_the_latest_entry_not_after_the_row(spark, request, sliced):
-    if sliced:
+@pytest.mark.parametrize("skew", ["none", "hot key", "hot instant"])
+def test_as_of_join_takes_the_latest_entry_not_after_the_row(spark, request, skew):
+    if skew != "none":
         request.getfixturevalue("tiny_pieces")
     rng = random.Random(2)
-    asks = [(i, rng.choice(["a", "a", "b", "c", None]), at(rng.randrange(60))) for i in range(150)]
-    asks += [(i, "a", at(30)) for i in range(150, 220)]
-    entries = [(key, at(minute), minute) for key in "ab" for minute in (10, 11, 30, 50)]
+    asks = [(i, rng.choice(["a", "a", "b", "c", None]), at(rng.randrange(3000))) for i in range(600)]
+    asks += [(600 + i, "a", at(1500)) for i in range(300 if skew == "hot instant" else 2)]
+    minutes = (500, 501, 1500, 1500, 2900)
+    entries = [(key, at(minute), n, n) for key in "ab" for n, minute in enumerate(minutes)]
     joined = join_as_of(
         spark.createDataFrame(asks, "id int, key string, time timestamp"),
         "key",
         "time",
-        fact=spark.createDataFrame([*entries, (None, at(0), 0)], "key string, time timestamp, n int"),
+        "version",
+        fact=spark.createDataFrame(
+            [*entries, (None, at(0), 0, 0)], "key string, time timestamp, version int, n int"
+        ),
     )
     wanted = [
-        max((n for other, since, n in entries if other == key and since <= time), default=None)
+        max((n for other, since, _, n in entries if other == key and since <= time), default=None)
         for _, key, time in asks
     ]
     assert values(joined, "fact.n", order=["id"]) == wanted

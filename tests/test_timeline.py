@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quotelake.operators import slices
 from quotelake.operators.recurrence import decayed_sums
 from quotelake.operators.skew import HotKeys, salted_join
-from quotelake.operators.timeline import SLICE, Timeline
-from tests.support import assert_same_rows, at, values
+from quotelake.operators.slices import SLICE
+from quotelake.operators.timeline import Timeline
+from tests.support import assert_same_rows, at, physical_plan, values
 
 SCHEMA = "key string, time timestamp, value double"
 
@@ -38,20 +40,45 @@ def series(spark):
 @pytest.fixture(scope="module", params=[3, 50, None], ids=["tiny slices", "large slices", "unsliced"])
 def timeline(request, series):
     sizes = {"hot": 400, "single": 1} if request.param else {}
-    return Timeline.of(series, HotKeys("key", request.param, sizes), "time")
+    timeline = Timeline.of(series, HotKeys("key", request.param, sizes), "time", overlap=10)
+    assert bool(timeline.slices) == bool(sizes)
+    return timeline
+
+
+def add_frames(rows, window):
+    return rows.withColumns(
+        {
+            "oldest": F.min("time").over(window.rowsBetween(-10, 0)),
+            "around": F.count("*").over(window.rowsBetween(-10, 10)),
+            "ahead": F.lead("time", 10).over(window),
+        }
+    )
+
+
+def test_frames_may_use_the_whole_overlap(series, timeline):
+    framed = timeline.rolling(add_frames, before=10, after=10)
+    assert_same_rows(framed.rows(), add_frames(series, per_key()))
 
 
-def test_frames_reach_across_several_slices(series, timeline):
-    def add(rows, window):
-        return rows.withColumns(
-            {
-                "oldest": F.min("time").over(window.rowsBetween(-10, 0)),
-                "around": F.count("*").over(window.rowsBetween(-10, 7)),
-                "ahead": F.lead("time", 7).over(window),
-            }
-        )
+def test_reaching_beyond_the_overlap_is_an_error_whatever_the_data(timeline):
+    for spent in (timeline.rolling(add_frames, before=10), timeline.max_before(max=F.col("value"))):
+        with pytest.raises(ValueError, match="larger overlap"):
+            spent.previous(before=F.col("value"))
 
-    assert_same_rows(timeline.rolling(add, before=10, after=7).rows(), add(series, per_key()))
+
+def test_cuts_from_a_thin_sample_in_several_tasks_are_exact_and_take_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(slices, "_SAMPLE_PER_SLICE", 40)
+    monkeypatch.setattr(slices, "_SLICES_PER_TASK", 6)
+    number = F.col("id")
+    rows = spark.range(30_000).select(
+        F.when(number % 3 > 0, "hot").otherwise((number % 7).cast("string")).alias("key"),
+        F.timestamp_micros(number * number).alias("time"),
+    )
+    timeline = Timeline.of(rows, HotKeys("key", 1000, {"hot": 20_000}), "time", overlap=10)
+    framed = timeline.rolling(add_frames, before=10, after=10).rows()
+    assert timeline.slices.cuts.num_rows >= 10
+    assert physical_plan(framed).count("Exchange hashpartitioning") == 1
+    assert_same_rows(framed, add_frames(rows, per_key()))
 
 
 def test_running_aggregates_carry_over_slices_without_a_value(series, timeline):
@@ -81,23 +108,25 @@ def test_decayed_sums_equal_the_plain_recurrence(series, timeline):
 
 
 def test_slices_are_balanced_even_if_a_key_is_bursty(series):
-    sliced = Timeline.of(series, HotKeys("key", 20, {"hot": 400}), "time").sliced
-    assert max(values(sliced.groupBy(SLICE).count(), "count")) <= 3 * 20
+    timeline = Timeline.of(series, HotKeys("key", 20, {"hot": 400}), "time", overlap=10)
+    sizes = timeline.sliced_rows().where("key = 'hot'").groupBy(SLICE).count()
+    assert values(sizes, "count") == [20] * 20
 
 
 @pytest.mark.parametrize("sizes", [{}, {"a": 302}], ids=["unsliced", "sliced"])
-def test_a_flood_of_copies_leaves_the_first(spark, sizes):
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_leaves_the_first(spark, sizes):
     rows = [("a", at(1), float(copy)) for copy in range(300)] + [("a", at(0), 7.0), ("a", at(2), 9.0)]
     timeline = Timeline.of(
         spark.createDataFrame(rows, SCHEMA), HotKeys("key", 5, sizes), "time", keep_first_by=["value"]
     )
     result = timeline.previous(before=F.col("value")).rows()
     assert values(result, "value", "before", order=["time"]) == [(7.0, None), (0.0, 7.0), (9.0, 0.0)]
+    assert ("WindowGroupLimit" in physical_plan(result)) == bool(sizes)
 
 
 def test_only_keys_beyond_a_share_of_all_rows_are_hot(series, tiny_pieces):
     hot = HotKeys.find(series, "key")
-    assert (hot.sizes, hot.piece_rows) == ({"hot": 400, "medium": 40}, 14)
+    assert (hot.sizes, hot.piece_rows) == ({"hot": 400, "medium": 40}, 7)
 
 
 def test_small_data_has_no_hot_key(series):
