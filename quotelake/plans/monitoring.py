@@ -7,16 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import is_finite
+from quotelake.functions.shapes import object_shape, shape_fields
 from quotelake.functions.text import canonical_ticker
-from quotelake.functions.times import (
-    MICROS_PER_SECOND,
-    micros,
-    micros_between,
-    parse_instant,
-    period_start,
-)
+from quotelake.functions.times import MICROS_PER_SECOND, micros, micros_between, period_start
 from quotelake.operators.ranks import percentile_rank, value_at, value_ranks
-from quotelake.sources.messages import describe_objects
+from quotelake.plans.cleaning import standardize
+from quotelake.workspace import materialize
 
 ALARM, OK = "ALARM", "OK"
 PERIOD_KEY = ("resource_name", "period_start")
@@ -89,7 +85,7 @@ def shard_throughput(records: DataFrame) -> DataFrame:
 def arrival_lag(raw: DataFrame) -> DataFrame:
     """Per arrival day: exact percentiles, in seconds, of the delay from timestamp to arrival."""
     lags = (
-        raw.withColumn("timestamp", parse_instant("timestamp"))
+        standardize(raw)
         .select(
             "record_id",
             F.to_date("arrived_at").alias("arrival_date"),
@@ -145,13 +141,15 @@ def schema_profile(records: DataFrame) -> DataFrame:
     """
     month = ["year", "month"]
     shapes = (
-        describe_objects(records, "data")
-        .groupBy(*_arrival_month(), "fields")
-        .agg(F.count_distinct("sequence_number").alias("records"))
+        records.select("sequence_number", *_arrival_month(), "data")
+        .distinct()
+        .groupBy(*month, object_shape("data").alias("shape"))
+        .agg(F.count("*").alias("records"))
     )
+    shapes = materialize(shapes, "shapes").dropna(subset="shape")
     totals = shapes.groupBy(*month).agg(F.sum("records").alias("objects"))
     return (
-        shapes.select(*month, F.inline("fields"), "records")
+        shapes.select(*month, shape_fields("shape"), "records")
         .groupBy(*month, "field_name", "json_type")
         .agg(F.sum("records").alias("records"))
         .join(totals, month)

@@ -7,8 +7,10 @@ import math
 import pytest
 from pyspark.errors import PythonException
 
+from quotelake.functions.shapes import object_shape, shape_fields
 from quotelake.jobs.compact import compact_folder
-from quotelake.sources.messages import describe_objects, mark_objects, parse_fields
+from quotelake.schemas import QUOTE, STRING
+from quotelake.sources.messages import mark_objects, parse_fields
 from quotelake.sources.raw_zone import parse_files, restore_files, scan_files, split_line
 from tests.support import at, frame, values
 
@@ -46,11 +48,21 @@ def test_mistyped_fields_are_null_and_quoted_numbers_count(spark):
     assert values(parsed, "ticker", "close", "volume", order=["id"]) == list(cases.values())
 
 
+def test_one_odd_value_in_an_otherwise_sound_message(spark):
+    sound = {field.name: "text" if field.dataType == STRING else 1 for field in QUOTE}
+    tickers = [700, -7.5, 1e30, True, math.nan, -math.inf, [], {"a": 1}, None]
+    texts = ["700", "true", "NaN", "[]", '"', "ABC"]
+    cases = [sound | {"ticker": ticker} for ticker in tickers + texts] + [sound | {"close": "2"}]
+    parsed = parse_fields(messages(spark, map(json.dumps, cases)), "data")
+    wanted = [(None, 1.0)] * len(tickers) + [(text, 1.0) for text in texts] + [("text", 2.0)]
+    assert values(parsed, "ticker", "close", order=["id"]) == wanted
+
+
 def test_json_types_follow_the_notation(spark):
     text = '{"a": 1, "b": 1.0, "c": "1", "d": NaN, "e": null, "f": true, "g": {"x": 1, "x": 2}, "h": [],'
     text += f' "i": 1e2, "j": "{{", "k": {"9" * 50}, "a": "again"}}'
-    (fields,) = values(describe_objects(messages(spark, [text, "[1]"]), "data"), "fields", order=["id"])
-    types = [field["json_type"] for field in sorted(fields, key=lambda field: field["field_name"])]
+    shapes = messages(spark, [text, "[1]", "{}{}", None]).withColumn("shape", object_shape("data"))
+    types = values(shapes.select(shape_fields("shape")), "json_type", order=["field_name"])
     assert types == "string float string float null boolean object array float string integer".split()
 
 
