@@ -19,7 +19,7 @@ from quotelake.queries.index import QUERIES
 from quotelake.schemas import INPUT_TABLES
 from quotelake.session import build_session
 from quotelake.sources.catalog import register
-from quotelake.sources.stored import curated_table
+from quotelake.sources.curated import curated_table
 from quotelake.sources.tables import read_input
 from quotelake.streaming import alarms, bar_check, cleaning, delivery, indicators, latest, windows
 from quotelake.streaming.feed import BATCH_BYTES, Feed

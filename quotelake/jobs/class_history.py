@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.plans.companies import class_history, classifications
 from quotelake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, struct
 from quotelake.sources.stored import StoredTable, ticker_bucket
+from quotelake.workspace import materialize
 
 SNAPSHOTS = struct(
     ticker=STRING, fetched_at=TIMESTAMP, info_id=LONG, sector=STRING, industry=STRING, bucket=INT
@@ -30,16 +31,13 @@ def merge_snapshots(load: DataFrame, target: str) -> None:
     """
     spark = load.sparkSession
     kept = StoredTable(spark, f"{target}/snapshots", SNAPSHOTS, ["bucket"])
-    history = _history_table(spark, target)
-    history.recover()
-
     loaded = classifications(load).withColumn("bucket", ticker_bucket())
     kept.append(kept.clustered(loaded.join(kept.read(), "info_id", "left_anti")))
-    tickers = loaded.select("bucket", "ticker").distinct()
-    renewed = class_history(kept.read().join(tickers, ["bucket", "ticker"], "left_semi"))
-    in_same_buckets = history.read().join(tickers.select("bucket").distinct(), "bucket", "left_semi")
-    others = in_same_buckets.join(tickers, "ticker", "left_anti")
-    history.rewrite_partitions(others.unionByName(renewed.withColumn("bucket", ticker_bucket())))
+
+    tickers = loaded.select("ticker").distinct()
+    renewed = class_history(kept.read_partitions_of(loaded).join(tickers, "ticker", "left_semi"))
+    renewed = materialize(renewed.withColumn("bucket", ticker_bucket()), "renewed-periods")
+    _history_table(spark, target).upsert(renewed, ["ticker"])
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:

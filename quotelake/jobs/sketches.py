@@ -9,10 +9,7 @@ from quotelake.workspace import materialize
 
 def store_daily_sketches(quotes: DataFrame, target: str) -> DataFrame:
     """Replace the summaries of the days in ``quotes``, keep all others, and return the whole table."""
-    month = ["year", "month"]
     fresh = materialize(daily_ticker_sketches(quotes), "daily-sketches")
-    table = StoredTable(quotes.sparkSession, target, fresh.schema, month)
-    table.recover()
-    other_days = table.read().join(fresh, month, "left_semi").join(fresh, "date", "left_anti")
-    table.rewrite_partitions(fresh.unionByName(other_days))
+    table = StoredTable(quotes.sparkSession, target, fresh.schema, ["year", "month"])
+    table.upsert(fresh, ["date"])
     return table.read()

@@ -7,31 +7,50 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.schemas import CURATED
 from quotelake.sources import files
 
-CURATED_PARTITIONS = ("year", "month", "ticker")
 TICKER_BUCKETS = 16
 
+# How many partitions a scan's filter names at most. Beyond that it names their parent folders.
+MAX_LISTED_PARTITIONS = 5_000
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of snappy Parquet with one writer at a time."""
+    """A folder of snappy Parquet with one writer at a time. Each file is sorted by ``order``."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partitions: Sequence[str]
+    order: Sequence[str] = ()
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+    def is_empty(self) -> bool:
+        prefix = f"{self.partitions[0]}="
+        return not any(name.startswith(prefix) for name in files.list_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """All rows; none before the first write. The declared schema keeps ``ticker=0700`` text."""
-        if not self.exists():
+        if not files.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self._read(self.path)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that occur in ``rows``, sparing the scan all others."""
+        stored = self.read()
+        if self.is_empty():
+            return stored
+        wanted = rows.select(*self.partitions).distinct()
+        for depth in range(len(self.partitions), 0, -1):
+            folder = F.concat_ws("/", *self.partitions[:depth])
+            listed = wanted.select(folder).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+            if len(listed) <= MAX_LISTED_PARTITIONS:
+                stored = stored.where(folder.isin([name for (name,) in listed]))
+                if depth == len(self.partitions):
+                    return stored
+                break
+        return stored.join(wanted, list(self.partitions), "left_semi").select(*self.schema.names)
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, splitting large ones, so that few files are written."""
         return rows.select(*self.schema.names).hint("rebalance", *self.partitions)
@@ -44,12 +63,24 @@ class StoredTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace the stored rows whose ``key`` occurs in ``rows``. A key never changes its partition.
+
+        ``rows`` is read several times, so it should be stored or cheap to compute.
+        """
+        self.recover()
+        kept = self.read_partitions_of(rows).join(rows.select(*key).distinct(), list(key), "left_anti")
+        self.rewrite_partitions(kept.unionByName(rows.select(*self.schema.names)))
+
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions with rows that were derived from this table itself.
 
         A failure while partitions are being swapped would destroy the only copy of their rows. So the
         new contents are staged first and noted in the table, where ``recover`` finds them.
         """
+        if self.is_empty():
+            self.overwrite_partitions(self.clustered(rows))
+            return
         with files.staging_folder(self.spark) as staged:
             self.clustered(rows).write.parquet(staged)
             files.write_note(self.spark, self._pending, staged)
@@ -70,12 +101,8 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.schema.names).write
-        return writer.partitionBy(*self.partitions).option("compression", "snappy")
-
-
-def curated_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, CURATED, CURATED_PARTITIONS)
+        ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.partitions, *self.order)
+        return ordered.write.partitionBy(*self.partitions).option("compression", "snappy")
 
 
 def ticker_bucket() -> Column:

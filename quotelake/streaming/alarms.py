@@ -46,12 +46,9 @@ def add_points(points: DataFrame, batch_id: int, rule: AlarmRule, target: str) -
         .select("resource_name", shares.alias("period_start", *_SUMS))
         .withColumns({"last_batch": F.lit(batch_id), "date": F.to_date("period_start")})
     )
-    days = [date for (date,) in added.select("date").distinct().collect()]
-    if not days:
-        return
     table = _table(points.sparkSession, target)
     table.recover()
-    stored = table.read().where(F.col("date").isin(days)).drop("in_alarm")
+    stored = table.read_partitions_of(added).drop("in_alarm")
     replayed = stored.where(F.col("last_batch") >= batch_id)
     in_alarm = rule.is_breached_by("total") & rule.is_breached_by("previous_total")
     table.rewrite_partitions(

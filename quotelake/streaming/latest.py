@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators.top import first_per_key, top_per_key
-from quotelake.plans.cleaning import ARRIVAL_ORDER, QUOTE_KEY, standardize, valid_quotes
+from quotelake.functions.text import canonical_ticker
+from quotelake.operators.top import top_per_key
+from quotelake.plans.cleaning import first_copies, valid_quotes
 from quotelake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from quotelake.sources.stored import StoredTable, ticker_bucket
 from quotelake.streaming.feed import Feed
@@ -31,14 +32,11 @@ def upsert_latest(raw: DataFrame, target: str) -> None:
     """
     table = _table(raw.sparkSession, target)
     table.recover()
-    touched = standardize(raw).select(ticker_bucket()).distinct().collect()
-    stored = (
-        table.read()
-        .where(F.col("bucket").isin([bucket for (bucket,) in touched]))
-        .select("ticker", F.inline(F.array_compact(F.array("latest", "previous"))))
+    touched = raw.withColumn("ticker", canonical_ticker()).withColumn("bucket", ticker_bucket())
+    stored = table.read_partitions_of(touched).select(
+        "ticker", F.inline(F.array_compact(F.array("latest", "previous")))
     )
-    offered = valid_quotes(raw).select(*stored.columns)
-    quotes = first_per_key(stored.union(offered), QUOTE_KEY, ARRIVAL_ORDER)
+    quotes = first_copies(stored.union(valid_quotes(raw).select(*stored.columns)))
     latest, previous = (
         F.max(F.when(F.col("recency") == place, F.struct(*_QUOTE.names))) for place in (1, 2)
     )

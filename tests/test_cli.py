@@ -1,7 +1,7 @@
 import pytest
 
 from quotelake.cli import main
-from quotelake.sources.stored import curated_table
+from quotelake.sources.curated import curated_table
 from quotelake.workspace import new_folder
 from tests.support import assert_same_rows, expected, values
 

@@ -1,6 +1,7 @@
 import random
 from dataclasses import astuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,9 @@ from quotelake.jobs.validate import validate_records
 from quotelake.plans.cleaning import clean_quotes
 from quotelake.plans.indicators import curate
 from quotelake.plans.reports import Period, latest_price
+from quotelake.sources import stored
 from quotelake.sources.catalog import register
-from quotelake.sources.stored import StoredTable, curated_table
+from quotelake.sources.curated import Layout, create_curated_table, curated_table
 from tests.support import START, assert_same_rows, at, data_files, frame, quote, values
 
 DAY = 24 * 60
@@ -24,7 +26,8 @@ DAY = 24 * 60
 def history():
     """Half a year of a daily, a weekly and a monthly ticker, from the middle of March."""
     rng = random.Random(8)
-    slots = [(name, day) for name, step in (("A/B", 1), ("0700", 7), ("^C=D", 31)) for day in range(0, 180, step)]
+    steps = {"A/B": 1, "0700": 7, "^C=D": 31}
+    slots = [(name, day) for name, step in steps.items() for day in range(0, 180, step)]
     return [
         quote(number, day * DAY, ticker=name, close=rng.randrange(500, 3000) / 100)
         for number, (name, day) in enumerate(slots)
@@ -55,9 +58,9 @@ def partitions_of(paths):
 def test_curating_reports_its_counts_and_a_retry_adds_nothing(spark, tmp_path, request, sliced):
     if sliced:
         request.getfixturevalue("tiny_pieces")
-    rows = [quote(i) for i in range(20)] + [quote(20, 0), quote(21, close=None), quote(22, ticker="B")]
+    rows = [quote(i) for i in range(99)] + [quote(99, 0), quote(100, close=None), quote(101, ticker="B")]
     for _ in range(2):
-        assert astuple(curate_table(raw(spark, rows), str(tmp_path))) == (23, 22, 21)
+        assert astuple(curate_table(raw(spark, rows), str(tmp_path))) == (102, 101, 100)
     assert_equals_rebuild(spark, tmp_path, rows)
     assert all(path.name.endswith(".snappy.parquet") for path in data_files(tmp_path))
 
@@ -82,8 +85,32 @@ def test_a_merge_rewrites_only_partitions_whose_rows_change(spark, tmp_path):
     assert data_files(tmp_path) == after
 
 
-def test_a_large_skewed_merge_replaces_a_stored_quote(spark, tmp_path, tiny_pieces, monkeypatch):
-    monkeypatch.setattr(merge, "_MAX_LISTED_PARTITIONS", 1)
+def test_a_merge_into_a_monthly_table_rewrites_one_month_and_appends_to_another(spark, tmp_path):
+    create_curated_table(spark, str(tmp_path), Layout.BY_MONTH)
+    curate_table(raw(spark, history()), str(tmp_path))
+    before = data_files(tmp_path)
+    late = [quote(1000, 175.5 * DAY, ticker="A/B", close=99.0), quote(1001, DAY, ticker="NEW")]
+    merge.merge_quotes(clean_quotes(raw(spark, late)), str(tmp_path))
+    after = data_files(tmp_path)
+    assert_equals_rebuild(spark, tmp_path, history() + late)
+    assert partitions_of(before.keys() - after.keys()) == {"year=2026/month=9"}
+    assert partitions_of(after.keys() - before.keys()) == {"year=2026/month=3", "year=2026/month=9"}
+
+
+def test_a_monthly_table_keeps_its_layout_and_sorts_its_files(spark, tmp_path):
+    create_curated_table(spark, str(tmp_path), Layout.BY_MONTH)
+    curate_table(raw(spark, history()), str(tmp_path))
+    for path in data_files(tmp_path):
+        rows = pq.ParquetFile(path).read(["ticker", "timestamp"])
+        assert rows == rows.sort_by([("ticker", "ascending"), ("timestamp", "ascending")])
+    with pytest.raises(ValueError, match="already laid out by-month"):
+        create_curated_table(spark, str(tmp_path), Layout.BY_TICKER)
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_a_large_skewed_merge_replaces_a_stored_quote(spark, tmp_path, tiny_pieces, monkeypatch, layout):
+    monkeypatch.setattr(stored, "MAX_LISTED_PARTITIONS", 1)
+    create_curated_table(spark, str(tmp_path), layout)
     rows = history()
     curate_table(raw(spark, rows), str(tmp_path))
     rows[60] |= {"close": 55.0}
@@ -102,7 +129,7 @@ def test_a_run_that_dies_while_swapping_partitions_is_completed_by_the_next(spar
         raise OSError("The cluster went away.")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoredTable, "overwrite_partitions", die_halfway)
+        patch.setattr(stored.StoredTable, "overwrite_partitions", die_halfway)
         curate_increment(raw(spark, rows), str(tmp_path))
     assert curate_increment(raw(spark, rows), str(tmp_path)) == len(LATE)
     assert_equals_rebuild(spark, tmp_path, rows)
