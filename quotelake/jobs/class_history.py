@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.plans.companies import class_history, classifications
 from quotelake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, struct
 from quotelake.sources.stored import StoredTable, ticker_bucket
-from quotelake.workspace import materialize
+from quotelake.workspace import materialize, scratch
 
 SNAPSHOTS = struct(
     ticker=STRING, fetched_at=TIMESTAMP, info_id=LONG, sector=STRING, industry=STRING, bucket=INT
@@ -35,9 +35,10 @@ def merge_snapshots(load: DataFrame, target: str) -> None:
     kept.append(kept.clustered(loaded.join(kept.read(), "info_id", "left_anti")))
 
     tickers = loaded.select("ticker").distinct()
-    renewed = class_history(kept.read_partitions_of(loaded).join(tickers, "ticker", "left_semi"))
-    renewed = materialize(renewed.withColumn("bucket", ticker_bucket()), "renewed-periods")
-    _history_table(spark, target).upsert(renewed, ["ticker"])
+    with scratch(spark):
+        renewed = class_history(kept.read_partitions_of(loaded).join(tickers, "ticker", "left_semi"))
+        renewed = materialize(renewed.withColumn("bucket", ticker_bucket()), "renewed-periods")
+        _history_table(spark, target).upsert(renewed, ["ticker"])
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:

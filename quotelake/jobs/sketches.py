@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from quotelake.plans.market import daily_ticker_sketches
 from quotelake.sources.stored import StoredTable
-from quotelake.workspace import materialize
+from quotelake.workspace import materialize, scratch
 
 
 def store_daily_sketches(quotes: DataFrame, target: str) -> DataFrame:
     """Replace the summaries of the days in ``quotes``, keep all others, and return the whole table."""
-    fresh = materialize(daily_ticker_sketches(quotes), "daily-sketches")
-    table = StoredTable(quotes.sparkSession, target, fresh.schema, ["year", "month"])
-    table.upsert(fresh, ["date"])
+    with scratch(quotes.sparkSession):
+        fresh = materialize(daily_ticker_sketches(quotes), "daily-sketches")
+        table = StoredTable(quotes.sparkSession, target, fresh.schema, ["year", "month"])
+        table.upsert(fresh, ["date"])
     return table.read()

@@ -65,11 +65,12 @@ def _offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks = np.concatenate([edges["first_rank"], edges["second_rank"]])
         nodes = pd.DataFrame({"node": ends, "rank": ranks}).drop_duplicates().sort_values("rank")
         first, second = np.split(pd.Index(nodes["node"]).get_indexer(ends), 2)
-        roots = nodes.iloc[_lowest_connected(first, second, len(nodes))]
+        roots = nodes.iloc[lowest_connected(first, second, len(nodes))]
         yield roots.rename(columns={"node": "label"}).assign(node=nodes["node"].to_numpy())
 
 
-def _lowest_connected(first: np.ndarray, second: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(first: np.ndarray, second: np.ndarray, count: int) -> np.ndarray:
+    """For edges between nodes numbered below ``count``: the lowest node of each node's component."""
     root = np.arange(count)
     while (root[first] != root[second]).any():
         lower, higher = np.sort([root[first], root[second]], axis=0)

@@ -5,11 +5,14 @@ tiles of bounded size, and a task correlates two tiles with each other. A series
 of its group, a large group spreads over many tasks, and only the pairs that qualify are emitted.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.components import lowest_connected
 from quotelake.operators.vectors import to_matrix
 from quotelake.session import shuffle_partitions
 from quotelake.tasks import ship_with_tasks
@@ -17,52 +20,83 @@ from quotelake.workspace import materialize
 
 ship_with_tasks(__name__)
 
-_PAIRS = "first string, second string, overlap long, correlation double"
+TILE_SIZE = 256
+
+_LINKS = "first string, second string"
+_PAIRS = f"{_LINKS}, overlap long, correlation double"
 
 
 def correlate_within(
+    series: DataFrame, group: str, name: str, min_overlap: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """One row per pair of series with ``min_overlap`` common positions, ``first`` before ``second``.
+
+    ``series`` has a row per ``group`` and ``name`` with ``positions`` and ``values``. The result counts
+    the pair's common ``groups`` and positions (``overlap``). ``correlation`` is taken over those
+    positions and is null if either series is constant there.
+    """
+
+    def correlate(rows: pd.DataFrame, is_one_tile: bool) -> pd.DataFrame:
+        return _correlate_tiles(rows, is_one_tile, min_overlap)
+
+    return (
+        _over_tiles(series, group, name, tile_size, correlate, _PAIRS)
+        .groupBy("first", "second")
+        .agg(
+            F.count("*").alias("groups"),
+            F.max("overlap").alias("overlap"),
+            F.max("correlation").alias("correlation"),
+        )
+    )
+
+
+def link_within(
     series: DataFrame,
     group: str,
     name: str,
     min_overlap: int,
-    at_least: float | None = None,
-    tile_size: int = 256,
+    at_least: float,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """One row per pair of series with ``min_overlap`` common positions, ``first`` before ``second``.
+    """Edges that connect the same series as all pairs with a correlation of ``at_least`` would.
 
-    ``series`` has a row per ``group`` and ``name`` with ``positions`` and ``values``. The result counts
-    the pair's common ``groups`` and positions (``overlap``). ``correlation`` is taken over those
-    positions and is null if either series is constant there. ``at_least`` keeps only strong pairs.
+    A task emits at most one edge per series, so series that all move alike never become all their pairs.
     """
+
+    def link(rows: pd.DataFrame, is_one_tile: bool) -> pd.DataFrame:
+        pairs = _correlate_tiles(rows, is_one_tile, min_overlap)
+        strong = pairs[pairs["correlation"] >= at_least]
+        ends, names = pd.factorize(np.concatenate([strong["first"], strong["second"]]), sort=True)
+        roots = lowest_connected(*np.split(ends, 2), len(names))
+        return pd.DataFrame({"first": names[roots], "second": names})[names[roots] != names]
+
+    return _over_tiles(series, group, name, tile_size, link, _LINKS).distinct()
+
+
+def _over_tiles(
+    series: DataFrame,
+    group: str,
+    name: str,
+    tile_size: int,
+    work: Callable[[pd.DataFrame, bool], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work(rows, is_one_tile)`` to each tile of a group, and to each two of its tiles."""
     series = materialize(
         series.select(F.col(group).alias("group"), F.col(name).alias("name"), "positions", "values"),
         "grouped-series",
     )
     tiles = series.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     task = ["group", "low", "high"]
-    dealt = (
+    return (
         series.join(tiles, "group")
         .withColumn("tile", F.pmod(F.xxhash64("name"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .select(*task, "tile", "name", "positions", "values")
         .repartition(shuffle_partitions(series.sparkSession), *task)
-    )
-
-    def correlate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = key
-        pairs = _correlate_tiles(rows, low == high, min_overlap)
-        return pairs if at_least is None else pairs[pairs["correlation"] >= at_least]
-
-    return (
-        dealt.groupBy(*task)
-        .applyInPandas(correlate, _PAIRS)
-        .groupBy("first", "second")
-        .agg(
-            F.count("*").alias("groups"),
-            F.max("overlap").alias("overlap"),
-            F.max("correlation").alias("correlation"),
-        )
+        .groupBy(*task)
+        .applyInPandas(lambda key, rows: work(rows, key[1] == key[2]), schema)
     )
 
 

@@ -24,7 +24,7 @@ def value_ranks(
     """
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
     counts = (
-        rows.dropna(subset=[*groups, value])
+        rows.where(F.isnotnull(value))
         .groupBy(*groups, value)
         .agg(F.count("*").alias("ties"))
         .withColumn("_bucket", F.coalesce(bucket, F.lit(0)))

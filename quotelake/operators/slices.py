@@ -6,6 +6,7 @@ Chance only decides how even the slices are, never whether the overlap is enough
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +20,9 @@ from quotelake.operators.skew import HotKeys
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
+# Draws about the given share of the rows that are to be sliced.
+Sampler = Callable[[float], DataFrame]
+
 _SAMPLE_PER_SLICE = 1024
 _SLICES_PER_TASK = 256
 _CUT = ("_start", "_lead_in", "_lead_out")
@@ -40,15 +44,15 @@ class Slices:
     is_crowded: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, hot: HotKeys, time: str, overlap: int) -> Self:
+    def find(cls, draw: Sampler, hot: HotKeys, time: str, overlap: int) -> Self:
         if not hot:
             return cls(hot, time)
         sampled_per_slice = min(hot.piece_rows, _SAMPLE_PER_SLICE)
         stride = max(sampled_per_slice, overlap)
         sample = (
-            rows.where(hot.is_hot())
+            draw(sampled_per_slice / hot.piece_rows)
+            .where(hot.is_hot())
             .select(hot.key, F.unix_micros(time).alias("_start"))
-            .sample(sampled_per_slice / hot.piece_rows, seed=0)
         )
         tasks = math.ceil(sum(hot.sizes.values()) / hot.piece_rows / _SLICES_PER_TASK)
         stretches = _stretches(sample, hot.key, stride, overlap, tasks).toArrow()

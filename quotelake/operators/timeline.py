@@ -10,13 +10,14 @@ deduplication and every later window, and the results equal those of the plain w
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.operators.skew import HotKeys
-from quotelake.operators.slices import BORROWED, SLICE, Slices
+from quotelake.operators.slices import BORROWED, SLICE, Sampler, Slices
 from quotelake.operators.top import first_per_key
 
 # Enough for the longest indicator frame and a look at the row before it.
@@ -45,12 +46,14 @@ class Timeline:
         keep_first_by: Sequence[Column | str] = (),
         then_by: Sequence[str] = (),
         overlap: int = DEFAULT_OVERLAP,
+        sampler: Sampler | None = None,
     ) -> Self:
         """Order ``rows`` per key. With ``keep_first_by``, one row per key and instant remains.
 
         ``overlap`` is how many rows back, and how many ahead, all rolling steps together may look.
+        Where ``rows`` are costly to compute, a ``sampler`` can draw from their source instead.
         """
-        slices = Slices.find(rows, hot, time, overlap)
+        slices = Slices.find(sampler or partial(rows.sample, False, seed=0), hot, time, overlap)
         if keep_first_by and slices.is_crowded:
             # An extra shuffle, before which every map task thins out the flood of copies.
             rows, keep_first_by = first_per_key(rows, [time, hot.key], keep_first_by), ()

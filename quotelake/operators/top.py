@@ -1,4 +1,4 @@
-"""The leading rows of each group."""
+"""The leading rows of each group, and results in order."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,12 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Deduplicate with a defined winner: the first row of each key in ``order``."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+
+
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a result that is much smaller than the work behind it.
+
+    A global sort runs the stage before it twice, the first time to sample its ranges. With a shuffle in
+    between, only the reading of that shuffle is repeated.
+    """
+    return rows.hint("rebalance").orderBy(*order)

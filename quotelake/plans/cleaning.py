@@ -4,7 +4,7 @@ Standardizing comes first, so that ``' aapl'`` and ``'AAPL'``, or ``Z`` and ``+0
 copies of one quote. Of several valid copies, the one that arrived first counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +71,20 @@ def busy_tickers(raw: DataFrame) -> HotKeys:
 
 
 def quote_timeline(
-    raw: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER, overlap: int = DEFAULT_OVERLAP
+    raw: DataFrame,
+    arrival: Sequence[str] = ARRIVAL_ORDER,
+    overlap: int = DEFAULT_OVERLAP,
+    watch: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> Timeline:
-    """The clean quotes of each ticker in time order, for frames of up to ``overlap`` rows."""
+    """The clean quotes of each ticker in time order, for frames of up to ``overlap`` rows.
+
+    ``watch`` may observe the standardized records on their way to the checks.
+    """
     return Timeline.of(
-        valid_quotes(raw), busy_tickers(raw), "timestamp", keep_first_by=arrival, overlap=overlap
+        watch(standardize(raw)).where(is_valid()),
+        busy_tickers(raw),
+        "timestamp",
+        keep_first_by=arrival,
+        overlap=overlap,
+        sampler=lambda share: valid_quotes(raw.sample(share, seed=0)),
     )

@@ -91,7 +91,7 @@ def arrival_lag(raw: DataFrame) -> DataFrame:
             F.to_date("arrived_at").alias("arrival_date"),
             micros_between("timestamp", "arrived_at").alias("lag"),
         )
-        .dropna()
+        .where(F.isnotnull("lag"))
         .distinct()
     )
     ranks = {

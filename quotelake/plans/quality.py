@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.numbers import is_finite, is_positive, percent_change
 from quotelake.functions.times import MICROS_PER_SECOND, micros, micros_between
 from quotelake.operators.timeline import Timeline
+from quotelake.operators.top import first_per_key
 from quotelake.plans.cleaning import QUOTE_KEY, is_complete, is_identified, is_valid, standardize
 from quotelake.plans.producer import SOURCE
 from quotelake.schemas import BAR_VALUES, PRICES
@@ -31,9 +32,8 @@ def record_rules(source: str = SOURCE) -> dict[str, Column]:
 def with_broken_rules(raw: DataFrame, source: str = SOURCE) -> DataFrame:
     """Each record once, as stored, with ``reasons``: the names of the rules that it breaks."""
     verdicts = [F.when(is_broken, name) for name, is_broken in record_rules(source).items()]
-    return raw.dropDuplicates(["record_id"]).withColumn(
-        "reasons", F.array_compact(F.array(*verdicts))
-    )
+    records = first_per_key(raw, ["record_id"], ["arrived_at"])
+    return records.withColumn("reasons", F.array_compact(F.array(*verdicts)))
 
 
 def quality_counts(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from quotelake.functions.signals import Z_95
 from quotelake.functions.text import canonical_ticker
 from quotelake.models import risk_parity
 from quotelake.operators.components import connected_components
-from quotelake.operators.correlation import correlate_within
+from quotelake.operators.correlation import correlate_within, link_within
 from quotelake.operators.skew import HotKeys, salted_join
 from quotelake.plans.daily import DAYS_PER_YEAR, MIN_RETURNS, in_year, return_vectors
 from quotelake.workspace import materialize
@@ -55,23 +55,17 @@ def equal_weight_risk(members: DataFrame, returns: DataFrame, year: int) -> Data
     return sizes.join(risk, "watchlist_id").withColumn("var_95", Z_95 * F.col("volatility"))
 
 
-def correlations(members: DataFrame, returns: DataFrame, at_least: float | None = None) -> DataFrame:
+def correlations(members: DataFrame, returns: DataFrame) -> DataFrame:
     """The correlation of daily returns for tickers that share a list, on the days both have one."""
-    days = F.collect_list(F.struct(F.unix_date("date").alias("day"), "return"))
-    series = (
-        returns.groupBy("ticker")
-        .agg(days["day"].alias("positions"), days["return"].alias("values"))
-        .where(F.size("positions") >= MIN_RETURNS)
-    )
-    listed = _per_member(members, series, fan_out=DAYS_PER_YEAR)
-    pairs = correlate_within(listed, "watchlist_id", "ticker", MIN_RETURNS, at_least)
+    pairs = correlate_within(_listed_series(members, returns), "watchlist_id", "ticker", MIN_RETURNS)
     return pairs.toDF("ticker_a", "ticker_b", "shared_lists", "common_days", "correlation")
 
 
 def comovement_groups(members: DataFrame, returns: DataFrame, at_least: float = 0.6) -> DataFrame:
     """Groups of listed tickers that move together, directly or through others."""
-    links = correlations(members, returns, at_least).select("ticker_a", "ticker_b")
-    labels = materialize(connected_components(links.toDF("first", "second")), "components")
+    listed = _listed_series(members, returns)
+    links = link_within(listed, "watchlist_id", "ticker", MIN_RETURNS, at_least)
+    labels = materialize(connected_components(links), "components")
     groups = materialize(
         labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size")),
         "component-sizes",
@@ -108,6 +102,17 @@ def alert_summary(members: DataFrame, alerts: DataFrame) -> DataFrame:
     return _per_member(members, per_ticker).select("watchlist_id", *per_ticker.columns)
 
 
+def _listed_series(members: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each member with its daily returns as a sparse vector, whose length the calendar bounds."""
+    days = F.collect_list(F.struct(F.unix_date("date").alias("day"), "return"))
+    series = (
+        returns.groupBy("ticker")
+        .agg(days["day"].alias("positions"), days["return"].alias("values"))
+        .where(F.size("positions") >= MIN_RETURNS)
+    )
+    return _per_member(members, series, fan_out=DAYS_PER_YEAR)
+
+
 def _per_member(
     members: DataFrame, facts: DataFrame, how: str = "inner", fan_out: int = 1
 ) -> DataFrame:

@@ -1,43 +1,39 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from quotelake.workspace import new_folder
-
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -45,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if it is missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -56,18 +52,9 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-@contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared workspace: removed after success, kept for recovery otherwise."""
-    folder = new_folder(spark, "staging")
-    yield folder
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)

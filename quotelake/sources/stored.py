@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.sources import files
+from quotelake.workspace import staging_folder
 
 TICKER_BUCKETS = 16
 
@@ -81,7 +82,7 @@ class StoredTable:
         if self.is_empty():
             self.overwrite_partitions(self.clustered(rows))
             return
-        with files.staging_folder(self.spark) as staged:
+        with staging_folder(self.spark) as staged:
             self.clustered(rows).write.parquet(staged)
             files.write_note(self.spark, self._pending, staged)
             self.recover()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.plans.cleaning import QUOTE_KEY, is_valid, standardize
+from quotelake.plans.cleaning import QUOTE_KEY, is_valid, standardize, valid_quotes
 from quotelake.schemas import QUOTE
 from quotelake.sources.messages import parse_fields
 from quotelake.streaming.delivery import distinct_records
@@ -27,7 +27,7 @@ def clean_messages(feed: Feed, target: str, until: Until) -> DataFrame:
     )
     is_rejected = F.isnotnull("reason")
     screened = (
-        _quotes(distinct_records(feed))
+        standardize(parse_fields(distinct_records(feed), "data"))
         .withColumns({"reason": reason, "is_valid": is_valid()})
         .select(
             *_ARRIVAL,
@@ -41,7 +41,7 @@ def clean_messages(feed: Feed, target: str, until: Until) -> DataFrame:
         )
     )
     fields = [name for name in QUOTE.names if name not in QUOTE_KEY]
-    accepted = settle(_quotes(feed.read()).where(is_valid()), fields, feed, target, _ARRIVAL)
+    accepted = settle(feed.read(), _valid_quotes, fields, feed, target, _ARRIVAL)
     writers = {
         "screened": append_to(screened, f"{target}/screened").partitionBy("outcome"),
         "clean": append_to(accepted, f"{target}/clean"),
@@ -53,8 +53,8 @@ def clean_messages(feed: Feed, target: str, until: Until) -> DataFrame:
     )
 
 
-def _quotes(records: DataFrame) -> DataFrame:
-    return standardize(parse_fields(records, "data"))
+def _valid_quotes(records: DataFrame) -> DataFrame:
+    return valid_quotes(parse_fields(records, "data"))
 
 
 def _statuses(screened: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ from quotelake.plans.cleaning import valid_quotes
 from quotelake.plans.indicators import LOOKBACK, with_indicators
 from quotelake.plans.risk import volatility_alerts
 from quotelake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
-from quotelake.sources import files
 from quotelake.sources.stored import StoredTable
 from quotelake.streaming.feed import Feed
 from quotelake.streaming.running import Until, append_to, state_folder
 from quotelake.streaming.settling import is_late, run_settling, settled_quotes
+from quotelake.workspace import materialize, scratch
 
 _QUOTE = struct(ticker=STRING, timestamp=TIMESTAMP, close=DOUBLE)
 _HISTORY = struct(_QUOTE, volume=LONG, batch=LONG, slot=INT)
@@ -78,9 +78,8 @@ class _RollingSink:
         slot = batch_id % 2
         earlier = history.read().where(F.col("slot") != slot).drop("slot")
         combined = earlier.unionByName(batch.withColumn("batch", F.lit(batch_id))[earlier.columns])
-        with files.staging_folder(spark) as staged:
-            combined.write.parquet(staged)
-            quotes = spark.read.schema(combined.schema).parquet(staged)
+        with scratch(spark):
+            quotes = materialize(combined, "batch")
             if quotes.isEmpty():
                 return
             rows = self.compute(Timeline.of(quotes, HotKeys.find(quotes, "ticker"), "timestamp"))

@@ -6,7 +6,7 @@ watermark only decides when an instant is *settled*: no quote for it or an earli
 Until then its best copy waits in the state store, keyed by ticker and instant so that no key is hot.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -44,19 +44,20 @@ def watermarked(rows: DataFrame, time: str, feed: Feed, target: str) -> DataFram
 
 
 def settle(
-    quotes: DataFrame,
+    records: DataFrame,
+    to_quotes: Callable[[DataFrame], DataFrame],
     columns: Sequence[str],
     feed: Feed,
     target: str,
     arrival: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
-    """Of a stream of valid quotes: ticker, timestamp and ``columns`` of each settled first copy.
+    """Ticker, timestamp and ``columns`` of each settled first copy among the records' valid quotes.
 
     Spark takes the lowest of a query's watermarks. A second one follows the arrival times, so that a
-    quote dated in the future cannot settle the present.
+    quote dated in the future cannot settle the present. It reads that one column and parses nothing.
     """
-    on_time = quotes.where(~is_late())
-    arrivals = on_time.select(F.col("arrived_at").alias("timestamp"))
+    on_time = to_quotes(records).where(~is_late())
+    arrivals = records.select(F.col("arrived_at").alias("timestamp"))
     clock = watermarked(arrivals, "timestamp", feed, target)
     silent_clock = clock.where(F.unix_seconds("timestamp") > _END_OF_TIME)
     return (
@@ -71,7 +72,7 @@ def settle(
 
 def settled_quotes(feed: Feed, target: str, *columns: str) -> DataFrame:
     """The settled quotes of a feed of raw quote records."""
-    return settle(valid_quotes(feed.read()), columns, feed, target)
+    return settle(feed.read(), valid_quotes, columns, feed, target)
 
 
 def run_settling(

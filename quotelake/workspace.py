@@ -4,10 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.session import is_single_machine
+from quotelake.sources import files
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,8 +32,27 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/quotelake/{application}/{label}-{uuid.uuid4().hex[:12]}"
+    return _unique_in(f"{shared_root(spark)}/quotelake/{spark.sparkContext.applicationId}", label)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared workspace: removed after success, kept for recovery otherwise."""
+    folder = new_folder(spark, "staging")
+    yield folder
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block once it ends, for jobs that return no rows of it."""
+    with staging_folder(spark) as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -36,7 +61,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The copy outlives any executor, cuts the lineage, and has a known size, so Spark can tell whether
     it is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
+    spark, parent = rows.sparkSession, _scratch_folder.get()
+    folder = _unique_in(parent, label) if parent else new_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _unique_in(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"

@@ -1,5 +1,6 @@
 import random
 from dataclasses import astuple
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,6 +111,7 @@ def test_a_monthly_table_keeps_its_layout_and_sorts_its_files(spark, tmp_path):
 @pytest.mark.parametrize("layout", Layout)
 def test_a_large_skewed_merge_replaces_a_stored_quote(spark, tmp_path, tiny_pieces, monkeypatch, layout):
     monkeypatch.setattr(stored, "MAX_LISTED_PARTITIONS", 1)
+    monkeypatch.setattr(merge, "MAX_LISTED_TICKERS", 0)
     create_curated_table(spark, str(tmp_path), layout)
     rows = history()
     curate_table(raw(spark, rows), str(tmp_path))
@@ -119,6 +121,31 @@ def test_a_large_skewed_merge_replaces_a_stored_quote(spark, tmp_path, tiny_piec
     assert_equals_rebuild(spark, tmp_path, rows)
 
 
+def test_a_scheduled_run_reads_old_months_only_for_sparse_tickers_and_cleans_up(spark, tmp_path):
+    rows = [quote(i, i * 60) for i in range(24 * 60)] + [quote(5000, 0, ticker="RARE", close=20.0)]
+    fresh = [quote(5001, 60 * DAY), quote(5002, 60 * DAY, ticker="RARE")]
+    curate_increment(raw(spark, rows), str(tmp_path))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    intermediate = data_files(shared)
+
+    # Emptied for the test, this file fails any scan that opens it.
+    (old_file,) = data_files(tmp_path / "year=2026" / "month=3" / "ticker=ABC")
+    content = old_file.read_bytes()
+    old_file.write_bytes(bytes(len(content)))
+    assert curate_increment(raw(spark, rows + fresh), str(tmp_path)) == 2
+    old_file.write_bytes(content)
+
+    assert_equals_rebuild(spark, tmp_path, rows + fresh)
+    assert data_files(shared) == intermediate
+
+
+def test_merging_no_quotes_changes_nothing(spark, tmp_path):
+    curate_table(raw(spark, [quote(1)]), str(tmp_path))
+    before = data_files(tmp_path)
+    assert merge.merge_quotes(clean_quotes(raw(spark, [quote(2, volume=0)])), str(tmp_path)).isEmpty()
+    assert data_files(tmp_path) == before
+
+
 def test_a_run_that_dies_while_swapping_partitions_is_completed_by_the_next(spark, tmp_path, monkeypatch):
     rows = history() + LATE
     assert curate_increment(raw(spark, rows), str(tmp_path), before=at(days=200)) == len(history())

@@ -11,7 +11,7 @@ import pytest
 
 from quotelake.operators.asof import join_as_of
 from quotelake.operators.components import connected_components
-from quotelake.operators.correlation import correlate_within
+from quotelake.operators.correlation import correlate_within, link_within
 from quotelake.operators.neighbors import nearest_neighbors
 from quotelake.operators.ranks import median_of, middle_ranks, percentile_rank, value_at, value_ranks
 from quotelake.operators.trailing import trailing_statistics
@@ -118,6 +118,23 @@ def test_correlations_within_groups(spark, tile_size):
     assert values(correlate_within(listed, "list", "name", 13, tile_size=tile_size)) == wanted
 
 
+@pytest.mark.parametrize("tile_size", [40, 256])
+def test_series_that_move_alike_are_linked_without_listing_their_pairs(spark, tile_size):
+    rng = np.random.default_rng(15)
+    patterns = dict(zip("abc", rng.normal(size=(3, 50))))
+    rows = [
+        (0, f"{kind}{i}", list(range(50)), (patterns[kind] + rng.normal(size=50) / 10).tolist())
+        for kind, size in {"a": 100, "b": 20, "c": 1}.items()
+        for i in range(size)
+    ]
+    listed = spark.createDataFrame([*rows, (1, *rows[0][1:])], f"list long, name string, {VECTOR}")
+    links = link_within(listed, "list", "name", 20, 0.8, tile_size)
+    labels = values(connected_components(links))
+    assert links.count() <= 4 * len(rows)
+    assert len(labels) == 120 and len({label for _, label in labels}) == 2
+    assert all(node[0] == label[0] for node, label in labels)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(f"c{i:03}", f"c{i + 1:03}") for i in range(300)]
     star = [("s", f"s{i}") for i in range(100)]
