@@ -6,9 +6,10 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.jobs import class_history, compact, curate, end_to_end, increments, merge, reports
+from quotelake.jobs.audit import audit_table
 from quotelake.jobs.produce import produce
 from quotelake.jobs.validate import validate_records
 from quotelake.plans.cleaning import clean_quotes
@@ -19,14 +20,17 @@ from quotelake.queries.index import QUERIES
 from quotelake.schemas import INPUT_TABLES
 from quotelake.session import build_session
 from quotelake.sources.catalog import register
-from quotelake.sources.curated import curated_table
+from quotelake.sources.curated import Layout, create_curated_table, curated_table
 from quotelake.sources.tables import read_input
 from quotelake.streaming import alarms, bar_check, cleaning, delivery, indicators, latest, windows
-from quotelake.streaming.feed import BATCH_BYTES, Feed
+from quotelake.streaming.feed import BATCH_BYTES, FILE_FORMATS, Feed
 from quotelake.streaming.running import Until
+from quotelake.workspace import scratch
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_FROM_TO = ("source", "target")
+
 _QUOTE_STREAMS = {
     "indicators": indicators.indicators,
     "alerts": indicators.alerts,
@@ -41,7 +45,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quotelake").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.run(build_session(f"quotelake {args.command}"), args)
+    spark = build_session(f"quotelake {args.command}")
+    if args.layout:
+        create_curated_table(spark, args.target, args.layout)
+    args.run(spark, args)
 
 
 def _produce(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +97,8 @@ def _curate_new_files(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert late or corrected quotes into the curated table."""
-    merge.merge_quotes(clean_quotes(read_input(spark, args.source, "raw_quotes")), args.target)
+    with scratch(spark):
+        merge.merge_quotes(clean_quotes(read_input(spark, args.source, "raw_quotes")), args.target)
 
 
 def _rebuild_month(spark: SparkSession, args: Namespace) -> None:
@@ -99,6 +107,11 @@ def _rebuild_month(spark: SparkSession, args: Namespace) -> None:
     curate.rebuild_month(raw, args.target, args.year, args.month)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """List the ticker months in which the curated table differs from the raw data."""
+    _present(audit_table(read_input(spark, args.source, "raw_quotes"), args.target), args, "audit")
+
+
 def _class_history(spark: SparkSession, args: Namespace) -> None:
     """Merge company snapshots into the sector and industry history."""
     class_history.merge_snapshots(read_input(spark, args.source, "company_info"), args.target)
@@ -117,6 +130,13 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     reports.run_reports(spark, args.table, period, args.results, args.names).show(truncate=False)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement of your own on the registered table."""
+    if args.location:
+        _register(spark, args)
+    _present(spark.sql(args.statement), args, "sql")
+
+
 def _end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Take a stream through every stage to the stored risk summary."""
     records = _feed(spark, args, "stream_records")
@@ -146,16 +166,19 @@ def _stream_alarm(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of the input tables."""
-    result = QUERIES[args.name](spark, args.data)
+    _present(QUERIES[args.name](spark, args.data), args, args.name)
+
+
+def _present(result: DataFrame, args: Namespace, name: str) -> None:
     if args.output:
-        reports.store_result(result, f"{args.output}/{args.name}")
+        reports.store_result(result, f"{args.output}/{name}")
     else:
         result.show(truncate=False)
 
 
 def _feed(spark: SparkSession, args: Namespace, table: str, path: str | None = None) -> Feed:
     disorder = datetime.timedelta(minutes=args.disorder_minutes)
-    return Feed(spark, path or args.source, INPUT_TABLES[table], disorder, args.batch_bytes)
+    return Feed(spark, path or args.source, INPUT_TABLES[table], disorder, args.batch_bytes, args.format)
 
 
 def _instant(text: str) -> datetime.datetime:
@@ -168,44 +191,61 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     today = datetime.datetime.now(datetime.UTC).date()
 
-    def add(name: str, run: Command, *locations: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, locations: Sequence[str] = _FROM_TO) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for location in locations or ("source", "target"):
+        command.set_defaults(run=run, layout=None)
+        for location in locations:
             command.add_argument(f"--{location}", required=True, metavar="PATH")
         return command
 
-    def add_stream(name: str, run: Command, *locations: str) -> argparse.ArgumentParser:
-        command = add(name, run, *locations)
+    def add_curation(name: str, run: Command) -> argparse.ArgumentParser:
+        command = add(name, run)
+        command.add_argument("--layout", type=Layout, choices=list(Layout), help="of a new table")
+        return command
+
+    def add_answer(name: str, run: Command, locations: Sequence[str]) -> argparse.ArgumentParser:
+        command = add(name, run, locations)
+        command.add_argument("--output", metavar="PATH", help="store the result below this folder")
+        return command
+
+    def add_stream(
+        name: str, run: Command, locations: Sequence[str] = _FROM_TO
+    ) -> argparse.ArgumentParser:
+        command = add(name, run, locations)
         command.add_argument("--disorder-minutes", type=float, default=60)
         command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
+        command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
         if run is not _end_to_end:
             command.add_argument("--until", type=Until, choices=list(Until), default=Until.CAUGHT_UP)
         return command
 
-    command = add("produce", _produce, "polls", "bars", "companies", "stream")
+    command = add("produce", _produce, ["polls", "bars", "companies", "stream"])
     command.add_argument("--tickers", nargs="*", help="only these; without values, the standard twelve")
     command.add_argument("--shards", type=int, default=16)
 
     add_stream("deliver", _deliver)
     add("compact", _compact)
     add("validate", _validate)
-    add("curate", _curate)
-    add("curate-files", _curate_files)
-    command = add("curate-new", _curate_new)
+    add_curation("curate", _curate)
+    add_curation("curate-files", _curate_files)
+    command = add_curation("curate-new", _curate_new)
     command.add_argument("--before", type=_instant, help="leave later arrivals to the next run")
-    add("curate-new-files", _curate_new_files)
+    add_curation("curate-new-files", _curate_new_files)
     add("merge", _merge)
     command = add("rebuild-month", _rebuild_month)
     command.add_argument("--year", type=int, required=True)
     command.add_argument("--month", type=int, required=True)
+    add_answer("audit", _audit, _FROM_TO)
     add("class-history", _class_history)
 
-    add("register", _register, "location").add_argument("--table", default=reports.DEFAULT_TABLE)
-    command = add("reports", _reports, "results")
+    add("register", _register, ["location"]).add_argument("--table", default=reports.DEFAULT_TABLE)
+    statement = add_answer("sql", _sql, [])
+    statement.add_argument("statement")
+    command = add("reports", _reports, ["results"])
+    for reader in (statement, command):
+        reader.add_argument("--table", default=reports.DEFAULT_TABLE)
+        reader.add_argument("--location", metavar="PATH", help="register this folder as the table first")
     command.add_argument("--names", nargs="+", choices=STANDARD_REPORTS, default=list(STANDARD_REPORTS))
-    command.add_argument("--table", default=reports.DEFAULT_TABLE)
-    command.add_argument("--location", metavar="PATH", help="register this folder as the table first")
     command.add_argument("--date", type=datetime.date.fromisoformat, default=today)
     command.add_argument("--year", type=int, help="by default that of --date")
     command.add_argument("--month", type=int, help="by default that of --date")
@@ -215,10 +255,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add_stream("stream", _stream).add_argument("job", choices=_QUOTE_STREAMS)
     add_stream("stream-clean", _stream_clean)
-    add_stream("stream-bar-check", _stream_bar_check, "source", "bars", "target")
+    add_stream("stream-bar-check", _stream_bar_check, ["source", "bars", "target"])
     add_stream("stream-alarm", _stream_alarm)
 
-    command = add("query", _query, "data")
-    command.add_argument("name", choices=QUERIES, metavar="NAME")
-    command.add_argument("--output", metavar="PATH", help="store the result below this folder")
+    add_answer("query", _query, ["data"]).add_argument("name", choices=QUERIES, metavar="NAME")
     return parser

@@ -1 +1 @@
-"""Batch jobs that write to storage. Each is safe to run again after a failure."""
+"""Batch jobs on stored data. Each is safe to run again after a failure."""

@@ -9,6 +9,12 @@ from quotelake.operators.timeline import Timeline
 from quotelake.plans.daily import MIN_RETURNS, in_year, ticker_days
 from quotelake.plans.indicators import LOOKBACK, add_indicators, with_indicators
 
+# The share of days on which a value at risk at 95% should be exceeded.
+BREACH_RATE = 0.05
+
+# The 95% quantile of the chi-squared distribution with one degree of freedom.
+_CHI_SQUARED_95 = 3.841
+
 
 def return_var(returns: DataFrame, days: int = 30) -> DataFrame:
     """One-day value at risk at 95% per share, from the volatility of the latest daily returns."""
@@ -26,6 +32,30 @@ def return_var(returns: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def return_var_coverage(returns: DataFrame) -> DataFrame:
+    """Whether each ticker's ``return_var`` was exceeded on about as many days as it promises.
+
+    This is the proportion-of-failures test of Kupiec, "Techniques for verifying the accuracy of risk
+    measurement models" (1995). Too few breaches reject a model just as too many do.
+    """
+    loss = F.col("close") - F.lead("close").over(ticker_days())
+    tests, breaches = F.col("tests"), F.col("breaches")
+
+    def evidence(observed: Column, share: float) -> Column:
+        return F.zeroifnull(observed * F.log(observed / (tests * share)))
+
+    ratio = 2 * (evidence(breaches, BREACH_RATE) + evidence(tests - breaches, 1 - BREACH_RATE))
+    return (
+        return_var(returns)
+        .withColumn("is_breach", loss > F.col("return_var_1d"))
+        .dropna(subset="is_breach")
+        .groupBy("ticker")
+        .agg(F.count("*").alias("tests"), F.count_if("is_breach").alias("breaches"))
+        .withColumns({"breach_rate": breaches / tests, "likelihood_ratio": ratio})
+        .withColumn("is_rejected", F.col("likelihood_ratio") > _CHI_SQUARED_95)
+    )
+
+
 def historical_var(returns: DataFrame, year: int) -> DataFrame:
     """Value at risk and expected shortfall, read off a ticker's sorted returns of one year."""
     ticker = Window.partitionBy("ticker")

@@ -25,6 +25,11 @@ def produce_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return producer.from_messages(read_input(spark, stream, "stream_records"))
 
 
+def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each producer's polls gave a quote per day, and why the others gave none."""
+    return producer.poll_outcomes(load(spark, data_dir, "polls"), load(spark, data_dir, "minute_bars"))
+
+
 def producer_send_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records sent, refused and lost by each producer."""
     return producer.send_totals(load(spark, data_dir, "send_calls"))

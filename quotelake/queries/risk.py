@@ -12,6 +12,11 @@ def return_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.return_var(inputs.returns(spark, data_dir))
 
 
+def return_var_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers for which the return-based value at risk is exceeded too often or too rarely."""
+    return risk.return_var_coverage(inputs.returns(spark, data_dir))
+
+
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the curated value at risk was exceeded."""
     return risk.var_backtest(inputs.curated(spark, data_dir))

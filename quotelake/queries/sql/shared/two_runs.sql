@@ -1,0 +1,5 @@
+-- The objects of the raw files, each arriving with the scheduled run that first sees its file.
+SELECT * REPLACE (
+    if(delivered_at < TIMESTAMPTZ '2026-03-16 00:00:00+00', '2026-03-16 00:00:00+00', 'infinity')::TIMESTAMPTZ AS arrived_at
+)
+FROM pieces

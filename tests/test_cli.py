@@ -32,6 +32,22 @@ def test_from_polls_to_stored_reports(spark, data_root, tmp_path):
     assert sum(values(stats, "records")) == curated.count() > 0
 
 
+def test_own_sql_on_a_monthly_table_that_passes_its_audit(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    locations = {"source": f"{data}/raw_quotes.parquet", "target": tmp_path / "curated"}
+    run("curate", layout="by-month", **locations)
+    assert list(tmp_path.glob("curated/year=2026/month=3/*.parquet"))
+    run("audit", output=tmp_path, **locations)
+    assert spark.read.parquet(str(tmp_path / "audit")).isEmpty()
+
+    statement = """
+        SELECT year, month, COUNT(*) AS records, COUNT(DISTINCT ticker) AS unique_tickers
+        FROM own.prices GROUP BY ALL;
+    """
+    run("sql", statement, table="own.prices", location=locations["target"], output=tmp_path)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "sql")), expected(data, "partition_stats"))
+
+
 def test_a_query_by_name(spark, data_root, tmp_path):
     data = f"{data_root}/sf0.001"
     run("query", "daily_bars", data=data, output=tmp_path)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.jobs import merge
+from quotelake.jobs.audit import audit_table
 from quotelake.jobs.class_history import merge_snapshots, read_history
 from quotelake.jobs.curate import curate_table, rebuild_month
 from quotelake.jobs.increments import curate_increment
@@ -184,6 +185,18 @@ def test_rebuilding_a_month_looks_back_and_leaves_other_months_alone(spark, tmp_
     assert {path.parts[-3] for path in before.keys() ^ data_files(tmp_path).keys()} == {"month=5"}
 
 
+def test_an_audit_finds_missing_orphaned_and_stale_months(spark, tmp_path):
+    common = [quote(1, 0), quote(2, 31 * DAY), quote(3, ticker="SOUND", high=None)]
+    curate_table(raw(spark, [*common, quote(4, ticker="GONE")]), str(tmp_path))
+    now = raw(spark, [*common, quote(5, DAY, close=12.0), quote(6, ticker="NEW")])
+    assert values(audit_table(now, str(tmp_path)).drop("year")) == [
+        (3, "ABC", "STALE", 1, 2),
+        (3, "GONE", "ORPHANED", 1, 0),
+        (3, "NEW", "MISSING", 0, 1),
+        (4, "ABC", "STALE", 1, 1),
+    ]
+
+
 def test_the_registered_table_keeps_tickers_and_prunes_partitions(spark, tmp_path):
     table = curated_table(spark, str(tmp_path / "it's curated"))
     curate_table(raw(spark, history()), table.path)
