@@ -178,7 +178,8 @@ def _present(result: DataFrame, args: Namespace, name: str) -> None:
 
 def _feed(spark: SparkSession, args: Namespace, table: str, path: str | None = None) -> Feed:
     disorder = datetime.timedelta(minutes=args.disorder_minutes)
-    return Feed(spark, path or args.source, INPUT_TABLES[table], disorder, args.batch_bytes, args.format)
+    batch_bytes = None if args.until is Until.STOPPED else args.batch_bytes
+    return Feed(spark, path or args.source, INPUT_TABLES[table], disorder, batch_bytes, args.format)
 
 
 def _instant(text: str) -> datetime.datetime:
@@ -213,10 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     ) -> argparse.ArgumentParser:
         command = add(name, run, locations)
         command.add_argument("--disorder-minutes", type=float, default=60)
-        command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
+        command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="when catching up")
         command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+        command.set_defaults(until=Until.CAUGHT_UP)
         if run is not _end_to_end:
-            command.add_argument("--until", type=Until, choices=list(Until), default=Until.CAUGHT_UP)
+            command.add_argument("--until", type=Until, choices=list(Until))
         return command
 
     command = add("produce", _produce, ["polls", "bars", "companies", "stream"])

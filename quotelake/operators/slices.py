@@ -7,7 +7,8 @@ Chance only decides how even the slices are, never whether the overlap is enough
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import Self
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.times import micros
 from quotelake.operators.skew import HotKeys
 
 SLICE = "_slice"
@@ -62,6 +64,15 @@ class Slices:
     def __bool__(self) -> bool:
         return self.cuts is not None and self.cuts.num_rows > 0
 
+    def with_echo(self, delay: timedelta) -> Self:
+        """Slices without overlap that stay even when every row is repeated ``delay`` later."""
+        key, starts = self.hot.key, self.cuts["_start"]
+        cuts = [
+            pa.table([self.cuts[key], start, start, pc.subtract(start, 1)], [key, *_CUT])
+            for start in (starts, pc.add(starts, micros(delay)))
+        ]
+        return replace(self, cuts=pa.concat_tables(cuts))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, 0 for an uncut key. A row near a cut is also ``BORROWED`` by the slice beyond."""
         key, instant, own = self.hot.key, F.unix_micros(self.time), F.col("_own")
@@ -79,7 +90,8 @@ class Slices:
 
         first = F.when(instant <= F.get("_lead_out", own - 1), own - 1).otherwise(own)
         last = F.when(instant >= F.get("_lead_in", own), own + 1).otherwise(own)
-        return placed.withColumn(SLICE, F.explode(F.sequence(first, last))).select(
+        reached = F.when(first == last, F.array(own)).otherwise(F.sequence(first, last))
+        return placed.withColumn(SLICE, F.explode(reached)).select(
             *rows.columns, SLICE, (F.col(SLICE) != own).alias(BORROWED)
         )
 

@@ -1,14 +1,13 @@
 """Statistics over a trailing span of clock time, at constant cost per row.
 
-Spark evaluates a sliding range frame anew for every row, which is quadratic for a busy key. Here time
-is cut into cells, and a row's frame is put together from three parts:
+Spark evaluates a sliding range frame anew for every row, which is quadratic for a busy key. Here time is
+cut into blocks as long as the span, so that a frame is the end of one block and the beginning of the
+next. Every row gets an echo one span later, which brings both parts into the row's own block:
 
-* the rows of its own cell up to itself, a running aggregate;
-* the whole cells before it, merged from one summary per cell;
-* the end of the cell in which the frame starts. A copy of each row is shifted forward by the span, so
-  this part is a running aggregate too, taken backwards within the row's own cell.
+* the beginning is a running aggregate over the rows up to it;
+* the end is a running aggregate over the echoes after it, taken backwards.
 
-No task holds more than two cells of one key.
+A hot key's blocks are sliced like its timeline, and each slice adds a summary of the others.
 """
 
 from datetime import timedelta
@@ -16,147 +15,101 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import micros
+from quotelake.functions.times import period_start
+from quotelake.operators.slices import SLICE
+from quotelake.operators.timeline import Timeline
 
 
-def trailing_statistics(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    value: str,
-    amount: str,
-    span: timedelta,
-    cell: timedelta = timedelta(hours=1),
-) -> DataFrame:
+def trailing_statistics(timeline: Timeline, value: str, amount: str, span: timedelta) -> DataFrame:
     """Per row: ``count``, ``mean``, ``min``, ``max``, ``stddev`` of ``value``, ``total`` of ``amount``.
 
     The frame holds the key's rows later than ``span`` before the row, up to the row itself. A key has
-    at most one row per instant, and no input is null. ``cell`` only affects how work is spread.
+    at most one row per instant, and no input is null.
     """
-    if span % cell:
-        raise ValueError("The span must be a whole number of cells.")
-    instant = F.unix_micros(time)
-    offset = F.pmod(instant, F.lit(micros(cell)))
-    points = rows.select(
-        key,
-        time,
-        (instant - offset).alias("cell"),
-        offset.alias("offset"),
-        F.col(value).alias("value"),
-        F.col(amount).alias("amount"),
+    key, time, is_echo = timeline.key, timeline.time, F.col("is_echo")
+    points = (
+        timeline.rows()
+        .select(key, time, F.col(value).alias("value"), F.col(amount).alias("amount"))
+        .withColumn("is_echo", F.explode(F.lit([False, True])))
+        .withColumn(time, F.when(is_echo, F.col(time) + F.lit(span)).otherwise(F.col(time)))
+        .withColumn("block", period_start(time, span))
     )
-    with_copies = points.withColumn("shift", F.explode(F.lit([0, micros(span)]))).withColumn(
-        "cell", F.col("cell") + F.col("shift")
+    together, parts = [*timeline.slice_key, "block"], ["oldest", "newest"]
+    if timeline.slices:
+        points = timeline.slices.with_echo(span).assign(points)
+
+    block = Window.partitionBy(*together).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    framed = (
+        points.withColumn("oldest", _summary(is_echo, block.orderBy(F.desc(time), is_echo)))
+        .where(~is_echo)
+        .withColumn("newest", _summary(~is_echo, block.orderBy(time)))
     )
-    placed = with_copies.join(_whole_cells(points, key, span), [key, "cell"])
-
-    is_own = F.col("shift") == 0
-    in_cell = Window.partitionBy(key, "cell")
-    parts = placed.select(
-        key,
-        time,
-        "shift",
-        "pivot",
-        "middle",
-        _running(is_own, in_cell.orderBy("offset", "shift")).alias("newest"),
-        _running(~is_own, in_cell.orderBy(F.desc("offset"), "shift")).alias("oldest"),
-    ).where(is_own)
-    frame = _merge(F.col("oldest"), F.col("middle"), F.col("newest"))
-    sums = parts.select(key, time, "pivot", frame.alias("frame")).select("*", "frame.*")
-
-    count, linear, squares = F.col("count"), F.col("linear"), F.col("squares")
-    spread = F.greatest(squares - linear * linear / count, F.lit(0.0))
-    return sums.select(
-        key,
-        time,
-        "count",
-        (F.col("pivot") + linear / count).alias("mean"),
-        "min",
-        "max",
-        F.sqrt(F.try_divide(spread, count - 1)).alias("stddev"),
-        "total",
-    )
-
+    if timeline.slices:
+        hot_points = points.where(timeline.slices.hot.is_hot())
+        framed = framed.join(_other_slices(hot_points, key), together, "left")
+        parts += ["earlier_slices", "later_slices"]
+    return framed.select(key, time, *_merged([F.col(name) for name in parts]))
 
-def _summary(
-    count: Column, linear: Column, squares: Column, total: Column, low: Column, high: Column
-) -> Column:
-    """``linear`` and ``squares`` sum the values' distances from a pivot.
 
-    The pivot is the first value of the row's cell. It lies in the frame, so the variance does not
-    drown in the cancellation that plain sums of squares suffer.
-    """
+def _summary(included: Column, window: WindowSpec | None = None) -> Column:
+    """Mean and variance, unlike sums of squares, can be merged without losing a small spread."""
+    value = F.when(included, F.col("value"))
+    aggregates = {
+        "count": F.count(value),
+        "mean": F.avg(value),
+        "variance": F.var_pop(value),
+        "min": F.min(value),
+        "max": F.max(value),
+        "total": F.sum(F.when(included, F.col("amount"))),
+    }
     return F.struct(
-        count.alias("count"),
-        linear.alias("linear"),
-        squares.alias("squares"),
-        total.alias("total"),
-        low.alias("min"),
-        high.alias("max"),
+        *[(part.over(window) if window else part).alias(name) for name, part in aggregates.items()]
     )
 
 
-def _merge(*parts: Column) -> Column:
-    sums = [
-        sum(F.zeroifnull(part[name]) for part in parts)
-        for name in ("count", "linear", "squares", "total")
+def _merged(parts: list[Column]) -> list[Column]:
+    """The statistics of all rows in some summaries, which may be empty or null."""
+    count = sum(F.zeroifnull(part["count"]) for part in parts)
+    mean = sum(F.zeroifnull(part["count"] * part["mean"]) for part in parts) / count
+    squares = sum(
+        F.zeroifnull(part["count"] * (part["variance"] + (part["mean"] - mean) ** 2)) for part in parts
+    )
+    return [
+        count.alias("count"),
+        mean.alias("mean"),
+        F.least(*[part["min"] for part in parts]).alias("min"),
+        F.greatest(*[part["max"] for part in parts]).alias("max"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("stddev"),
+        sum(F.zeroifnull(part["total"]) for part in parts).alias("total"),
     ]
-    low = F.least(*[part["min"] for part in parts])
-    high = F.greatest(*[part["max"] for part in parts])
-    return _summary(*sums, low, high)
 
 
-def _running(included: Column, order: WindowSpec) -> Column:
-    window = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value = F.when(included, F.col("value"))
-    distance = value - F.col("pivot")
-    aggregates = (
-        F.count(value),
-        F.sum(distance),
-        F.sum(distance * distance),
-        F.sum(F.when(included, F.col("amount"))),
-        F.min(value),
-        F.max(value),
-    )
-    return _summary(*[aggregate.over(window) for aggregate in aggregates])
-
-
-def _whole_cells(points: DataFrame, key: str, span: timedelta) -> DataFrame:
-    """Per key and cell: its pivot, and as ``middle`` the earlier cells that all its frames cover."""
-    cells = points.groupBy(key, "cell").agg(
-        F.min_by("value", "offset").alias("pivot"),
-        F.count("*").alias("count"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        F.sum("amount").alias("total"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    covered = Window.partitionBy(key).orderBy("cell").rangeBetween(1 - micros(span), -1)
-    gathered = cells.select(
-        key,
-        "cell",
-        "pivot",
-        F.collect_list(F.struct("count", "mean", "variance")).over(covered).alias("moments"),
-        F.sum("count").over(covered).alias("count"),
-        F.sum("total").over(covered).alias("total"),
-        F.min("min").over(covered).alias("min"),
-        F.max("max").over(covered).alias("max"),
+def _other_slices(points: DataFrame, key: str) -> DataFrame:
+    """Per slice of a block: the rows of the ``earlier_slices`` and the echoes of the ``later_slices``."""
+    is_echo, block = F.col("is_echo"), Window.partitionBy(key, "block")
+    slices = points.groupBy(key, "block", SLICE).agg(
+        _summary(~is_echo).alias("earlier_slices"), _summary(is_echo).alias("later_slices")
     )
+    slices = _accumulate(slices, "earlier_slices", block.orderBy(SLICE))
+    return _accumulate(slices, "later_slices", block.orderBy(F.desc(SLICE)))
+
 
-    def add_linear(so_far: Column, cell: Column) -> Column:
-        return so_far + cell["count"] * (cell["mean"] - F.col("pivot"))
+def _accumulate(slices: DataFrame, name: str, order: WindowSpec) -> DataFrame:
+    """Replace the summary ``name`` with that of all before it. Spread is measured from the first mean."""
+    part, before = F.col(name), order.rowsBetween(Window.unboundedPreceding, -1)
+    count, distance = F.sum(part["count"]).over(before), part["mean"] - F.col("pivot")
 
-    def add_squares(so_far: Column, cell: Column) -> Column:
-        distance = cell["mean"] - F.col("pivot")
-        return so_far + cell["count"] * (cell["variance"] + distance * distance)
+    def mean_of(figure: Column) -> Column:
+        return F.try_divide(F.sum(part["count"] * figure).over(before), count)
 
-    middle = _summary(
-        F.col("count"),
-        F.aggregate("moments", F.lit(0.0), add_linear),
-        F.aggregate("moments", F.lit(0.0), add_squares),
-        F.col("total"),
-        F.col("min"),
-        F.col("max"),
+    variance = mean_of(part["variance"] + distance**2) - mean_of(distance) ** 2
+    summary = F.struct(
+        count.alias("count"),
+        mean_of(part["mean"]).alias("mean"),
+        F.abs(variance).alias("variance"),
+        F.min(part["min"]).over(before).alias("min"),
+        F.max(part["max"]).over(before).alias("max"),
+        F.sum(part["total"]).over(before).alias("total"),
     )
-    return gathered.select(key, "cell", "pivot", middle.alias("middle"))
+    pivot = F.first(part["mean"], ignorenulls=True).over(order)
+    return slices.withColumn("pivot", pivot).withColumn(name, summary).drop("pivot")

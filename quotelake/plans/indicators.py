@@ -112,9 +112,9 @@ def exponential_indicators(
     return sums.select(*QUOTE_KEY, "close", *decays, F.sqrt("variance").alias("ewma_volatility"))
 
 
-def trailing_indicators(quotes: DataFrame, span: timedelta = timedelta(days=7)) -> DataFrame:
+def trailing_indicators(quotes: Timeline, span: timedelta = timedelta(days=7)) -> DataFrame:
     """Price and volume statistics over the clock time before each quote, however many it holds."""
-    statistics = trailing_statistics(quotes, "ticker", "timestamp", "close", "volume", span)
+    statistics = trailing_statistics(quotes, "close", "volume", span)
     return statistics.select(
         *QUOTE_KEY,
         F.col("count").alias("quotes"),

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from quotelake.functions.evaluation import only_once
 from quotelake.functions.numbers import is_finite, is_positive, percent_change
 from quotelake.functions.times import MICROS_PER_SECOND, micros, micros_between
 from quotelake.operators.timeline import Timeline
@@ -133,7 +134,7 @@ def bad_ticks(
         closes = [F.lag("close", offset).over(window) for offset in offsets]
         return rows.withColumns(
             {
-                "neighbors": F.sort_array(F.array(*closes), asc=False),
+                "neighbors": F.array(*closes),
                 "count": F.count("*").over(window.rowsBetween(-reach, reach)).cast("int") - 1,
             }
         )
@@ -145,6 +146,7 @@ def bad_ticks(
         quotes.rolling(add_neighbors, before=reach, after=reach)
         .rows()
         .where(count >= min_neighbors)
+        .withColumn("neighbors", only_once(F.sort_array("neighbors", asc=False)))
         .select(*QUOTE_KEY, "close", ((upper + lower) / 2).alias("neighbor_median"))
         .withColumn("deviation_pct", percent_change(F.col("close"), F.col("neighbor_median"), 2))
         .where(F.abs("deviation_pct") > tolerance_pct)

@@ -24,7 +24,7 @@ def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_week_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics over the seven days before every quote."""
-    return indicators.trailing_indicators(inputs.clean(spark, data_dir))
+    return indicators.trailing_indicators(inputs.timeline(spark, data_dir))
 
 
 def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from quotelake.operators.components import connected_components
 from quotelake.operators.correlation import correlate_within, link_within
 from quotelake.operators.neighbors import nearest_neighbors
 from quotelake.operators.ranks import median_of, middle_ranks, percentile_rank, value_at, value_ranks
+from quotelake.operators.skew import HotKeys
+from quotelake.operators.timeline import Timeline
 from quotelake.operators.trailing import trailing_statistics
 from tests.support import at, values
 
@@ -69,23 +71,17 @@ def test_exact_quantiles_with_ties_negatives_and_nulls(spark):
     ]
 
 
-@pytest.mark.parametrize("cell_minutes", [10, 60, 180])
-def test_trailing_frames_exclude_their_start(spark, cell_minutes):
+@pytest.mark.parametrize("piece_rows", [2, 25, None], ids=["tiny slices", "large slices", "unsliced"])
+def test_trailing_frames_exclude_their_start(spark, piece_rows):
     rng = random.Random(4)
     span = timedelta(hours=3)
     times = {at(minute) for minute in rng.sample(range(0, 1500, 5), 120)}
     times |= {at(0), at(180), at(180, microseconds=-1), at(180, microseconds=1), at(9000)}
     rows = [("a", time, 1e6 + rng.randrange(5) / 100, rng.randrange(100)) for time in sorted(times)]
     rows += [("flat", at(minute), 0.1, 1) for minute in range(0, 400, 20)]
-    found = trailing_statistics(
-        spark.createDataFrame(rows, "key string, time timestamp, price double, size long"),
-        "key",
-        "time",
-        "price",
-        "size",
-        span,
-        timedelta(minutes=cell_minutes),
-    )
+    series = spark.createDataFrame(rows, "key string, time timestamp, price double, size long")
+    hot = HotKeys("key", piece_rows, {"a": len(times), "flat": 20} if piece_rows else {})
+    found = trailing_statistics(Timeline.of(series, hot, "time", overlap=1), "price", "size", span)
     for (key, time, *_), result in zip(rows, values(found), strict=True):
         prices, sizes = zip(*[row[2:] for row in rows if row[0] == key and time - span < row[1] <= time])
         spread = pytest.approx(statistics.stdev(prices), abs=1e-9) if len(prices) > 1 else None

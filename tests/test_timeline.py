@@ -1,6 +1,7 @@
 """A sliced timeline must give exactly what one window per key gives."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -112,6 +113,10 @@ def test_slices_are_balanced_even_if_a_key_is_bursty(series):
     sizes = timeline.sliced_rows().where("key = 'hot'").groupBy(SLICE).count()
     assert values(sizes, "count") == [20] * 20
 
+    day = timedelta(days=1)
+    echoed = series.union(series.withColumn("time", F.col("time") + F.lit(day))).where("key = 'hot'")
+    assert max(values(timeline.slices.with_echo(day).assign(echoed).groupBy(SLICE).count(), "count")) <= 40
+
 
 @pytest.mark.parametrize("sizes", [{}, {"a": 302}], ids=["unsliced", "sliced"])
 def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_leaves_the_first(spark, sizes):
