@@ -67,7 +67,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a raw zone as a few files per day."""
-    compact.compact_folder(spark, args.source, args.target).orderBy("delivery_date").show()
+    compact.compact_folder(spark, args.source, args.target, args.since).orderBy("delivery_date").show()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -226,7 +226,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--shards", type=int, default=16)
 
     add_stream("deliver", _deliver)
-    add("compact", _compact)
+    command = add("compact", _compact)
+    command.add_argument("--since", type=datetime.date.fromisoformat, help="leave earlier days alone")
     add("validate", _validate)
     add_curation("curate", _curate)
     add_curation("curate-files", _curate_files)

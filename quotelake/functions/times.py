@@ -1,6 +1,6 @@
 """Instants, periods and calendar columns, all in UTC."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def month_after(year: int, month: int) -> date:
+    """The first day of the next month."""
+    return date(year + month // 12, month % 12 + 1, 1)
+
+
 def parse_instant(name: str) -> Column:
     """Read an ISO 8601 date and time, with or without offset; anything else is null.
 
@@ -51,12 +56,12 @@ def iso_year(name: str) -> Column:
 
 def calendar_columns(name: str = "timestamp") -> dict[str, Column]:
     """Date parts of an instant. Weeks are ISO weeks, and Sunday is day 1."""
-    date = F.col(name).cast("date")
+    day = F.col(name).cast("date")
     return {
-        "date": date,
-        "year": F.year(date),
-        "month": F.month(date),
-        "week_of_year": F.weekofyear(date),
-        "day_of_week": F.dayofweek(date),
+        "date": day,
+        "year": F.year(day),
+        "month": F.month(day),
+        "week_of_year": F.weekofyear(day),
+        "day_of_week": F.dayofweek(day),
         "hour": F.hour(name),
     }

@@ -36,5 +36,6 @@ def audit_table(raw: DataFrame, destination: str) -> DataFrame:
 
 
 def _checksums(curated: DataFrame, name: str) -> DataFrame:
-    checksum = F.bit_xor(F.xxhash64(*CURATED.names)).alias("checksum")
-    return curated.groupBy(*_TICKER_MONTH).agg(F.struct(F.count("*").alias("rows"), checksum).alias(name))
+    checksum = F.bit_xor(F.xxhash64(*CURATED.names))
+    summary = F.struct(F.count("*").alias("rows"), checksum.alias("checksum"))
+    return curated.groupBy(*_TICKER_MONTH).agg(summary.alias(name))

@@ -1,5 +1,7 @@
 """Rewrite many small raw files as a few line-delimited files per day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from quotelake.sources.raw_zone import (
 def compact(contents: DataFrame, target: str) -> DataFrame:
     """Compact files given as ``file_path``, ``delivery_date`` and ``content``; return daily counts.
 
-    Objects go unchanged to ``zone=raw`` and fragments, with their origin, to ``zone=errors``. Whole files
-    are shuffled, so a day never gets more files than it had, while a large day is still split over
-    tasks. The days are replaced, so the input must hold all files of each of its days.
+    Objects go unchanged to ``zone=raw`` and fragments, with their origin, to ``zone=errors``. Whole
+    files are shuffled, so a day never gets more files than it had, while a large day is still split
+    over tasks. The days are replaced, so the input must hold all files of each of its days.
     """
     pieces = split_files(
         contents.select("file_path", "delivery_date", "content").hint("rebalance", "delivery_date")
@@ -38,10 +40,12 @@ def compact(contents: DataFrame, target: str) -> DataFrame:
     return files_in.join(_written(contents.sparkSession, target), "delivery_date", "left").fillna(0)
 
 
-def compact_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Compact a raw zone by the days in its folder names."""
+def compact_folder(
+    spark: SparkSession, source: str, target: str, since: date | None = None
+) -> DataFrame:
+    """Compact a raw zone by the days in its folder names. Days before ``since`` stay as they are."""
     contents = scan_files(spark, source).withColumn("delivery_date", F.make_date(*DAY_FOLDERS))
-    return compact(contents, target)
+    return compact(contents.where(F.col("delivery_date") >= since) if since else contents, target)
 
 
 def _written(spark: SparkSession, target: str) -> DataFrame:

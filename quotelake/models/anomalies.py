@@ -68,13 +68,18 @@ def _features(quotes: Timeline) -> DataFrame:
     return rows.select(
         *QUOTE_KEY,
         "close",
-        F.asinh(move * 1000).alias("move"),
-        F.asinh(spread * 1000).alias("range"),
+        _tamed(move * 1000).alias("move"),
+        _tamed(spread * 1000).alias("range"),
         F.log("volume").alias("volume"),
-        F.asinh(micros_between("timestamp", "arrived_at") / MICROS_PER_SECOND).alias("delay"),
+        _tamed(micros_between("timestamp", "arrived_at") / MICROS_PER_SECOND).alias("delay"),
     )
 
 
+def _tamed(value: Column) -> Column:
+    """Linear near zero and logarithmic far out. Spark's ``asinh`` alone overflows on both sides."""
+    return F.signum(value) * F.asinh(F.least(F.abs(value), F.lit(1e100)))
+
+
 def _norms(features: DataFrame) -> DataFrame:
     """Per ticker: the features' ``mean``, and their inverse covariance row by row as ``precision``."""
     size, ridge = len(FEATURES), _RIDGE

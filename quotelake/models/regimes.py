@@ -1,9 +1,9 @@
 """Calm and turbulent regimes in a ticker's daily returns.
 
 Each ticker gets a hidden Markov model with two states, fitted by Baum-Welch. In both states returns
-centre on zero and follow a Student's t distribution, whose heavy tails absorb a single bad tick; only the
-scale differs. A ticker's series is bounded by the calendar, and a task fits many tickers at once as the
-rows of one matrix.
+centre on zero and follow a Student's t distribution, whose heavy tails absorb a single bad tick; only
+the scale differs. A ticker's series is bounded by the calendar, and a task fits many tickers at once as
+the rows of one matrix.
 """
 
 from collections.abc import Iterator

@@ -112,21 +112,40 @@ def _correlate_tiles(rows: pd.DataFrame, is_one_tile: bool, min_overlap: int) ->
     is_wanted = (overlaps >= min_overlap) & (is_one_tile | (tile[:, None] != tile))
     first, second = np.nonzero(np.triu(is_wanted, k=1))
 
-    correlations = np.empty(len(first))
-    for row in np.unique(first):
-        pairs = slice(*first.searchsorted([row, row + 1]))
-        correlations[pairs] = _correlate_one(matrix[row], matrix[second[pairs]])
     names = rows["name"].to_numpy()
     return pd.DataFrame(
         {
             "first": names[first],
             "second": names[second],
             "overlap": overlaps[first, second].astype(np.int64),
-            "correlation": correlations,
+            "correlation": _correlate_pairs(matrix, overlaps, first, second),
         }
     )
 
 
+def _correlate_pairs(
+    matrix: np.ndarray, overlaps: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
+    """The sums over every pair's common positions are matrix products.
+
+    They lose their digits where a series hardly varies on those positions, so such pairs are redone.
+    """
+    present = (~np.isnan(matrix)).astype(float)
+    centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
+    sums, squares = centred @ present.T, centred**2 @ present.T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        spreads = squares - sums**2 / overlaps
+        cosines = (centred @ centred.T - sums * sums.T / overlaps) / np.sqrt(spreads * spreads.T)
+    correlations = cosines[first, second].clip(-1, 1)
+
+    is_precise = spreads > 1e-3 * squares
+    doubtful = np.flatnonzero(~(is_precise & is_precise.T)[first, second])
+    for row in np.unique(first[doubtful]):
+        pairs = doubtful[first[doubtful] == row]
+        correlations[pairs] = _correlate_one(matrix[row], matrix[second[pairs]])
+    return correlations
+
+
 def _correlate_one(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Each pair is centred on its own common positions; NaN marks a missing value."""
     common = ~np.isnan(own) & ~np.isnan(others)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -59,11 +60,12 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.col(self.key).isNotNull() & F.col(self.key).isin(list(self.sizes))
 
-    def pieces(self) -> Column:
-        """Into how many pieces the row's key should be split: 1 unless it is hot."""
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``_pieces``: into how many the row's key should be split, which is 1 unless it is hot."""
         counts = [math.ceil(size / self.piece_rows) for size in self.sizes.values()]
-        by_key = F.map_from_arrays(F.lit(list(self.sizes)), F.lit(counts))
-        return F.when(self.is_hot(), by_key[F.col(self.key)]).otherwise(1)
+        listed = pa.table({self.key: list(self.sizes), "_pieces": counts})
+        joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(listed)), self.key, "left")
+        return joined.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
 
 
 def salted_join(
@@ -81,7 +83,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
-    pieces = hot.pieces()
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    pieces = F.col("_pieces")
+    dealt = hot.with_pieces(rows).withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    repeated = hot.with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt", "_pieces")

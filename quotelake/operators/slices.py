@@ -74,7 +74,7 @@ class Slices:
         return replace(self, cuts=pa.concat_tables(cuts))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, 0 for an uncut key. A row near a cut is also ``BORROWED`` by the slice beyond."""
+        """Add ``SLICE``, 0 for an uncut key. A row near a cut is also ``BORROWED`` across it."""
         key, instant, own = self.hot.key, F.unix_micros(self.time), F.col("_own")
         ordered = self.cuts.sort_by("_start").group_by(key, use_threads=False)
         per_key = ordered.aggregate([(name, "list") for name in _CUT]).rename_columns([key, *_CUT])

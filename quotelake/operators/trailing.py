@@ -85,7 +85,7 @@ def _merged(parts: list[Column]) -> list[Column]:
 
 
 def _other_slices(points: DataFrame, key: str) -> DataFrame:
-    """Per slice of a block: the rows of the ``earlier_slices`` and the echoes of the ``later_slices``."""
+    """Per slice of a block: the rows of ``earlier_slices`` and the echoes of ``later_slices``."""
     is_echo, block = F.col("is_echo"), Window.partitionBy(key, "block")
     slices = points.groupBy(key, "block", SLICE).agg(
         _summary(~is_echo).alias("earlier_slices"), _summary(is_echo).alias("later_slices")
@@ -95,7 +95,7 @@ def _other_slices(points: DataFrame, key: str) -> DataFrame:
 
 
 def _accumulate(slices: DataFrame, name: str, order: WindowSpec) -> DataFrame:
-    """Replace the summary ``name`` with that of all before it. Spread is measured from the first mean."""
+    """Replace the summary ``name`` with that of all before it."""
     part, before = F.col(name), order.rowsBetween(Window.unboundedPreceding, -1)
     count, distance = F.sum(part["count"]).over(before), part["mean"] - F.col("pivot")
 
@@ -111,5 +111,6 @@ def _accumulate(slices: DataFrame, name: str, order: WindowSpec) -> DataFrame:
         F.max(part["max"]).over(before).alias("max"),
         F.sum(part["total"]).over(before).alias("total"),
     )
+    # Distances from a mean that is among those merged are small, so their squares do not cancel.
     pivot = F.first(part["mean"], ignorenulls=True).over(order)
     return slices.withColumn("pivot", pivot).withColumn(name, summary).drop("pivot")

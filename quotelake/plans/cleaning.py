@@ -5,6 +5,7 @@ copies of one quote. Of several valid copies, the one that arrived first counts.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,14 +75,17 @@ def quote_timeline(
     raw: DataFrame,
     arrival: Sequence[str] = ARRIVAL_ORDER,
     overlap: int = DEFAULT_OVERLAP,
+    before: date | None = None,
     watch: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> Timeline:
     """The clean quotes of each ticker in time order, for frames of up to ``overlap`` rows.
 
-    ``watch`` may observe the standardized records on their way to the checks.
+    Quotes from the day ``before`` on are left out ahead of the shuffle. ``watch`` may observe the
+    standardized records on their way to the checks.
     """
+    quotes = watch(standardize(raw)).where(is_valid())
     return Timeline.of(
-        watch(standardize(raw)).where(is_valid()),
+        quotes.where(F.col("timestamp") < before) if before else quotes,
         busy_tickers(raw),
         "timestamp",
         keep_first_by=arrival,

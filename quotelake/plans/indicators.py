@@ -5,7 +5,7 @@ columns are computed from the rounded indicators, so a reader can reproduce them
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from quotelake.functions.times import calendar_columns
 from quotelake.operators.recurrence import decayed_sums
 from quotelake.operators.timeline import Timeline
 from quotelake.operators.trailing import trailing_statistics
-from quotelake.plans.cleaning import ARRIVAL_ORDER, QUOTE_KEY, quote_timeline
+from quotelake.plans.cleaning import QUOTE_KEY, quote_timeline
 from quotelake.schemas import CURATED
 
 AVERAGE_FRAMES = (7, 14, 30)
@@ -78,9 +78,12 @@ def curated_rows(quotes: Timeline, *extra: str) -> DataFrame:
     return rows.select(*CURATED.names, *extra)
 
 
-def curate(raw: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Raw records to curated rows. Indicators that the caller does not select are never computed."""
-    return curated_rows(quote_timeline(raw, arrival))
+def curate(raw: DataFrame, before: date | None = None) -> DataFrame:
+    """Raw records to curated rows. Indicators that the caller does not select are never computed.
+
+    Indicators only look back, so a report on a past period can stop ``before`` the day after it.
+    """
+    return curated_rows(quote_timeline(raw, before=before))
 
 
 def exponential_indicators(

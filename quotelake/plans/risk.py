@@ -7,7 +7,7 @@ from quotelake.functions.numbers import round_half_up
 from quotelake.functions.signals import ELEVATED_FROM, Z_95, risk_tier
 from quotelake.operators.timeline import Timeline
 from quotelake.plans.daily import MIN_RETURNS, in_year, ticker_days
-from quotelake.plans.indicators import LOOKBACK, add_indicators, with_indicators
+from quotelake.plans.indicators import LOOKBACK, add_indicators
 
 # The share of days on which a value at risk at 95% should be exceeded.
 BREACH_RATE = 0.05

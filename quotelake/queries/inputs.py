@@ -28,8 +28,8 @@ def timeline(spark: SparkSession, data_dir: str) -> Timeline:
     return cleaning.quote_timeline(raw(spark, data_dir))
 
 
-def curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.curate(raw(spark, data_dir))
+def curated(spark: SparkSession, data_dir: str, before: datetime.date | None = None) -> DataFrame:
+    return indicators.curate(raw(spark, data_dir), before)
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:

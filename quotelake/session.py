@@ -29,6 +29,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Shuffle partitions on a cluster that sets none. Spark's own default would leave a large one idle.
+PARTITIONS_PER_CORE = 4
+MIN_PARTITIONS = 200
+
 SINGLE_MACHINE_SETTINGS = {
     # Listing a local folder is quicker than scheduling a task that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
@@ -56,10 +60,11 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones where the user has made no choice."""
-    preferred = dict(PREFERRED_SETTINGS)
+    preferred, cores = dict(PREFERRED_SETTINGS), spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        preferred |= SINGLE_MACHINE_SETTINGS
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred |= SINGLE_MACHINE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    else:
+        preferred["spark.sql.shuffle.partitions"] = str(max(PARTITIONS_PER_CORE * cores, MIN_PARTITIONS))
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)

@@ -18,9 +18,9 @@ def clean_messages(feed: Feed, target: str, until: Until) -> DataFrame:
     """Write the accepted quotes to ``clean``, and return the ``status`` of every record so far.
 
     Each record is screened as it arrives. ``screened/outcome=quarantine`` gets those that are malformed,
-    invalid or late, with reason and text; ``screened/outcome=passed`` notes the rest. Of these, a quote's
-    first copy is accepted once it has settled, which makes the others duplicates. Until then they are
-    all pending.
+    invalid or late, with reason and text; ``screened/outcome=passed`` notes the rest. Of these, a
+    quote's first copy is accepted once it has settled, which makes the others duplicates. Until then
+    they are all pending.
     """
     reason = (
         F.when(~F.col("is_object"), "malformed").when(~is_valid(), "invalid").when(is_late(), "late")

@@ -11,7 +11,7 @@ from quotelake.jobs.audit import audit_table
 from quotelake.jobs.class_history import merge_snapshots, read_history
 from quotelake.jobs.curate import curate_table, rebuild_month
 from quotelake.jobs.increments import curate_increment
-from quotelake.jobs.reports import run_reports
+from quotelake.jobs.reports import run_reports, store_result
 from quotelake.jobs.sketches import store_daily_sketches
 from quotelake.jobs.validate import validate_records
 from quotelake.plans.cleaning import clean_quotes
@@ -129,7 +129,7 @@ def test_a_scheduled_run_reads_old_months_only_for_sparse_tickers_and_cleans_up(
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     intermediate = data_files(shared)
 
-    # Emptied for the test, this file fails any scan that opens it.
+    # The damage is made up for the test: it fails any scan that opens this file.
     (old_file,) = data_files(tmp_path / "year=2026" / "month=3" / "ticker=ABC")
     content = old_file.read_bytes()
     old_file.write_bytes(bytes(len(content)))
@@ -147,7 +147,9 @@ def test_merging_no_quotes_changes_nothing(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
-def test_a_run_that_dies_while_swapping_partitions_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+def test_a_run_that_dies_while_swapping_partitions_is_completed_by_the_next(
+    spark, tmp_path, monkeypatch
+):
     rows = history() + LATE
     assert curate_increment(raw(spark, rows), str(tmp_path), before=at(days=200)) == len(history())
 
@@ -221,6 +223,13 @@ def test_stored_reports_are_replaced_also_by_empty_ones(spark, tmp_path):
         run_reports(spark, "reporting.prices", Period.on(START.date()), str(tmp_path), ["nope"])
 
 
+def test_a_result_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("Keep me.")
+    with pytest.raises(FileExistsError):
+        store_result(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_every_record_is_either_valid_or_quarantined(spark, tmp_path):
     rows = [quote(1), quote(1), quote(2, ticker="abc", high=1.0, source=None), quote(3, open=None)]
     quarantine = validate_records(raw(spark, rows), str(tmp_path))

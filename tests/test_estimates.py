@@ -47,7 +47,8 @@ def test_exponential_indicators_follow_their_recurrences(spark, data_dir, reques
     if sliced:
         request.getfixturevalue("tiny_pieces")
     wanted, state = [], {}
-    for ticker, close in rows_of(data_dir, "SELECT ticker, close FROM quotes ORDER BY ticker, timestamp"):
+    closes = rows_of(data_dir, "SELECT ticker, close FROM quotes ORDER BY ticker, timestamp")
+    for ticker, close in closes:
         short, long, variance = close, close, None
         if ticker in state:
             previous, short, long, variance = state[ticker]
@@ -97,7 +98,8 @@ def test_risk_parity_with_more_assets_than_days(spark, task_assets):
         for number, vectors in enumerate(portfolios)
         for i, (row, norm) in enumerate(zip(vectors, np.linalg.norm(vectors, axis=1)))
     ]
-    schema = "portfolio long, asset string, positions array<int>, values array<double>, volatility double"
+    vector = "positions array<int>, values array<double>"
+    schema = f"portfolio long, asset string, {vector}, volatility double"
     found = values(risk_parity_weights(spark.createDataFrame(rows, schema), 12, task_assets=task_assets))
     for number, vectors in enumerate(portfolios):
         assert_equal_risk(vectors, np.array([weight for owner, _, weight in found if owner == number]))

@@ -81,12 +81,17 @@ def test_other_text_is_not_an_instant(spark):
 
 @pytest.mark.parametrize(
     ("day", "year", "week", "weekday"),
-    [(date(2027, 1, 1), 2027, 53, 6), (date(2025, 12, 29), 2025, 1, 2), (date(2026, 3, 15), 2026, 11, 1)],
+    [
+        (date(2027, 1, 1), 2027, 53, 6),
+        (date(2025, 12, 29), 2025, 1, 2),
+        (date(2026, 3, 15), 2026, 11, 1),
+    ],
 )
 def test_calendar_columns(spark, day, year, week, weekday):
     rows = spark.range(1).select(F.lit(day).cast("timestamp").alias("timestamp"))
     rows = rows.withColumns(calendar_columns()).withColumn("iso_year", iso_year("date"))
-    assert values(rows, "year", "week_of_year", "day_of_week", "iso_year") == [(year, week, weekday, 2026)]
+    found = values(rows, "year", "week_of_year", "day_of_week", "iso_year")
+    assert found == [(year, week, weekday, 2026)]
 
 
 def test_periods_include_their_start_also_before_the_epoch(spark):

@@ -3,6 +3,7 @@
 import gzip
 import json
 import math
+from datetime import date
 
 import pytest
 from pyspark.errors import PythonException
@@ -126,3 +127,12 @@ def test_compaction_loses_nothing_and_can_be_repeated(spark, tmp_path):
         {"file_path": f"{day}/hour=11/cut.gz", "position": 1, "text": '{"a": 1'}
     ]
     assert parse_files(scan_files(spark, str(target))).count() == 20
+
+
+def test_compaction_since_a_day_does_not_open_earlier_files(spark, tmp_path):
+    paths = [f"year=2026/month=03/day={day}/hour=00/a.gz" for day in (10, 11)]
+    source = raw_zone(spark, tmp_path / "raw", dict.fromkeys(paths, "{}"))
+    # The cut-off file is made up for the test: it fails any job that unzips it.
+    (tmp_path / "raw" / paths[0]).write_bytes(gzip.compress(b"{}")[:12])
+    summary = compact_folder(spark, source, str(tmp_path / "compacted"), since=date(2026, 3, 11))
+    assert values(summary, "delivery_date", "records") == [(date(2026, 3, 11), 1)]

@@ -155,7 +155,9 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     closes = 100 * np.exp(np.cumsum(rng.normal(size=400) / 2000))
     closes[100:] *= 3
     rows = [
-        quote(i, close=close, high=10 + rng.uniform(0.01, 0.02), low=10.0, volume=rng.integers(900, 1100))
+        quote(
+            i, close=close, high=10 + rng.uniform(0.01, 0.02), low=10.0, volume=rng.integers(900, 1100)
+        )
         for i, close in enumerate(closes)
     ]
     rows[150]["high"], rows[200]["volume"], rows[250]["arrived_at"] = 15.0, 10**6, at(days=3)
@@ -168,3 +170,11 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark):
         (at(250), "delay"),
     ]
     assert values(scores.where("ticker = 'ALONE'"), "anomaly_score") == [0.0]
+
+
+def test_absurd_values_get_finite_scores(spark):
+    rows = [quote(i) for i in range(50)]
+    rows += [quote(50, timestamp="2999-12-31T00:00:00Z"), quote(51, open=1e-300, high=-1e300)]
+    scores = anomalies.anomaly_scores(quote_timeline(frame(spark, "raw_quotes", rows)))
+    assert np.isfinite(values(scores, "anomaly_score")).all()
+    assert values(scores.where("is_anomaly"), "main_feature") == ["delay", "range"]

@@ -41,7 +41,7 @@ def test_the_first_valid_copy_wins_however_it_is_spelled(spark):
 
 def test_indicators_of_five_closes(spark):
     curated = indicators.curated_rows(closing_at(spark, 10, 11, 9, 14, 20))
-    columns = ["price_change_pct", "ma_7", "volatility_7d", "value_at_risk_1d", "risk_tier", "above_ma_7"]
+    columns = "price_change_pct ma_7 volatility_7d value_at_risk_1d risk_tier above_ma_7".split()
     assert values(curated, *columns, order=["timestamp"]) == [
         (None, 10.0, None, None, "HIGH", 0),
         (10.0, 10.5, 0.7071, 12.79, "LOW", 1),
@@ -81,7 +81,8 @@ def test_an_episode_that_includes_the_last_quote_is_open(spark):
 
 def test_gaps_are_longer_than_five_minutes_and_within_a_day(spark):
     rows = [quote(i, minute) for i, minute in enumerate([0, 5, 10.5, 24 * 60])]
-    assert values(quality.feed_gaps(quote_timeline(raw(spark, rows)))) == [("ABC", at(5), at(10.5), 330, 4)]
+    gaps = quality.feed_gaps(quote_timeline(raw(spark, rows)))
+    assert values(gaps) == [("ABC", at(5), at(10.5), 330, 4)]
 
 
 def test_a_bad_tick_needs_four_neighbors(spark):

@@ -115,7 +115,8 @@ def test_slices_are_balanced_even_if_a_key_is_bursty(series):
 
     day = timedelta(days=1)
     echoed = series.union(series.withColumn("time", F.col("time") + F.lit(day))).where("key = 'hot'")
-    assert max(values(timeline.slices.with_echo(day).assign(echoed).groupBy(SLICE).count(), "count")) <= 40
+    sizes = timeline.slices.with_echo(day).assign(echoed).groupBy(SLICE).count()
+    assert max(values(sizes, "count")) <= 40
 
 
 @pytest.mark.parametrize("sizes", [{}, {"a": 302}], ids=["unsliced", "sliced"])
