@@ -21,6 +21,7 @@ from quotelake.schemas import INPUT_TABLES
 from quotelake.session import build_session
 from quotelake.sources.catalog import register
 from quotelake.sources.curated import Layout, create_curated_table, curated_table
+from quotelake.sources.results import store_result
 from quotelake.sources.tables import read_input
 from quotelake.streaming import alarms, bar_check, cleaning, delivery, indicators, latest, windows
 from quotelake.streaming.feed import BATCH_BYTES, FILE_FORMATS, Feed
@@ -171,7 +172,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _present(result: DataFrame, args: Namespace, name: str) -> None:
     if args.output:
-        reports.store_result(result, f"{args.output}/{name}")
+        store_result(result, f"{args.output}/{name}")
     else:
         result.show(truncate=False)
 

@@ -88,7 +88,7 @@ class StoredTable:
             self.recover()
 
     def recover(self) -> None:
-        """Finish an interrupted rewrite. Call this before reading rows in order to rewrite them."""
+        """Finish an interrupted rewrite. A job calls this before it reads or writes the table."""
         staged = files.read_note(self.spark, self._pending)
         if staged:
             self.overwrite_partitions(self._read(staged))

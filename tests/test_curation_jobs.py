@@ -1,6 +1,8 @@
 import random
 from dataclasses import astuple
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from quotelake.jobs.audit import audit_table
 from quotelake.jobs.class_history import merge_snapshots, read_history
 from quotelake.jobs.curate import curate_table, rebuild_month
 from quotelake.jobs.increments import curate_increment
-from quotelake.jobs.reports import run_reports, store_result
+from quotelake.jobs.reports import run_reports
 from quotelake.jobs.sketches import store_daily_sketches
 from quotelake.jobs.validate import validate_records
 from quotelake.plans.cleaning import clean_quotes
@@ -20,6 +22,7 @@ from quotelake.plans.reports import Period, latest_price
 from quotelake.sources import stored
 from quotelake.sources.catalog import register
 from quotelake.sources.curated import Layout, create_curated_table, curated_table
+from quotelake.sources.results import store_result
 from tests.support import START, assert_same_rows, at, data_files, frame, quote, values
 
 DAY = 24 * 60
@@ -169,6 +172,18 @@ def test_a_run_that_dies_while_swapping_partitions_is_completed_by_the_next(
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("rebuild", [curate_table, partial(rebuild_month, year=2026, month=3)])
+def test_an_interrupted_merge_cannot_undo_a_later_rebuild(spark, tmp_path, monkeypatch, rebuild):
+    curate_table(raw(spark, [quote(1)]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(stored.StoredTable, "overwrite_partitions", Mock(side_effect=OSError))
+        merge.merge_quotes(clean_quotes(raw(spark, [quote(0)])), str(tmp_path))
+    rows = [quote(0), quote(1), quote(2), quote(3, ticker="NEW")]
+    rebuild(raw(spark, rows[:3]), str(tmp_path))
+    merge.merge_quotes(clean_quotes(raw(spark, rows[3:])), str(tmp_path))
+    assert_equals_rebuild(spark, tmp_path, rows)
+
+
 def test_a_copy_in_a_later_run_does_not_replace_the_stored_quote(spark, tmp_path):
     rows = [quote(1), quote(2, 1, close=50.0, arrived_at=at(90)), quote(3, 80)]
     curate_increment(raw(spark, rows), str(tmp_path), before=at(60))
@@ -239,6 +254,10 @@ def test_every_record_is_either_valid_or_quarantined(spark, tmp_path):
     ]
     assert values(spark.read.parquet(str(tmp_path / "outcome=valid")), "record_id") == [1]
 
+    for corrected in ([quote(1), quote(2), quote(3)], []):
+        assert validate_records(raw(spark, corrected), str(tmp_path)).isEmpty()
+        assert spark.read.parquet(str(tmp_path / "outcome=valid")).count() == len(corrected)
+
 
 def test_a_late_snapshot_splits_a_period_and_reloading_changes_nothing(spark, tmp_path):
     def snapshot(info_id, day, sector, ticker="ABC"):
