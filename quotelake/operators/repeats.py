@@ -1,0 +1,22 @@
+"""Thin out repeated rows where they are read."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` of each Arrow batch. Rows with the same key must be interchangeable.
+
+    Deduplicating a stream has no partial step before its shuffle, so without this a flood of one row
+    would reach a single task whole.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key], return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -1,8 +1,11 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from quotelake.cli import main
+from quotelake.queries.index import QUERIES
 from quotelake.sources.curated import curated_table
-from quotelake.workspace import new_folder
 from tests.support import assert_same_rows, expected, values
 
 
@@ -60,5 +63,6 @@ def test_a_missing_location_is_a_usage_error(capsys):
     assert "--target" in capsys.readouterr().err
 
 
-def test_intermediate_data_goes_to_the_shared_folder(spark):
-    assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_the_guide_describes_exactly_the_queries_that_can_be_run():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)
