@@ -86,7 +86,8 @@ def _over_tiles(
         series.select(F.col(group).alias("group"), F.col(name).alias("name"), "positions", "values"),
         "grouped-series",
     )
-    tiles = series.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    with_pairs = series.groupBy("group").count().where(F.col("count") > 1)
+    tiles = with_pairs.select("group", F.ceil(F.col("count") / tile_size).alias("tiles"))
     task = ["group", "low", "high"]
     return (
         series.join(tiles, "group")
