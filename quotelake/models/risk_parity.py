@@ -17,10 +17,11 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.vectors import to_matrix
+from quotelake.operators.vectors import to_matrix, to_packed_matrix
 from quotelake.session import shuffle_partitions
 from quotelake.tasks import ship_with_tasks
 from quotelake.workspace import materialize
@@ -69,9 +70,9 @@ def risk_parity_weights(
     sizes = holdings.groupBy("portfolio").agg(F.ceil(F.count("*") / task_assets).alias("chunks"))
     large = sizes.where(F.col("chunks") > 1)
     if large.isEmpty():
-        return _solve_small(holdings, width, damping)
+        return _solve_small(holdings, damping)
     large = materialize(large, "large-portfolios")
-    small = _solve_small(holdings.join(large, "portfolio", "left_anti"), width, damping)
+    small = _solve_small(holdings.join(large, "portfolio", "left_anti"), damping)
     return small.unionByName(_solve_large(holdings, large, width, damping))
 
 
@@ -91,20 +92,20 @@ def _asset_sums(units: np.ndarray, y: np.ndarray, damping: float) -> np.ndarray:
     return np.concatenate([[cost], x @ units, ((units.T * curvature) @ units).ravel()])
 
 
-def _solve_small(holdings: DataFrame, width: int, damping: float) -> DataFrame:
-    def solve(assets: pd.DataFrame) -> pd.DataFrame:
+def _solve_small(holdings: DataFrame, damping: float) -> DataFrame:
+    def solve(assets: pa.Table) -> pa.Table:
         # A rotation that keeps all dot products and leaves at most one dimension per asset.
-        units = np.linalg.qr(to_matrix(assets, width).T, mode="r").T
+        units = np.linalg.qr(to_packed_matrix(assets).T, mode="r").T
         search = _Search(*np.zeros((2, units.shape[1])))
         for _ in _steps():
             search = search.advance(_asset_sums(units, search.trial, damping))
             if search.done:
                 break
-        weights = _exposures(units, search.trial, damping) / assets["volatility"]
-        return assets[["portfolio", "asset"]].assign(weight=weights / weights.sum())
+        weights = _exposures(units, search.trial, damping) / assets["volatility"].to_numpy()
+        return assets.select(["portfolio", "asset"]).append_column("weight", [weights / weights.sum()])
 
     spread = holdings.repartition(shuffle_partitions(holdings.sparkSession), "portfolio")
-    return spread.groupBy("portfolio").applyInPandas(solve, _WEIGHTS)
+    return spread.groupBy("portfolio").applyInArrow(solve, _WEIGHTS)
 
 
 def _solve_large(holdings: DataFrame, large: DataFrame, width: int, damping: float) -> DataFrame:

@@ -6,14 +6,15 @@ of its group, a large group spreads over many tasks, and only the pairs that qua
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import lowest_connected
-from quotelake.operators.vectors import to_matrix
+from quotelake.operators.vectors import to_packed_matrix
 from quotelake.session import shuffle_partitions
 from quotelake.tasks import ship_with_tasks
 from quotelake.workspace import materialize
@@ -26,6 +27,20 @@ _LINKS = "first string, second string"
 _PAIRS = f"{_LINKS}, overlap long, correlation double"
 
 
+@dataclass(frozen=True)
+class _Pairs:
+    """The qualifying pairs of one task. ``first`` and ``second`` are places in the sorted ``names``."""
+
+    names: pa.ChunkedArray
+    first: np.ndarray
+    second: np.ndarray
+    overlap: np.ndarray
+    correlation: np.ndarray
+
+    def table(self, first: np.ndarray, second: np.ndarray, **figures: np.ndarray | pa.Array) -> pa.Table:
+        return pa.table({"first": self.names.take(first), "second": self.names.take(second), **figures})
+
+
 def correlate_within(
     series: DataFrame, group: str, name: str, min_overlap: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -36,11 +51,12 @@ def correlate_within(
     positions and is null if either series is constant there.
     """
 
-    def correlate(rows: pd.DataFrame, is_one_tile: bool) -> pd.DataFrame:
-        return _correlate_tiles(rows, is_one_tile, min_overlap)
+    def correlate(pairs: _Pairs) -> pa.Table:
+        correlation = pa.array(pairs.correlation, mask=np.isnan(pairs.correlation))
+        return pairs.table(pairs.first, pairs.second, overlap=pairs.overlap, correlation=correlation)
 
     return (
-        _over_tiles(series, group, name, tile_size, correlate, _PAIRS)
+        _over_tiles(series, group, name, min_overlap, tile_size, correlate, _PAIRS)
         .groupBy("first", "second")
         .agg(
             F.count("*").alias("groups"),
@@ -63,25 +79,30 @@ def link_within(
     A task emits at most one edge per series, so series that all move alike never become all their pairs.
     """
 
-    def link(rows: pd.DataFrame, is_one_tile: bool) -> pd.DataFrame:
-        pairs = _correlate_tiles(rows, is_one_tile, min_overlap)
-        strong = pairs[pairs["correlation"] >= at_least]
-        ends, names = pd.factorize(np.concatenate([strong["first"], strong["second"]]), sort=True)
-        roots = lowest_connected(*np.split(ends, 2), len(names))
-        return pd.DataFrame({"first": names[roots], "second": names})[names[roots] != names]
+    def link(pairs: _Pairs) -> pa.Table:
+        is_strong = pairs.correlation >= at_least
+        roots = lowest_connected(pairs.first[is_strong], pairs.second[is_strong], len(pairs.names))
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        return pairs.table(roots[linked], linked)
 
-    return _over_tiles(series, group, name, tile_size, link, _LINKS).distinct()
+    return _over_tiles(series, group, name, min_overlap, tile_size, link, _LINKS).distinct()
 
 
 def _over_tiles(
     series: DataFrame,
     group: str,
     name: str,
+    min_overlap: int,
     tile_size: int,
-    work: Callable[[pd.DataFrame, bool], pd.DataFrame],
+    emit: Callable[[_Pairs], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply ``work(rows, is_one_tile)`` to each tile of a group, and to each two of its tiles."""
+    """What ``emit`` makes of the pairs within each tile of a group, and between each two tiles."""
+
+    def work(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        _, low, high = key
+        return emit(_correlate_tiles(rows, low == high, min_overlap))
+
     series = materialize(
         series.select(F.col(group).alias("group"), F.col(name).alias("name"), "positions", "values"),
         "grouped-series",
@@ -97,31 +118,20 @@ def _over_tiles(
         .select(*task, "tile", "name", "positions", "values")
         .repartition(shuffle_partitions(series.sparkSession), *task)
         .groupBy(*task)
-        .applyInPandas(lambda key, rows: work(rows, key[1] == key[2]), schema)
+        .applyInArrow(work, schema)
     )
 
 
-def _correlate_tiles(rows: pd.DataFrame, is_one_tile: bool, min_overlap: int) -> pd.DataFrame:
-    rows = rows.sort_values("name")
-    used = np.unique(np.concatenate(rows["positions"].to_list()))
-    packed = rows.assign(positions=rows["positions"].map(used.searchsorted))
-    matrix = to_matrix(packed, len(used), fill=np.nan)
-
+def _correlate_tiles(rows: pa.Table, is_one_tile: bool, min_overlap: int) -> _Pairs:
+    rows = rows.sort_by("name")
+    matrix = to_packed_matrix(rows, fill=np.nan)
     present = (~np.isnan(matrix)).astype(float)
     overlaps = present @ present.T
     tile = rows["tile"].to_numpy()
     is_wanted = (overlaps >= min_overlap) & (is_one_tile | (tile[:, None] != tile))
     first, second = np.nonzero(np.triu(is_wanted, k=1))
-
-    names = rows["name"].to_numpy()
-    return pd.DataFrame(
-        {
-            "first": names[first],
-            "second": names[second],
-            "overlap": overlaps[first, second].astype(np.int64),
-            "correlation": _correlate_pairs(matrix, overlaps, first, second),
-        }
-    )
+    correlations = _correlate_pairs(matrix, overlaps, first, second)
+    return _Pairs(rows["name"], first, second, overlaps[first, second].astype(np.int64), correlations)
 
 
 def _correlate_pairs(

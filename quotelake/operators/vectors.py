@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def to_matrix(vectors: pd.DataFrame, width: int, fill: float = 0.0) -> np.ndarra
     return matrix
 
 
+def to_packed_matrix(vectors: pa.Table, fill: float = 0.0) -> np.ndarray:
+    """One dense row per vector, with a column only for each position that occurs."""
+    used, columns = np.unique(pc.list_flatten(vectors["positions"]), return_inverse=True)
+    rows = pc.list_parent_indices(vectors["positions"]).to_numpy()
+    matrix = np.full((len(vectors), len(used)), fill)
+    matrix[rows, columns] = pc.list_flatten(vectors["values"]).to_numpy()
+    return matrix
+
+
 def dot(dense: np.ndarray) -> Column:
     """The dot product of each row's vector with a fixed one."""
     entries = F.lit(dense)
