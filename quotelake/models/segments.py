@@ -5,7 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import varies
+from quotelake.functions.numbers import is_finite, varies
 from quotelake.plans.daily import MIN_RETURNS, ticker_days
 from quotelake.workspace import materialize
 
@@ -13,7 +13,10 @@ FEATURES = ("log_price", "log_volume", "log_volatility")
 
 
 def ticker_profiles(quotes: DataFrame) -> DataFrame:
-    """The logarithms of each ticker's mean close, mean volume and daily return volatility."""
+    """The logarithms of each ticker's mean close, mean volume and daily return volatility.
+
+    A ticker has no profile if its returns are too few or all equal, or if a figure overflows.
+    """
     days = quotes.groupBy("ticker", "date").agg(
         F.count("*").alias("quotes"),
         F.sum("close").alias("closes"),
@@ -29,7 +32,7 @@ def ticker_profiles(quotes: DataFrame) -> DataFrame:
             F.log(F.stddev_samp("return")).alias("log_volatility"),
             (varies("return") & (F.count("return") >= MIN_RETURNS)).alias("is_measured"),
         )
-        .where("is_measured")
+        .where(F.col("is_measured") & is_finite("log_price") & is_finite("log_volatility"))
         .select("ticker", *FEATURES)
     )
 

@@ -7,7 +7,7 @@ bounded and need no slicing.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import varies
+from quotelake.functions.numbers import is_positive, varies
 from quotelake.operators.top import first_per_key
 from quotelake.plans.cleaning import ARRIVAL_ORDER, valid_quotes
 from quotelake.plans.indicators import add_indicators
@@ -53,7 +53,8 @@ def return_vectors(returns: DataFrame, year: int) -> DataFrame:
     """Each ticker's year of returns as a sparse vector over days, centred and scaled to length 1.
 
     ``positions`` are days of the year from 0, ``values`` the entries, and ``volatility`` is the returns'
-    sample standard deviation. Tickers with too few returns, or only equal ones, are left out.
+    sample standard deviation. A ticker has no vector if its returns are too few, all equal, or so large
+    that their variance overflows.
     """
     series = (
         in_year(returns, year)
@@ -64,7 +65,7 @@ def return_vectors(returns: DataFrame, year: int) -> DataFrame:
             F.stddev_samp("return").alias("volatility"),
             varies("return").alias("varies"),
         )
-        .where(F.col("varies") & (F.size("days") >= MIN_RETURNS))
+        .where(F.col("varies") & is_positive("volatility") & (F.size("days") >= MIN_RETURNS))
     )
     length = F.col("volatility") * F.sqrt(F.size("days") - 1)
     return series.select(

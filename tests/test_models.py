@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.models import anomalies, forecasts, regimes, sectors, segments
-from quotelake.plans.cleaning import quote_timeline
+from quotelake.plans.cleaning import clean_quotes, quote_timeline
+from quotelake.plans.daily import daily_closes, daily_returns, return_vectors
 from quotelake.queries import inputs, learning
 from tests.support import assert_same_rows, at, frame, quote, run_sql, values
 
@@ -100,6 +101,17 @@ def test_segments_are_tight_and_stable(spark, data_dir):
     assert distances.min(axis=1).sum() <= 0.55 * (points**2).to_numpy().sum()
 
 
+def test_a_ticker_whose_variance_overflows_has_no_profile_and_no_vector(spark):
+    rows = [
+        quote(day, day * 24 * 60, ticker=ticker, close=peak if day == 9 else 10.0 + day)
+        for ticker, peak in {"SOUND": 1e6, "ABSURD": 1e300}.items()
+        for day in range(30)
+    ]
+    raw = frame(spark, "raw_quotes", rows)
+    assert values(segments.ticker_profiles(clean_quotes(raw)), "ticker") == ["SOUND"]
+    assert values(return_vectors(daily_returns(daily_closes(raw)), 2026), "ticker") == ["SOUND"]
+
+
 def test_sectors_are_inferred_far_better_than_by_guessing(spark, data_dir):
     result = learning.infer_missing_sector(spark, data_dir).toArrow()
     labels = """
