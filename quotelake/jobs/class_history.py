@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.plans.companies import class_history, classifications
 from quotelake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, struct
-from quotelake.sources.stored import StoredTable, ticker_bucket
+from quotelake.sources.stored import StoredTable
 from quotelake.workspace import materialize, scratch
 
 SNAPSHOTS = struct(
@@ -31,13 +31,14 @@ def merge_snapshots(load: DataFrame, target: str) -> None:
     """
     spark = load.sparkSession
     kept = StoredTable(spark, f"{target}/snapshots", SNAPSHOTS, ["bucket"])
-    loaded = classifications(load).withColumn("bucket", ticker_bucket())
-    kept.append(kept.clustered(loaded.join(kept.read(), "info_id", "left_anti")))
+    bucket = kept.ticker_bucket()
+    loaded = classifications(load).withColumn("bucket", bucket)
+    kept.append_missing(loaded, ["info_id"])
 
     tickers = loaded.select("ticker").distinct()
     with scratch(spark):
         renewed = class_history(kept.read_partitions_of(loaded).join(tickers, "ticker", "left_semi"))
-        renewed = materialize(renewed.withColumn("bucket", ticker_bucket()), "renewed-periods")
+        renewed = materialize(renewed.withColumn("bucket", bucket), "renewed-periods")
         _history_table(spark, target).upsert(renewed, ["ticker"])
 
 

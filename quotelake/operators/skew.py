@@ -31,14 +31,15 @@ class HotKeys:
     sizes: Mapping[str | int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, weight: Column | int = 1) -> Self:
+    def find(cls, rows: DataFrame, key: str, weight: Column | int = 1, floor: int | None = None) -> Self:
         """Count rows per key and keep the keys that exceed half of a mean shuffle partition.
 
         At most two keys per partition can be hot, which bounds what is collected. Pass a ``weight`` if
-        each row stands for, or will grow into, that many.
+        each row stands for, or will grow into, that many. No piece is smaller than ``floor`` rows, by
+        default the session's setting.
         """
         spark = rows.sparkSession
-        floor = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+        floor = floor or int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
         pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
         overall = Observation()
         largest = (

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -39,6 +42,49 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Publish the data below ``source`` at the same places below ``target``, replacing nothing.
+
+    A folder that is new there moves in one step. After an interruption, a second call moves the rest.
+    """
+    make_folder(spark, target)
+    present = set(list_names(spark, target))
+    for name in list_names(spark, source):
+        if name.startswith(("_", ".")):
+            continue
+        file_system, location = locate(spark, f"{source}/{name}")
+        if name not in present:
+            if not file_system.rename(location, locate(spark, f"{target}/{name}")[1]):
+                raise OSError(f"{source}/{name} could not be moved to {target}.")
+        elif file_system.getFileStatus(location).isDirectory():
+            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def hidden_files(spark: SparkSession, folder: str, ignored: re.Pattern) -> Iterator[tuple[str, int]]:
+    """The path and time of the files below a folder that Spark's readers skip for their name or a parent's.
+
+    Files and folders whose name matches ``ignored`` are left out. Each level is searched by one pattern.
+    """
+    file_system, location = locate(spark, folder)
+
+    def walk(statuses: Iterable[JavaObject]) -> Iterator[tuple[str, int]]:
+        for status in statuses:
+            if ignored.fullmatch(status.getPath().getName()):
+                continue
+            if status.isDirectory():
+                yield from walk(file_system.listStatus(status.getPath()))
+            else:
+                yield status.getPath().toString(), status.getModificationTime()
+
+    def glob(pattern: str) -> Sequence[JavaObject]:
+        return file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
+    level = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file_system.makeQualified(location).toString())
+    while len(glob(level)):
+        yield from walk(glob(f"{level}/[_.]*"))
+        level += "/[^_.]*"
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if it is missing."""
     file_system, location = locate(spark, path)

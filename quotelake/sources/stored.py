@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.sources import files
-from quotelake.workspace import staging_folder
+from quotelake.sources.results import store_result
+from quotelake.workspace import materialize, scratch, staging_folder
 
-TICKER_BUCKETS = 16
+# Into how many folders a new table that is keyed by ticker is cut. The table remembers its number.
+TICKER_BUCKETS_SETTING = "spark.quotelake.tickerBuckets"
+DEFAULT_TICKER_BUCKETS = 16
 
 # How many partitions a scan's filter names at most. Beyond that it names their parent folders.
 MAX_LISTED_PARTITIONS = 5_000
@@ -32,8 +36,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows; none before the first write. The declared schema keeps ``ticker=0700`` text."""
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
+        if self.is_empty():
+            return self._nothing()
         return self._read(self.path)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -52,6 +56,15 @@ class StoredTable:
                 break
         return stored.join(wanted, list(self.partitions), "left_semi").select(*self.schema.names)
 
+    def ticker_bucket(self) -> Column:
+        """The partition of a table that is keyed by ticker alone. The first use fixes their number."""
+        note = f"{self.path}/_buckets"
+        if not (count := files.read_note(self.spark, note)):
+            count = str(DEFAULT_TICKER_BUCKETS)
+            count = self.spark.conf.get(TICKER_BUCKETS_SETTING, count) if self.is_empty() else count
+            files.write_note(self.spark, note, count)
+        return F.pmod(F.hash("ticker"), F.lit(int(count)))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, splitting large ones, so that few files are written."""
         return rows.select(*self.schema.names).hint("rebalance", *self.partitions)
@@ -59,11 +72,49 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose ``key`` is not stored yet, which makes a repeat harmless."""
+        self.append(self.clustered(rows.join(self.read_partitions_of(rows), list(key), "left_anti")))
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def replace(self, rows: DataFrame, **scope: int) -> None:
+        """Make ``rows`` the table's whole content, or that of the partitions with the values in ``scope``.
+
+        A partition that gets no row is replaced with an empty one.
+        """
+        self.recover()
+        wanted, depth = {f"{name}={value}" for name, value in scope.items()}, len(self.partitions) + 1
+        before = {file for file in self.read().inputFiles() if wanted.issubset(file.split("/")[-depth:])}
+        self.overwrite_partitions(rows)
+        untouched = before and before.intersection(self.read().inputFiles())
+        for partition in {unquote(file).rpartition("/")[0] for file in untouched}:
+            store_result(self._nothing().drop(*self.partitions), partition)
+
+    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Like ``upsert`` for rows with a unique ``key``, but rewrites only where a stored row changes."""
+        self.recover()
+        if self.is_empty():
+            self.append(self.clustered(rows))
+            return
+        whole = F.struct(*self.schema.names)
+        with scratch(self.spark):
+            rows = materialize(rows, "merged")
+            stored = self.read_partitions_of(rows).select(*key, whole.alias("_old"))
+            compared = rows.join(stored, list(key), "left")
+            changes = materialize(compared.where(~whole.eqNullSafe(F.col("_old"))), "changes")
+            self.apply(changes.where(F.isnull("_old")), changes.where(F.isnotnull("_old")), key)
+
+    def apply(self, inserts: DataFrame, updates: DataFrame, key: Sequence[str]) -> None:
+        """Rewrite the partitions of ``updates`` and append ``inserts``. Both should be stored."""
+        if not updates.isEmpty():
+            self.upsert(updates, key)
+        if not inserts.isEmpty():
+            self.append(self.clustered(inserts))
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows whose ``key`` occurs in ``rows``. A key never changes its partition.
 
@@ -77,35 +128,33 @@ class StoredTable:
         """Replace partitions with rows that were derived from this table itself.
 
         A failure while partitions are being swapped would destroy the only copy of their rows. So the
-        new contents are staged first and noted in the table, where ``recover`` finds them.
+        new contents are staged first, inside the table's folder, where any later process can ``recover``.
         """
         if self.is_empty():
             self.overwrite_partitions(self.clustered(rows))
             return
-        with staging_folder(self.spark) as staged:
+        with staging_folder(self.spark, f"{self.path}/_staging") as staged:
             self.clustered(rows).write.parquet(staged)
-            files.write_note(self.spark, self._pending, staged)
+            files.write_note(self.spark, self._pending, staged.removeprefix(f"{self.path}/"))
             self.recover()
 
     def recover(self) -> None:
         """Finish an interrupted rewrite. A job calls this before it reads or writes the table."""
         staged = files.read_note(self.spark, self._pending)
         if staged:
-            self.overwrite_partitions(self._read(staged))
+            self.overwrite_partitions(self._read(f"{self.path}/{staged}"))
             files.write_note(self.spark, self._pending, "")
 
     @property
     def _pending(self) -> str:
         return f"{self.path}/_pending_rewrite"
 
+    def _nothing(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.partitions, *self.order)
         return ordered.write.partitionBy(*self.partitions).option("compression", "snappy")
-
-
-def ticker_bucket() -> Column:
-    """The partition of a table that is keyed by ticker alone."""
-    return F.pmod(F.hash("ticker"), F.lit(TICKER_BUCKETS))

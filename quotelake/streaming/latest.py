@@ -7,7 +7,7 @@ from quotelake.functions.text import canonical_ticker
 from quotelake.operators.top import top_per_key
 from quotelake.plans.cleaning import first_copies, valid_quotes
 from quotelake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
-from quotelake.sources.stored import StoredTable, ticker_bucket
+from quotelake.sources.stored import StoredTable
 from quotelake.streaming.feed import Feed
 from quotelake.streaming.running import Until, run
 
@@ -28,24 +28,28 @@ def upsert_latest(raw: DataFrame, target: str) -> None:
     """Keep each ticker's two latest quotes out of the stored two and those in ``raw``.
 
     The outcome depends only on which quotes were ever offered, not on their order or how often, so no
-    quote is too late and a replayed batch changes nothing.
+    quote is too late and a replayed batch changes nothing. Only buckets with a change are rewritten.
     """
     table = _table(raw.sparkSession, target)
     table.recover()
-    touched = raw.withColumn("ticker", canonical_ticker()).withColumn("bucket", ticker_bucket())
-    stored = table.read_partitions_of(touched).select(
-        "ticker", F.inline(F.array_compact(F.array("latest", "previous")))
+    bucket = table.ticker_bucket()
+    touched = raw.select(canonical_ticker().alias("ticker")).distinct().withColumn("bucket", bucket)
+    stored = (
+        table.read_partitions_of(touched)
+        .join(touched, "ticker", "left_semi")
+        .select("ticker", F.inline(F.array_compact(F.array("latest", "previous"))))
     )
     quotes = first_copies(stored.union(valid_quotes(raw).select(*stored.columns)))
     latest, previous = (
         F.max(F.when(F.col("recency") == place, F.struct(*_QUOTE.names))) for place in (1, 2)
     )
-    table.rewrite_partitions(
+    current = (
         top_per_key(quotes, ["ticker"], [F.desc("timestamp")], 2, "recency")
         .groupBy("ticker")
         .agg(latest.alias("latest"), previous.alias("previous"))
-        .withColumn("bucket", ticker_bucket())
+        .withColumn("bucket", bucket)
     )
+    table.merge(current, ["ticker"])
 
 
 def _table(spark: SparkSession, target: str) -> StoredTable:

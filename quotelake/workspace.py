@@ -36,9 +36,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared workspace: removed after success, kept for recovery otherwise."""
-    folder = new_folder(spark, "staging")
+def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder in ``parent`` or the shared workspace: removed after success, else kept for recovery."""
+    folder = _unique_in(parent, "staging") if parent else new_folder(spark, "staging")
     yield folder
     file_system, location = files.locate(spark, folder)
     file_system.delete(location, True)
@@ -59,11 +59,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     The copy outlives any executor, cuts the lineage, and has a known size, so Spark can tell whether
-    it is small enough to broadcast.
+    it is small enough to broadcast. It is removed at the end of its ``scratch`` block or, where a
+    returned DataFrame may still need it, when the application ends.
     """
     spark, parent = rows.sparkSession, _scratch_folder.get()
     folder = _unique_in(parent, label) if parent else new_folder(spark, label)
     rows.write.parquet(folder)
+    if not parent:
+        file_system, location = files.locate(spark, folder)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -39,6 +40,15 @@ def quote(record_id, minute=None, **changes):
     } | changes
 
 
+def poll(poll_id, minute=0, ticker="ABC"):
+    return {"poll_id": poll_id, "watchlist_id": 1, "ticker": ticker, "polled_at": at(minute)}
+
+
+def bar(bar_id, minute=0, **changes):
+    prices = {"open": 192.5, "high": 194.2, "low": 191.8, "close": 193.399994, "volume": 52_000}
+    return {"bar_id": bar_id, "ticker": "ABC", "bar_time": at(minute)} | prices | changes
+
+
 def frame(spark, table, rows):
     """Rows given as dicts, with the schema of an input table; missing columns are null."""
     return spark.createDataFrame(_arrow(table, rows), INPUT_TABLES[table])
@@ -90,8 +100,40 @@ def physical_plan(rows: DataFrame):
 
 
 def data_files(folder):
-    """Every data file below a folder, with its modification time."""
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+    """Every data file below a folder, with its modification time. Bookkeeping folders are left out."""
+    paths = (path for path in folder.rglob("part-*") if not path.relative_to(folder).parts[0].startswith("_"))
+    return {path: path.stat().st_mtime_ns for path in paths}
+
+
+@contextmanager
+def unreadable(*paths):
+    """Fill files with zeros for a while, keeping their times. The damage fails any scan that opens one."""
+
+    def fill(path, content):
+        times = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        fill(path, bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        fill(path, content)
+
+
+def shuffled_rows(rows: DataFrame):
+    """Run a query, and return how many rows each of its shuffles wrote."""
+    rows.collect()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        is_stage = node.nodeName().endswith("QueryStage")
+        nodes += [node.plan()] if is_stage else map(children.apply, range(children.size()))
+    return counts
 
 
 def _arrow(table, rows):
