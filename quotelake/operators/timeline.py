@@ -47,16 +47,19 @@ class Timeline:
         then_by: Sequence[str] = (),
         overlap: int = DEFAULT_OVERLAP,
         sampler: Sampler | None = None,
+        prune: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Self:
         """Order ``rows`` per key. With ``keep_first_by``, one row per key and instant remains.
 
         ``overlap`` is how many rows back, and how many ahead, all rolling steps together may look.
-        Where ``rows`` are costly to compute, a ``sampler`` can draw from their source instead.
+        Where ``rows`` are costly to compute, a ``sampler`` can draw from their source instead. ``prune``
+        may leave out history that no step will need, once any flood of copies has been thinned.
         """
         slices = Slices.find(sampler or partial(rows.sample, False, seed=0), hot, time, overlap)
         if keep_first_by and slices.is_crowded:
             # An extra shuffle, before which every map task thins out the flood of copies.
             rows, keep_first_by = first_per_key(rows, [time, hot.key], keep_first_by), ()
+        rows = prune(rows) if prune else rows
         timeline = cls(slices.assign(rows) if slices else rows, slices, then_by, overlap, overlap)
         return timeline._without_copies(keep_first_by) if keep_first_by else timeline
 

@@ -6,8 +6,9 @@ copies of one quote. Of several valid copies, the one that arrived first counts.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.evaluation import only_once
@@ -76,12 +77,15 @@ def quote_timeline(
     arrival: Sequence[str] = ARRIVAL_ORDER,
     overlap: int = DEFAULT_OVERLAP,
     before: date | None = None,
+    since: date | None = None,
+    lookback: int = DEFAULT_OVERLAP,
     watch: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> Timeline:
     """The clean quotes of each ticker in time order, for frames of up to ``overlap`` rows.
 
-    Quotes from the day ``before`` on are left out ahead of the shuffle. ``watch`` may observe the
-    standardized records on their way to the checks.
+    Quotes from the day ``before`` on are left out ahead of the shuffle, and so are all that precede the
+    day ``since`` but each ticker's last ``lookback``. ``watch`` may observe the standardized records on
+    their way to the checks.
     """
     quotes = watch(standardize(raw)).where(is_valid())
     return Timeline.of(
@@ -91,4 +95,16 @@ def quote_timeline(
         keep_first_by=arrival,
         overlap=overlap,
         sampler=lambda share: valid_quotes(raw.sample(share, seed=0)),
+        prune=partial(_with_lead_in, since=since, count=lookback) if since else None,
     )
+
+
+def _with_lead_in(quotes: DataFrame, since: date, count: int) -> DataFrame:
+    """The quotes from ``since`` on, and those of each ticker's last ``count`` instants before.
+
+    Every map task applies the limit before its shuffle. An instant within the period is a group of its
+    own, so it always passes, and both parts come from one scan.
+    """
+    within = F.when(F.col("timestamp") >= since, F.col("timestamp"))
+    recency = F.dense_rank().over(Window.partitionBy("ticker", within).orderBy(F.desc("timestamp")))
+    return quotes.withColumn("_recency", recency).where(F.col("_recency") <= count).drop("_recency")

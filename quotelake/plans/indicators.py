@@ -78,12 +78,17 @@ def curated_rows(quotes: Timeline, *extra: str) -> DataFrame:
     return rows.select(*CURATED.names, *extra)
 
 
-def curate(raw: DataFrame, before: date | None = None) -> DataFrame:
+def curate(
+    raw: DataFrame, before: date | None = None, since: date | None = None, lookback: int = LOOKBACK
+) -> DataFrame:
     """Raw records to curated rows. Indicators that the caller does not select are never computed.
 
-    Indicators only look back, so a report on a past period can stop ``before`` the day after it.
+    A report on a period asks for the days ``since`` its first and ``before`` the one after it. Only
+    indicators that look back on at most ``lookback`` quotes are then right, and only so many of each
+    ticker's earlier quotes are shuffled, however old they are.
     """
-    return curated_rows(quote_timeline(raw, before=before))
+    rows = curated_rows(quote_timeline(raw, before=before, since=since, lookback=lookback))
+    return rows.where(F.col("timestamp") >= since) if since else rows
 
 
 def exponential_indicators(

@@ -3,12 +3,14 @@
 import math
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.plans import bars, indicators, monitoring, quality, reports, risk, trends
 from quotelake.plans.cleaning import clean_quotes, quote_timeline
 from quotelake.queries import inputs
-from tests.support import at, frame, physical_plan, quote, values
+from quotelake.queries.index import QUERIES
+from tests.support import assert_same_rows, at, frame, physical_plan, quote, shuffled_rows, values
 
 
 def raw(spark, rows):
@@ -122,6 +124,23 @@ def test_a_report_reads_and_computes_only_what_it_shows(spark, data_root):
     assert not re.search("industry|sector|stddev", plan)
 
 
+@pytest.mark.parametrize("sliced", [False, True])
+def test_a_days_report_shuffles_only_that_day_and_the_quotes_before_it(spark, request, sliced):
+    if sliced:
+        request.getfixturevalue("tiny_pieces")
+    rows = [quote(i, -60 * i, close=10.0 + i % 7) for i in range(3000)]
+    rows += [quote(5000, -200_000, ticker="RARE", close=1.0), quote(5001, 0, ticker="RARE")]
+    quotes, day = raw(spark, rows), at().date()
+    movers = reports.biggest_movers(indicators.curate(quotes, since=day, lookback=1), day)
+    assert_same_rows(movers, reports.biggest_movers(indicators.curate(quotes), day))
+    assert max(shuffled_rows(movers)) < 50
+
+
+def test_the_weekly_rows_are_cleaned_once(spark, data_root):
+    plan = physical_plan(QUERIES["weekly_quote_rows"](spark, f"{data_root}/sf0.001"))
+    assert [plan.count(node) for node in ("FileScan", "Exchange hash")] == [1, 1]
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, data_root):
     plan = physical_plan(inputs.closes(spark, f"{data_root}/sf0.001").select(F.col("close")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
