@@ -36,6 +36,7 @@ def audit_table(raw: DataFrame, destination: str) -> DataFrame:
 
 
 def _checksums(curated: DataFrame, name: str) -> DataFrame:
-    checksum = F.bit_xor(F.xxhash64(*CURATED.names))
+    # The hash skips nulls, so without their flags a value could move to the next column unnoticed.
+    checksum = F.bit_xor(F.xxhash64(*CURATED.names, *map(F.isnull, CURATED.names)))
     summary = F.struct(F.count("*").alias("rows"), checksum.alias("checksum"))
     return curated.groupBy(*_TICKER_MONTH).agg(summary.alias(name))

@@ -1,4 +1,7 @@
 import random
+import subprocess
+import sys
+import uuid
 from dataclasses import astuple
 from functools import partial
 from pathlib import Path
@@ -23,7 +26,17 @@ from quotelake.sources import stored
 from quotelake.sources.catalog import register
 from quotelake.sources.curated import Layout, create_curated_table, curated_table
 from quotelake.sources.results import store_result
-from tests.support import START, assert_same_rows, at, data_files, frame, quote, values
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    quote,
+    unreadable,
+    values,
+    write_rows,
+)
 
 DAY = 24 * 60
 
@@ -55,6 +68,13 @@ def assert_equals_rebuild(spark, folder, rows):
     assert_same_rows(curated_table(spark, str(folder)).read(), curate(raw(spark, rows)))
 
 
+def scheduled_run(spark, folder, rows=None, **options):
+    """Deliver ``rows`` as one more raw file, and run the increment into the table beside them."""
+    if rows is not None:
+        write_rows(folder / "raw" / f"{uuid.uuid4()}.parquet", "raw_quotes", rows)
+    return curate_increment(spark, str(folder / "raw"), str(folder / "table"), **options)
+
+
 def partitions_of(paths):
     return {"/".join(path.parts[-3:-1]) for path in paths}
 
@@ -115,7 +135,6 @@ def test_a_monthly_table_keeps_its_layout_and_sorts_its_files(spark, tmp_path):
 @pytest.mark.parametrize("layout", Layout)
 def test_a_large_skewed_merge_replaces_a_stored_quote(spark, tmp_path, tiny_pieces, monkeypatch, layout):
     monkeypatch.setattr(stored, "MAX_LISTED_PARTITIONS", 1)
-    monkeypatch.setattr(merge, "MAX_LISTED_TICKERS", 0)
     create_curated_table(spark, str(tmp_path), layout)
     rows = history()
     curate_table(raw(spark, rows), str(tmp_path))
@@ -125,24 +144,33 @@ def test_a_large_skewed_merge_replaces_a_stored_quote(spark, tmp_path, tiny_piec
     assert_equals_rebuild(spark, tmp_path, rows)
 
 
-def test_a_scheduled_run_reads_old_months_only_for_sparse_tickers_and_cleans_up(spark, tmp_path):
+def test_a_scheduled_run_opens_only_the_files_it_needs_and_cleans_up(spark, tmp_path):
     rows = [quote(i, i * 60) for i in range(24 * 60)] + [quote(5000, 0, ticker="RARE", close=20.0)]
     fresh = [quote(5001, 60 * DAY), quote(5002, 60 * DAY, ticker="RARE")]
-    curate_increment(raw(spark, rows), str(tmp_path))
+    fresh += [quote(6000 + number, 60 * DAY, ticker=f"NEW{number}") for number in range(2100)]
+    table = tmp_path / "table"
+    create_curated_table(spark, str(table), Layout.BY_DAY)
+    scheduled_run(spark, tmp_path, rows)
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     intermediate = data_files(shared)
 
-    # The damage is made up for the test: it fails any scan that opens this file.
-    (old_file,) = data_files(tmp_path / "year=2026" / "month=3" / "ticker=ABC")
-    content = old_file.read_bytes()
-    old_file.write_bytes(bytes(len(content)))
-    assert curate_increment(raw(spark, rows + fresh), str(tmp_path)) == 2
-    old_file.write_bytes(content)
-
-    assert_equals_rebuild(spark, tmp_path, rows + fresh)
+    with unreadable(*data_files(table / "year=2026" / "month=4"), *tmp_path.glob("raw/*")):
+        assert scheduled_run(spark, tmp_path, fresh) == len(fresh)
+    assert_equals_rebuild(spark, table, rows + fresh)
     assert data_files(shared) == intermediate
 
 
+def test_a_late_quote_rewrites_only_the_days_that_it_changes(spark, tmp_path):
+    rows, late = [quote(i, i * 60) for i in range(24 * 15)], [quote(5000, 2 * DAY + 1, close=12.0)]
+    create_curated_table(spark, str(tmp_path), Layout.BY_DAY)
+    curate_table(raw(spark, rows), str(tmp_path))
+    before = data_files(tmp_path)
+    merge.merge_quotes(clean_quotes(raw(spark, late)), str(tmp_path))
+    rewritten = partitions_of(before.keys() - data_files(tmp_path).keys())
+    assert rewritten == {"month=3/date=2026-03-15", "month=3/date=2026-03-16"}
+    assert_equals_rebuild(spark, tmp_path, rows + late)
+
+
 def test_merging_no_quotes_changes_nothing(spark, tmp_path):
     curate_table(raw(spark, [quote(1)]), str(tmp_path))
     before = data_files(tmp_path)
@@ -150,26 +178,36 @@ def test_merging_no_quotes_changes_nothing(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
-def test_a_run_that_dies_while_swapping_partitions_is_completed_by_the_next(
-    spark, tmp_path, monkeypatch
-):
-    rows = history() + LATE
-    assert curate_increment(raw(spark, rows), str(tmp_path), before=at(days=200)) == len(history())
+# A run that dies while it swaps partitions, and loses its workspace. This is made up for the test.
+DYING_RUN = """
+import pathlib, sys, tempfile
+from quotelake.jobs.increments import curate_increment
+from quotelake.session import build_session
+from quotelake.sources.stored import StoredTable
+
+def die_halfway(table, _rows):
+    for path in pathlib.Path(table.path).glob("year=2026/month=4/ticker=0700/part-*"):
+        path.write_bytes(b"")
+    sys.exit(7)
 
-    def die_halfway(_table, _rows):
-        for path in data_files(tmp_path / "year=2026" / "month=4" / "ticker=0700"):
-            path.unlink()
-        raise OSError("The cluster went away.")
+StoredTable.overwrite_partitions = die_halfway
+vanishing = tempfile.TemporaryDirectory()
+spark = build_session(master="local[2]", settings={"spark.checkpoint.dir": vanishing.name})
+curate_increment(spark, *sys.argv[1:])
+"""
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stored.StoredTable, "overwrite_partitions", die_halfway)
-        curate_increment(raw(spark, rows), str(tmp_path))
-    assert curate_increment(raw(spark, rows), str(tmp_path)) == len(LATE)
-    assert_equals_rebuild(spark, tmp_path, rows)
 
-    files = data_files(tmp_path)
-    assert curate_increment(raw(spark, rows), str(tmp_path)) == 0
-    assert data_files(tmp_path) == files
+def test_a_run_that_dies_while_swapping_partitions_is_completed_by_another_process(spark, tmp_path):
+    rows, table = history() + LATE, tmp_path / "table"
+    assert scheduled_run(spark, tmp_path, rows, before=at(days=200)) == len(history())
+    command = [sys.executable, "-c", DYING_RUN, tmp_path / "raw", table]
+    assert subprocess.run(command, cwd=Path(__file__).parents[1], timeout=300).returncode == 7
+    assert scheduled_run(spark, tmp_path) == len(LATE)
+    assert_equals_rebuild(spark, table, rows)
+
+    files = set(table.rglob("*"))
+    assert scheduled_run(spark, tmp_path) == 0
+    assert set(table.rglob("*")) == files
 
 
 @pytest.mark.parametrize("rebuild", [curate_table, partial(rebuild_month, year=2026, month=3)])
@@ -186,9 +224,33 @@ def test_an_interrupted_merge_cannot_undo_a_later_rebuild(spark, tmp_path, monke
 
 def test_a_copy_in_a_later_run_does_not_replace_the_stored_quote(spark, tmp_path):
     rows = [quote(1), quote(2, 1, close=50.0, arrived_at=at(90)), quote(3, 80)]
-    curate_increment(raw(spark, rows), str(tmp_path), before=at(60))
-    curate_increment(raw(spark, rows), str(tmp_path))
-    assert values(curated_table(spark, str(tmp_path)).read(), "close") == [10.0, 10.0]
+    assert [scheduled_run(spark, tmp_path, rows, before=at(60)), scheduled_run(spark, tmp_path)] == [1, 2]
+    assert values(curated_table(spark, str(tmp_path / "table")).read(), "close") == [10.0, 10.0]
+
+
+def test_a_file_that_appears_late_with_older_arrivals_is_curated(spark, tmp_path):
+    first = [quote(3, 1, close=30.0, arrived_at=at(4)), quote(4, arrived_at=at(4))]
+    late = [quote(1), quote(2), quote(5, 3, arrived_at=at(4))]
+    assert [scheduled_run(spark, tmp_path, rows) for rows in (first, late)] == [2, 3]
+    assert_equals_rebuild(spark, tmp_path / "table", first + late)
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_a_rebuild_removes_what_has_left_the_raw_data(spark, tmp_path, layout):
+    march, gone, april, may = quote(1), quote(2, DAY, ticker="A/B %"), quote(3, 30 * DAY), quote(4, 60 * DAY)
+    table = create_curated_table(spark, str(tmp_path), layout)
+    curate_table(raw(spark, [march, gone, april, may]), table.path)
+    for month in (3, 5):
+        rebuild_month(raw(spark, [march]), table.path, 2026, month)
+    assert audit_table(raw(spark, [march, april]), table.path).isEmpty()
+    curate_table(raw(spark, [april]), table.path)
+    assert_equals_rebuild(spark, tmp_path, [april])
+
+
+def test_an_audit_notices_a_value_that_moved_to_another_column(spark, tmp_path):
+    curate_table(raw(spark, [quote(1, fifty_two_week_high=5.0)]), str(tmp_path))
+    moved = raw(spark, [quote(1, fifty_two_week_low=5.0)])
+    assert values(audit_table(moved, str(tmp_path)), "status") == ["STALE"]
 
 
 def test_rebuilding_a_month_looks_back_and_leaves_other_months_alone(spark, tmp_path):
