@@ -1,7 +1,8 @@
 """The shape of a JSON object: its top-level keys and the JSON type of each value.
 
-Spark's parsers each lose a distinction that matters here, ``1`` from ``"1"`` or ``1`` from ``1.0``, and
-combining two of them is ten times slower than Python's own parser on Arrow batches.
+Nearly all messages have the quote's fields in their order and declared types. One regular expression
+recognises those inside the JVM. Only the rest goes to Python, because Spark's parsers each lose a
+distinction that matters here, ``1`` from ``"1"`` or ``1`` from ``1.0``.
 """
 
 import json
@@ -10,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotelake.schemas import DOUBLE, LONG, QUOTE, STRING
 from quotelake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,6 +26,15 @@ _JSON_TYPES = {
     list: "array",
 }
 
+# The JSON type and the usual notation of each declared type.
+_USUAL_VALUES = {
+    STRING: ("string", r'"[^"\\\x00-\x1f]*+"'),
+    LONG: ("integer", r"-?(?:0|[1-9]\d*+)"),
+    DOUBLE: ("float", r"-?(?:0|[1-9]\d*+)\.\d++"),
+}
+_USUAL_SHAPE = json.dumps({field.name: _USUAL_VALUES[field.dataType][0] for field in QUOTE})
+_USUAL_FIELDS = ", ?".join(f'"{field.name}": ?{_USUAL_VALUES[field.dataType][1]}' for field in QUOTE)
+
 
 def object_shape(name: str) -> Column:
     """The shape as text, which is cheap to group by; null unless the column is exactly one object."""
@@ -34,7 +45,8 @@ def object_shape(name: str) -> Column:
         decoder = json.JSONDecoder(parse_int=len)
         return texts.map(lambda text: _shape(text, decoder), na_action="ignore")
 
-    return shapes(name)
+    is_usual = F.col(name).rlike(rf"\A\{{{_USUAL_FIELDS}\}}\z")
+    return F.when(is_usual, _USUAL_SHAPE).otherwise(shapes(F.when(~is_usual, F.col(name))))
 
 
 def shape_fields(shape: str) -> Column:

@@ -137,13 +137,14 @@ def hot_keys(raw: DataFrame, share: float = 0.015) -> DataFrame:
 def schema_profile(records: DataFrame) -> DataFrame:
     """Per month, how many of the stream's objects have each field with each JSON type.
 
-    Most objects share a handful of shapes, so shapes are counted before they are taken apart.
+    Most objects share a handful of shapes, so only shapes are shuffled, and they are counted before they
+    are taken apart.
     """
     month = ["year", "month"]
     shapes = (
-        records.select("sequence_number", *_arrival_month(), "data")
+        records.select("sequence_number", *_arrival_month(), object_shape("data").alias("shape"))
         .distinct()
-        .groupBy(*month, object_shape("data").alias("shape"))
+        .groupBy(*month, "shape")
         .agg(F.count("*").alias("records"))
     )
     shapes = materialize(shapes, "shapes").dropna(subset="shape")

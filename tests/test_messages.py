@@ -10,10 +10,13 @@ from pyspark.errors import PythonException
 
 from quotelake.functions.shapes import object_shape, shape_fields
 from quotelake.jobs.compact import compact_folder
-from quotelake.schemas import QUOTE, STRING
+from quotelake.jobs.increments import curate_new_files
+from quotelake.schemas import DOUBLE, QUOTE, STRING
+from quotelake.sources.curated import curated_table
+from quotelake.sources.direct import DirectFolder
 from quotelake.sources.messages import mark_objects, parse_fields
 from quotelake.sources.raw_zone import parse_files, restore_files, scan_files, split_line
-from tests.support import at, frame, values
+from tests.support import at, frame, quote, values
 
 
 def messages(spark, texts):
@@ -67,6 +70,14 @@ def test_json_types_follow_the_notation(spark):
     assert types == "string float string float null boolean object array float string integer".split()
 
 
+def test_the_usual_shape_is_told_from_its_near_misses(spark):
+    sound = {field.name: {STRING: "text", DOUBLE: 1.5}.get(field.dataType, 1) for field in QUOTE}
+    text = json.dumps(sound)
+    texts = [text, f" {text}", json.dumps(sound | {"close": 2}), text.replace("1.5", "01.5"), text * 2]
+    usual, slow, whole_number, *broken = values(messages(spark, texts), object_shape("data"), order=["id"])
+    assert usual == slow != whole_number and broken == [None, None]
+
+
 @pytest.mark.parametrize(
     ("line", "objects", "fragment"),
     [
@@ -97,6 +108,37 @@ def test_files_keep_their_paths_positions_and_folders(spark, tmp_path):
     ]
 
 
+def test_files_with_hidden_names_are_read_but_bookkeeping_is_not(spark, tmp_path):
+    names = ["_b.gz", ".c.gz", "a.gz", "day=01/_d=1.gz", "day=01/.e/f.gz"]
+    bodies = {name: json.dumps(quote(number), default=str) for number, name in enumerate(names)}
+    bodies |= dict.fromkeys(["_SUCCESS", "day=01/.x.gz.crc", "_state/g.gz", "_temporary/0/h.gz"], "{}")
+    zone, table = raw_zone(spark, tmp_path / "zone", bodies), str(tmp_path / "curated")
+    assert values(parse_files(scan_files(spark, zone)), "file_path") == sorted(names)
+    for _ in range(2):
+        curate_new_files(spark, zone, table)
+    assert curated_table(spark, table).read().count() == len(names)
+
+
+def test_a_damaged_gzip_file_gives_its_whole_objects_and_one_fragment(spark, tmp_path):
+    stored = gzip.compress(b'{"volume":1}{"volume":2}\n{"volume":3}', compresslevel=0)
+    contents = {"a": stored[:-12], "b": stored[:-8], "c": stored[:5], "d": stored + stored + bytes(9)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    parsed = parse_files(scan_files(spark, str(tmp_path)))
+    rows = values(parsed, "file_path", "position", "volume", "is_fragment")
+    found = {name: [volume for path, _, volume, _ in rows if path == name] for name in contents}
+    assert found == {"a": [1, 2, None], "b": [1, 2, 3, None], "c": [None], "d": [1, 2, 3] * 2}
+    assert all(is_fragment == (volume is None) for *_, volume, is_fragment in rows)
+
+
+def test_tasks_reach_a_folder_with_the_sessions_settings(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./mounted", tmp_path.as_uri())
+    raw_zone(spark, "viewfs://lake/mounted/zone", {"a.gz": "{}"})
+    assert (tmp_path / "zone" / "a.gz").exists()
+    bucket = DirectFolder("s3a://lake/raw", {"fs.s3a.bucket.lake.endpoint.region": "eu-north-1"})
+    assert (bucket.connect().region, bucket.path_of("a.gz")) == ("eu-north-1", "lake/raw/a.gz")
+
+
 def test_a_file_larger_than_one_batch_is_numbered_throughout(spark, tmp_path):
     body = "".join(f'{{"volume":{number}}}' for number in range(1, 25_001))
     rows = parse_files(scan_files(spark, raw_zone(spark, tmp_path, {"big.gz": body})))
@@ -129,10 +171,10 @@ def test_compaction_loses_nothing_and_can_be_repeated(spark, tmp_path):
     assert parse_files(scan_files(spark, str(target))).count() == 20
 
 
-def test_compaction_since_a_day_does_not_open_earlier_files(spark, tmp_path):
+def test_compaction_since_a_day_leaves_earlier_files_out(spark, tmp_path):
     paths = [f"year=2026/month=03/day={day}/hour=00/a.gz" for day in (10, 11)]
     source = raw_zone(spark, tmp_path / "raw", dict.fromkeys(paths, "{}"))
-    # The cut-off file is made up for the test: it fails any job that unzips it.
+    # The cut-off file is made up for the test.
     (tmp_path / "raw" / paths[0]).write_bytes(gzip.compress(b"{}")[:12])
     summary = compact_folder(spark, source, str(tmp_path / "compacted"), since=date(2026, 3, 11))
     assert values(summary, "delivery_date", "records") == [(date(2026, 3, 11), 1)]
