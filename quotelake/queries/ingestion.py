@@ -43,7 +43,7 @@ def failed_send_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream in a new raw zone, and return what each of its folders holds."""
     target = new_folder(spark, "landed")
-    deliver(inputs.delivery_feed(spark, data_dir), target, Until.CAUGHT_UP)
+    deliver(inputs.feed(spark, data_dir, "stream_records"), target, Until.CAUGHT_UP)
     return zone_contents(spark, target)
 
 
@@ -85,7 +85,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throttling_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the metrics, and return the periods in which a stream stayed throttled."""
-    points = inputs.feed(spark, data_dir, "metric_points", clock="received_at")
+    points = inputs.feed(spark, data_dir, "metric_points")
     target = new_folder(spark, "alarms")
     return repeated_breaches(points, monitoring.THROTTLING, target, Until.CAUGHT_UP)
 

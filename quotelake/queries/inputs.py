@@ -9,7 +9,7 @@ from quotelake.plans import cleaning, daily, indicators, watchlists
 from quotelake.schemas import INPUT_TABLES
 from quotelake.sources.raw_zone import restore_files
 from quotelake.sources.tables import load, table_path
-from quotelake.streaming.feed import BATCH_BYTES, Feed
+from quotelake.streaming.feed import Feed, cluster_batch_bytes
 from quotelake.workspace import new_folder
 
 DATE = datetime.date(2026, 3, 13)
@@ -28,8 +28,8 @@ def timeline(spark: SparkSession, data_dir: str) -> Timeline:
     return cleaning.quote_timeline(raw(spark, data_dir))
 
 
-def curated(spark: SparkSession, data_dir: str, before: datetime.date | None = None) -> DataFrame:
-    return indicators.curate(raw(spark, data_dir), before)
+def curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.curate(raw(spark, data_dir))
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +44,15 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.members_of(load(spark, data_dir, "watchlists"))
 
 
-def feed(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "raw_quotes",
-    clock: str = "arrived_at",
-    batch_bytes: int | None = None,
-) -> Feed:
-    return Feed.replay(spark, table_path(data_dir, table), INPUT_TABLES[table], clock, batch_bytes)
+def feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
+    """A table as a stream, for the jobs that take records in any order."""
+    path = table_path(data_dir, table)
+    return Feed(spark, path, INPUT_TABLES[table], batch_bytes=cluster_batch_bytes(spark))
 
 
-def delivery_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """The stream's records in batches no larger than a raw file may be."""
-    return feed(spark, data_dir, "stream_records", batch_bytes=BATCH_BYTES)
+def replayed_quotes(spark: SparkSession, data_dir: str) -> Feed:
+    """The raw quotes as a stream whose disorder is known, for the jobs that wait for a watermark."""
+    return Feed.replay(spark, table_path(data_dir, "raw_quotes"), INPUT_TABLES["raw_quotes"], "arrived_at")
 
 
 def restored_raw_zone(spark: SparkSession, data_dir: str) -> str:

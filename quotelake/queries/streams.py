@@ -20,43 +20,42 @@ def stream_clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling indicators of every quote that arrived in time."""
-    quotes = inputs.feed(spark, data_dir)
+    quotes = inputs.replayed_quotes(spark, data_dir)
     return indicators.indicators(quotes, new_folder(spark, "indicators"), Until.ENDED)
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility alerts that reach each watchlist."""
-    quotes = inputs.feed(spark, data_dir)
+    quotes = inputs.replayed_quotes(spark, data_dir)
     alerts = indicators.alerts(quotes, new_folder(spark, "alerts"), Until.ENDED)
     return alert_summary(inputs.members(spark, data_dir), alerts)
 
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles per ticker."""
-    quotes = inputs.feed(spark, data_dir)
+    quotes = inputs.replayed_quotes(spark, data_dir)
     return windows.candles(quotes, new_folder(spark, "candles"), Until.ENDED)
 
 
 def stream_sector_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's activity over the past hour, every fifteen minutes."""
-    quotes = inputs.feed(spark, data_dir)
+    quotes = inputs.replayed_quotes(spark, data_dir)
     return windows.sector_activity(quotes, new_folder(spark, "sector-activity"), Until.ENDED)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each ticker's feed was live."""
-    quotes = inputs.feed(spark, data_dir)
+    quotes = inputs.replayed_quotes(spark, data_dir)
     return windows.feed_sessions(quotes, new_folder(spark, "sessions"), Until.ENDED)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's current quote and previous close."""
-    quotes = inputs.feed(spark, data_dir)
+    quotes = inputs.feed(spark, data_dir, "raw_quotes")
     return latest_prices(quotes, new_folder(spark, "latest-prices"), Until.CAUGHT_UP)
 
 
 def stream_quote_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote checked against the range of its minute bar."""
-    quotes = inputs.feed(spark, data_dir)
-    bars = inputs.feed(spark, data_dir, "minute_bars", clock="bar_time")
+    quotes, bars = (inputs.feed(spark, data_dir, table) for table in ("raw_quotes", "minute_bars"))
     return check_against_bars(quotes, bars, new_folder(spark, "bar-check"), Until.ENDED)

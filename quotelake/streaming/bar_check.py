@@ -1,58 +1,88 @@
-"""Check the quote stream against the stream of minute bars."""
+"""Check the quote stream against the stream of minute bars.
 
-from pyspark.sql import DataFrame
+A bar may be revised at any time, so no watermark can close a minute. Both sides are logged by day, and a
+batch checks again just the minutes of those tickers for which it brings a quote or a bar.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import is_positive
 from quotelake.functions.text import canonical_ticker
 from quotelake.functions.times import micros
 from quotelake.plans.bars import MINUTE
-from quotelake.plans.cleaning import QUOTE_KEY
+from quotelake.plans.cleaning import ARRIVAL_ORDER, QUOTE_KEY, first_copies, valid_quotes
+from quotelake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from quotelake.sources.stored import StoredTable
 from quotelake.streaming.feed import Feed
-from quotelake.streaming.running import Until
-from quotelake.streaming.settling import settled_quotes, watermarked, write_settled
+from quotelake.streaming.running import Until, run, state_folder
+from quotelake.streaming.settling import is_late
+
+_QUOTE = struct(ticker=STRING, timestamp=TIMESTAMP, close=DOUBLE)
+_BAR = struct(bar_id=LONG, bar_low=DOUBLE, bar_high=DOUBLE)
+_LOG = struct(_QUOTE, _BAR, arrived_at=TIMESTAMP, record_id=LONG, bar_time=TIMESTAMP, minute=LONG, date=DATE)
+_CHECKED = struct(_QUOTE, _BAR, is_outside=BOOLEAN, date=DATE)
+_TICKER_MINUTE = ["ticker", "minute"]
 
 
 def check_against_bars(
     quotes: Feed, bars: Feed, target: str, until: Until, tolerance: float = 0.001
 ) -> DataFrame:
-    """Write each quote with the last revision of the bar that covers it, and return that table.
+    """Keep a table of each quote with the last revision of the bar that covers it, and return it.
 
-    ``is_outside`` flags a close beyond the bar's range by more than ``tolerance``. Both streams settle
-    before they are joined, so copies and revisions never multiply. The join key includes the minute,
-    which spreads a busy ticker and keeps the matching local.
+    ``is_outside`` flags a close beyond the bar's range by more than ``tolerance``. A row appears as soon
+    as both sides are there, and is corrected in place if a revision or an earlier copy follows.
     """
-    minute = F.floor(F.unix_micros("timestamp") / micros(MINUTE))
-    settled = settled_quotes(quotes, target, "close").select(*QUOTE_KEY, "close", minute.alias("minute"))
-    time, bar_time = F.col("timestamp"), F.col("bar_time")
-    covers = (
-        (F.col("ticker") == F.col("bar_ticker"))
-        & (F.col("minute") == F.col("bar_minute"))
-        & (time >= bar_time)
-        & (time < bar_time + F.lit(MINUTE))
+    timely = valid_quotes(quotes.read()).where(~is_late()).select(*_QUOTE.names, *ARRIVAL_ORDER)
+    start = F.unix_micros("bar_time")
+    # A bar is logged once for each clock minute that it reaches into.
+    minutes = F.explode(F.sequence(_minute(start), _minute(start + micros(MINUTE) - 1)))
+    revisions = (
+        bars.read()
+        .withColumnsRenamed({"low": "bar_low", "high": "bar_high"})
+        .select(canonical_ticker().alias("ticker"), *_BAR.names, "bar_time", minutes.alias("minute"))
+    )
+    both = (
+        timely.withColumn("minute", _minute(F.unix_micros("timestamp")))
+        .unionByName(revisions, allowMissingColumns=True)
+        .withColumn("date", F.to_date(F.timestamp_micros(F.col("minute") * micros(MINUTE))))
+    )
+    writer = both.writeStream.foreachBatch(partial(_check, target=target, tolerance=tolerance))
+    run({"checks": writer}, target, until)
+    return _results(quotes.spark, target).read().drop("date")
+
+
+def _check(batch: DataFrame, _batch_id: int, target: str, tolerance: float) -> None:
+    """A replayed batch is logged twice, which changes neither a first copy nor a last revision."""
+    spark = batch.sparkSession
+    log = StoredTable(spark, f"{state_folder(target)}/log", _LOG, ["date"], order=_TICKER_MINUTE)
+    log.append(log.clustered(batch))
+    touched = log.read_partitions_of(batch).join(batch.select(*_TICKER_MINUTE).distinct(), _TICKER_MINUTE)
+    bars = (
+        touched.where(F.isnotnull("bar_time"))
+        .groupBy(*_TICKER_MINUTE, "bar_time")
+        .agg(F.max(F.struct(*_BAR.names)).alias("bar"))
     )
-    close, low, high = F.col("close"), F.col("bar_low"), F.col("bar_high")
-    is_outside = (close < (1 - tolerance) * low) | (close > (1 + tolerance) * high)
+    time, close, bar_time = F.col("timestamp"), F.col("close"), F.col("bar_time")
+    is_outside = (close < (1 - tolerance) * F.col("bar_low")) | (close > (1 + tolerance) * F.col("bar_high"))
     checked = (
-        settled.join(_settled_bars(bars, target), covers)
-        .drop("bar_time")
-        .groupBy(*QUOTE_KEY)
-        .agg(F.max("close").alias("close"), F.max("bar").alias("bar"))
-        .select(*QUOTE_KEY, "close", "bar.*")
+        first_copies(touched.where(time.isNotNull()))
+        .select(*_QUOTE.names, "minute", "date")
+        .join(bars, _TICKER_MINUTE)
+        .where((time >= bar_time) & (time < bar_time + F.lit(MINUTE)))
+        .groupBy(*_QUOTE.names, "minute", "date")
+        .agg(F.max("bar").alias("bar"))
+        .select(*_QUOTE.names, "bar.*", "date")
         .withColumn("is_outside", F.when(is_positive("bar_low") & is_positive("bar_high"), is_outside))
     )
-    return write_settled(checked, [quotes, bars], target, until)
-
-
-def _settled_bars(feed: Feed, target: str) -> DataFrame:
-    """The last revision of each bar, once for each clock minute that it reaches into."""
-    bar = F.struct("bar_id", F.col("low").alias("bar_low"), F.col("high").alias("bar_high"))
-    revisions = feed.read().withColumn("bar_ticker", canonical_ticker())
-    start = F.unix_micros("bar_time") / micros(MINUTE)
-    minutes = F.sequence(F.floor(start), F.ceil(start))
-    return (
-        watermarked(revisions, "bar_time", feed, target)
-        .groupBy("bar_ticker", "bar_time")
-        .agg(F.max(F.struct(bar.alias("bar"), "bar_ticker")).alias("last"))
-        .select("bar_time", "last.*", F.explode(minutes).alias("bar_minute"))
-    )
+    _results(spark, target).merge(checked, QUOTE_KEY)
+
+
+def _minute(epoch_micros: Column) -> Column:
+    return F.floor(epoch_micros.cast("decimal(19)") / micros(MINUTE)).cast("long")
+
+
+def _results(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/table", _CHECKED, ["date"], order=QUOTE_KEY)

@@ -1,70 +1,76 @@
-"""Parse, check and deduplicate the stream of JSON messages."""
+"""Parse, check and deduplicate the stream of JSON messages.
 
-from pyspark.sql import DataFrame
+Each batch is compared with what the tables already hold for its days. That takes no watermark, so records
+may come in any order, and a replayed batch changes nothing.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.plans.cleaning import QUOTE_KEY, is_valid, standardize, valid_quotes
-from quotelake.schemas import QUOTE
+from quotelake.operators.top import first_per_key
+from quotelake.plans.cleaning import QUOTE_KEY, first_copies, is_valid, standardize
+from quotelake.schemas import DATE, DOUBLE, LONG, QUOTE, STRING, TIMESTAMP, struct
 from quotelake.sources.messages import parse_fields
-from quotelake.streaming.delivery import distinct_records
+from quotelake.sources.stored import StoredTable
 from quotelake.streaming.feed import Feed
-from quotelake.streaming.running import Until, append_to
-from quotelake.streaming.settling import is_late, run_settling, settle
+from quotelake.streaming.running import Until, run
+from quotelake.streaming.settling import is_late
+from quotelake.workspace import materialize, scratch
 
-_ARRIVAL = ("arrived_at", "sequence_number")
+_ARRIVAL = struct(arrived_at=TIMESTAMP, sequence_number=LONG)
+_KEY = struct(ticker=STRING, timestamp=TIMESTAMP)
+_FIGURES = struct(**{field.name: field.dataType for field in QUOTE if field.name not in QUOTE_KEY})
+_CLEAN = struct(_KEY, _FIGURES, _ARRIVAL, date=DATE)
+_SCREENED = struct(
+    _ARRIVAL, _KEY, close=DOUBLE, reason=STRING, data=STRING, outcome=STRING, arrival_date=DATE
+)
 
 
 def clean_messages(feed: Feed, target: str, until: Until) -> DataFrame:
     """Write the accepted quotes to ``clean``, and return the ``status`` of every record so far.
 
-    Each record is screened as it arrives. ``screened/outcome=quarantine`` gets those that are malformed,
-    invalid or late, with reason and text; ``screened/outcome=passed`` notes the rest. Of these, a
-    quote's first copy is accepted once it has settled, which makes the others duplicates. Until then
-    they are all pending.
+    ``screened/outcome=quarantine`` gets the records that are malformed, invalid or late, with reason and
+    text; ``screened/outcome=passed`` notes the rest. Of these, the copy of a quote that arrived first is
+    accepted, also if it is read last, and the others are duplicates.
     """
-    reason = (
-        F.when(~F.col("is_object"), "malformed").when(~is_valid(), "invalid").when(is_late(), "late")
-    )
-    is_rejected = F.isnotnull("reason")
-    screened = (
-        standardize(parse_fields(distinct_records(feed), "data"))
-        .withColumns({"reason": reason, "is_valid": is_valid()})
-        .select(
-            *_ARRIVAL,
-            "reason",
-            *[
-                F.when(F.col("is_valid"), F.col(name)).alias(name)
-                for name in (*QUOTE_KEY, "close")
-            ],
-            F.when(is_rejected, F.col("data")).alias("data"),
-            F.when(is_rejected, "quarantine").otherwise("passed").alias("outcome"),
-        )
-    )
-    fields = [name for name in QUOTE.names if name not in QUOTE_KEY]
-    accepted = settle(feed.read(), _valid_quotes, fields, feed, target, _ARRIVAL)
-    writers = {
-        "screened": append_to(screened, f"{target}/screened").partitionBy("outcome"),
-        "clean": append_to(accepted, f"{target}/clean"),
-    }
-    run_settling(writers, [feed], target, until)
-    return _statuses(
-        feed.spark.read.schema(screened.schema).parquet(f"{target}/screened"),
-        feed.spark.read.schema(accepted.schema).parquet(f"{target}/clean"),
+    run({"cleaning": feed.read().writeStream.foreachBatch(partial(_clean, target=target))}, target, until)
+    screened, accepted = (table.read() for table in _tables(feed.spark, target))
+    winners = accepted.select("sequence_number", F.lit("accepted").alias("verdict"))
+    status = F.coalesce("reason", "verdict", F.lit("duplicate"))
+    return screened.join(winners, "sequence_number", "left").select(
+        "sequence_number", status.alias("status"), *QUOTE_KEY, "close"
     )
 
 
-def _valid_quotes(records: DataFrame) -> DataFrame:
-    return valid_quotes(parse_fields(records, "data"))
+def _clean(records: DataFrame, _batch_id: int, target: str) -> None:
+    screened, clean = _tables(records.sparkSession, target)
+    reason = F.when(~F.col("is_object"), "malformed").when(~is_valid(), "invalid").when(is_late(), "late")
+    distinct = first_per_key(records, ["sequence_number"], ["arrived_at"])
+    quotes = standardize(parse_fields(distinct, "data"))
+    checked = quotes.withColumns({"reason": reason, "is_valid": is_valid()})
+    is_rejected = F.isnotnull("reason")
+    described = checked.withColumns(
+        {
+            **{name: F.when(F.col("is_valid"), F.col(name)) for name in (*QUOTE_KEY, "close")},
+            "data": F.when(is_rejected, F.col("data")),
+            "outcome": F.when(is_rejected, "quarantine").otherwise("passed"),
+            "arrival_date": F.to_date("arrived_at"),
+            "date": F.to_date("timestamp"),
+        }
+    )
+    with scratch(records.sparkSession):
+        parsed = materialize(described, "parsed")
+        passed = parsed.where(~is_rejected).select(*_CLEAN.names)
+        clean.recover()
+        rivals = clean.read_partitions_of(passed).join(passed, list(QUOTE_KEY), "left_semi")
+        clean.merge(first_copies(passed.unionByName(rivals), _ARRIVAL.names), QUOTE_KEY)
+        screened.append_missing(parsed, ["sequence_number"])
 
 
-def _statuses(screened: DataFrame, accepted: DataFrame) -> DataFrame:
-    winners = accepted.select(*QUOTE_KEY, F.col("sequence_number").alias("winner"))
-    status = (
-        F.when(F.isnotnull("reason"), F.col("reason"))
-        .when(F.isnull("winner"), "pending")
-        .when(F.col("winner") == F.col("sequence_number"), "accepted")
-        .otherwise("duplicate")
-    )
-    return screened.join(winners, list(QUOTE_KEY), "left").select(
-        "sequence_number", status.alias("status"), *QUOTE_KEY, "close"
+def _tables(spark: SparkSession, target: str) -> tuple[StoredTable, StoredTable]:
+    return (
+        StoredTable(spark, f"{target}/screened", _SCREENED, ["outcome", "arrival_date"]),
+        StoredTable(spark, f"{target}/clean", _CLEAN, ["date"], order=QUOTE_KEY),
     )

@@ -1,7 +1,7 @@
 """Rolling indicators and volatility alerts on the stream.
 
-Settled quotes come in event-time order from batch to batch. So a batch needs nothing but each ticker's
-last ``LOOKBACK`` quotes from the batch before, and the batch operators do the rest: the formulas are the
+Settled quotes come in event-time order from batch to batch. So a batch needs nothing but the last
+``LOOKBACK`` earlier quotes of its own tickers, and the batch operators do the rest: the formulas are the
 same as in the curated table, and a busy ticker is split over tasks just as it is there.
 """
 
@@ -14,19 +14,19 @@ from pyspark.sql.types import StructType
 
 from quotelake.operators.skew import HotKeys
 from quotelake.operators.timeline import Timeline
-from quotelake.operators.top import top_per_key
+from quotelake.operators.top import first_per_key, top_per_key
 from quotelake.plans.cleaning import valid_quotes
 from quotelake.plans.indicators import LOOKBACK, with_indicators
 from quotelake.plans.risk import volatility_alerts
 from quotelake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from quotelake.sources.stored import StoredTable
 from quotelake.streaming.feed import Feed
-from quotelake.streaming.running import Until, append_to, state_folder
+from quotelake.streaming.running import Until, state_folder
 from quotelake.streaming.settling import is_late, run_settling, settled_quotes
 from quotelake.workspace import materialize, scratch
 
 _QUOTE = struct(ticker=STRING, timestamp=TIMESTAMP, close=DOUBLE)
-_HISTORY = struct(_QUOTE, volume=LONG, batch=LONG, slot=INT)
+_HISTORY = struct(_QUOTE, volume=LONG, batch=LONG, bucket=INT)
 
 INDICATORS = struct(
     _QUOTE,
@@ -46,7 +46,7 @@ def indicators(feed: Feed, target: str, until: Until) -> DataFrame:
     late = valid_quotes(feed.read()).where(is_late()).withColumn("reason", F.lit("late"))
     writers = {
         "indicators": settled_quotes(feed, target, "close", "volume").writeStream.foreachBatch(sink),
-        "quarantine": append_to(late, f"{target}/quarantine"),
+        "quarantine": late.writeStream.foreachBatch(lambda batch, _: _quarantine(batch, target)),
     }
     run_settling(writers, [feed], target, until)
     return sink.read(feed.spark)
@@ -60,12 +60,20 @@ def alerts(feed: Feed, target: str, until: Until) -> DataFrame:
     return sink.read(feed.spark)
 
 
+def _quarantine(late: DataFrame, target: str) -> None:
+    """Keep each late record once, however often the stream delivers it."""
+    records = first_per_key(late, ["record_id"], ["arrived_at"])
+    records = records.withColumn("arrival_date", F.to_date("arrived_at"))
+    table = StoredTable(late.sparkSession, f"{target}/quarantine", records.schema, ["arrival_date"])
+    table.append_missing(records, ["record_id"])
+
+
 @dataclass(frozen=True)
 class _RollingSink:
     """Applies ``compute`` to each batch with its history, and stores the batch as one partition.
 
-    The history alternates between two slots. A batch never overwrites the slot it reads, so replaying
-    it after a stop gives the same rows.
+    The history is bucketed by ticker, and a batch touches only the buckets of its own tickers. It leaves
+    the earlier quotes that it used beside its latest ones, so replaying it after a stop gives the same rows.
     """
 
     target: str
@@ -74,18 +82,21 @@ class _RollingSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        history = StoredTable(spark, f"{state_folder(self.target)}/history", _HISTORY, ["slot"])
-        slot = batch_id % 2
-        earlier = history.read().where(F.col("slot") != slot).drop("slot")
-        combined = earlier.unionByName(batch.withColumn("batch", F.lit(batch_id))[earlier.columns])
+        history = StoredTable(spark, f"{state_folder(self.target)}/history", _HISTORY, ["bucket"])
+        history.recover()
+        labels = {"batch": F.lit(batch_id).cast("long"), "bucket": history.ticker_bucket()}
+        is_new = F.col("batch") == batch_id
         with scratch(spark):
-            quotes = materialize(combined, "batch")
-            if quotes.isEmpty():
+            new = materialize(batch.withColumns(labels).select(*_HISTORY.names), "batch")
+            if new.isEmpty():
                 return
-            rows = self.compute(Timeline.of(quotes, HotKeys.find(quotes, "ticker"), "timestamp"))
-            self._table(spark).overwrite_partitions(rows.where(F.col("batch") == batch_id))
-            latest = top_per_key(quotes, ["ticker"], [F.desc("timestamp")], LOOKBACK, "recency")
-            history.overwrite_partitions(latest.withColumn("slot", F.lit(slot)))
+            tickers = new.select("ticker").distinct()
+            earlier = history.read_partitions_of(new).join(tickers, "ticker", "left_semi")
+            quotes = earlier.where(~is_new).unionByName(new)
+            rows = self.compute(Timeline.of(quotes, HotKeys.find(new, "ticker"), "timestamp"))
+            self._table(spark).overwrite_partitions(rows.where(is_new))
+            latest = top_per_key(quotes, ["ticker", is_new], [F.desc("timestamp")], LOOKBACK, "recency")
+            history.upsert(materialize(latest, "history"), ["ticker"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table(spark).read().drop("batch")
