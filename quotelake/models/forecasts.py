@@ -21,9 +21,6 @@ from quotelake.workspace import materialize
 
 HORIZON = 7
 
-# With fewer training cases than this, a rule of thumb stands in for the model.
-MIN_TRAINING_CASES = 50
-
 _LONG_FRAME = 30
 
 
@@ -32,7 +29,7 @@ def forecast_volatility(returns: DataFrame, cutoff: datetime.date) -> DataFrame:
 
     A linear regression combines the logarithms of short, medium and long-run volatility. The logarithm
     keeps a few bad ticks from dominating the fit and makes the forecast a median, which is what
-    minimises the absolute error.
+    minimises the absolute error. Without any training case, the last 30 returns stand in for a fit.
     """
     days = ticker_days()
     short, long = days.rowsBetween(1 - HORIZON, 0), days.rowsBetween(1 - _LONG_FRAME, 0)
@@ -57,7 +54,7 @@ def forecast_volatility(returns: DataFrame, cutoff: datetime.date) -> DataFrame:
     )
     features = {name: _bounded_log(F.col(name)) for name in measures}
     training = cases.where(F.col("known_on") < cutoff)
-    if training.count() < MIN_TRAINING_CASES:
+    if training.isEmpty():
         predicted = F.col("monthly")
     else:
         labelled = training.withColumns({**features, "label": _bounded_log(F.col("actual"))})
@@ -73,7 +70,8 @@ def forecast_high_risk(quotes: Timeline, cutoff: datetime.date) -> DataFrame:
     """The ``probability`` that a ticker is ELEVATED or HIGH seven quotes later, beside that ``label``.
 
     The features are put on a coarse grid and equal cases are counted, so the logistic regression
-    iterates over a table whose size does not grow with the number of quotes.
+    iterates over a table whose size does not grow with the number of quotes. No regression exists
+    without both labels; the probability is then the smoothed share of the training cases' one label.
     """
     rows = quotes.rolling(_add_risk_features, before=LOOKBACK, after=HORIZON).rows()
     features = {
@@ -89,7 +87,7 @@ def forecast_high_risk(quotes: Timeline, cutoff: datetime.date) -> DataFrame:
     grid = cases.where(F.col("known_at") < cutoff).withColumns(features)
     training = materialize(grid.groupBy("label", *features).count(), "risk-grid")
     labels = dict(training.groupBy("label").sum("count").collect())
-    if len(labels) < 2 or sum(labels.values()) < MIN_TRAINING_CASES:
+    if len(labels) < 2:
         probability = F.lit((labels.get(1, 0) + 1) / (sum(labels.values()) + 2))
     else:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)

@@ -1,9 +1,8 @@
-"""Approximate nearest neighbours of unit vectors, with a measured recall.
+"""Approximate nearest neighbours of unit vectors.
 
-Vectors are filed under the nearest of a set of k-means centres, and each vector searches only the cells
-closest to it. How many cells that must be is not guessed: it is calibrated on a sample whose true
-neighbours are found by a full scan. Cells and their visitors are cut into tiles, so no task grows with
-the data. A set that fits into one tile is searched exactly.
+All vectors are clustered into about the square root of their number of cells. Each then searches the cells
+closest to it, twice as many in every pass, until a pass hardly improves anybody's neighbours. No step
+rests on a sample. Cells and their visitors are cut into tiles, so no task grows with the data.
 """
 
 import math
@@ -13,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelake.operators.top import top_per_key
@@ -24,11 +23,9 @@ from quotelake.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# These bound what is sent to every task: the centres, and the sample that calibrates the search.
-MAX_CELLS = 4096
-CALIBRATION_SAMPLE = 400
+FIRST_CELLS = 4
 
-_TRAINING_VECTORS_PER_CELL = 256
+_VECTOR = ("name", "positions", "values")
 _MATCHES = "name string, neighbor string, similarity double"
 
 
@@ -37,125 +34,88 @@ def nearest_neighbors(
     name: str,
     width: int,
     count: int,
-    recall: float = 0.96,
+    settled_below: float = 0.02,
     tile_size: int = 1024,
 ) -> DataFrame:
     """Each vector's ``count`` most similar others: ``neighbor_rank``, ``neighbor`` and ``similarity``.
 
-    Similarities are exact dot products. About ``recall`` of the true neighbours are found.
+    Similarities are exact dot products. The search ends once every vector has its neighbours and
+    doubling the cells has replaced less than the share ``settled_below`` of them.
     """
-    vectors = materialize(vectors.select(F.col(name).alias("name"), "positions", "values"), "vectors")
+    vectors = materialize(vectors.withColumnRenamed(name, "name").select(*_VECTOR), "vectors")
+    best = vectors.sparkSession.createDataFrame([], f"{_MATCHES}, neighbor_rank int").limit(0)
     total = vectors.count()
-    cells = min(math.ceil(total / tile_size), MAX_CELLS)
-    if cells > 1:
-        members, visitors = _index(vectors, total, cells, width, count, recall, tile_size)
-    else:
-        members = visitors = vectors.withColumn("task", F.lit(0))
-
-    def search(asking: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
-        return _best_matches(asking, filed, width, count)
-
-    def by_task(rows: DataFrame):
-        renamed = rows.select("task", *vectors.columns).toDF("task", *vectors.columns)
-        return renamed.repartition(shuffle_partitions(rows.sparkSession), "task").groupBy("task")
-
-    matches = by_task(visitors).cogroup(by_task(members)).applyInPandas(search, _MATCHES)
-    return _ranked(matches, count).select(
-        F.col("name").alias(name), "neighbor_rank", "neighbor", "similarity"
-    )
-
-
-def _ranked(matches: DataFrame, count: int) -> DataFrame:
-    return top_per_key(matches, ["name"], [F.desc("similarity"), "neighbor"], count, "neighbor_rank")
-
-
-def _index(
-    vectors: DataFrame, total: int, cells: int, width: int, count: int, recall: float, tile_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The vectors as members and as visitors of cells; two that must meet share one ``task``."""
-    centres = _fit_centres(vectors, total, cells, width)
-    filed = materialize(vectors.withColumn("cell", _closest_cells(centres, 1)[0]), "filed-vectors")
-    sizes = _cell_sizes(filed, len(centres))
-    probes = _calibrate(filed, centres, count, recall)
-    routes = materialize(
-        vectors.withColumn("cells", _closest_cells(centres, probes, sizes, count + 1)), "routes"
-    )
-    visits = routes.withColumn("cell", F.explode("cells"))
+    if total > 1:
+        centres = _fit_centres(vectors, math.isqrt(total) + 1, width)
+        filed = materialize(vectors.withColumn("cell", _closest_cells(centres, 0, 1)[0]), "filed-vectors")
+        sizes, searched = _cell_sizes(filed, len(centres)), 0
+        while searched < len(centres):
+            further = max(2 * searched, FIRST_CELLS)
+            visits = vectors.withColumn("cell", F.explode(_closest_cells(centres, searched, further)))
+            found = _search(filed, sizes, visits, width, count, tile_size).withColumn("is_new", F.lit(True))
+            both = found.unionByName(best.drop("is_new", "neighbor_rank"), allowMissingColumns=True)
+            best = top_per_key(both, ["name"], [F.desc("similarity"), "neighbor"], count, "neighbor_rank")
+            best, searched = materialize(best, "neighbors"), further
+            rows, replaced = best.agg(F.count("*"), F.count("is_new")).first()
+            if rows == total * min(count, total - 1) and replaced < settled_below * rows:
+                break
+    return best.select(F.col("name").alias(name), "neighbor_rank", "neighbor", "similarity")
+
+
+def _search(
+    filed: DataFrame, sizes: np.ndarray, visits: DataFrame, width: int, count: int, tile_size: int
+) -> DataFrame:
+    """Each visitor's best matches in each tile of a cell. Two tiles that must meet share one ``task``."""
 
     def tiles(rows_per_cell: np.ndarray) -> Column:
         counts = np.ceil(rows_per_cell / tile_size).clip(min=1).astype(np.int32)
         return F.get(F.lit(counts), "cell")
 
-    def tasks(rows: DataFrame, own: Column, others: Column, order: list[str]) -> DataFrame:
+    def by_task(rows: DataFrame, own: Column, others: Column, order: list[str]) -> GroupedData:
         return (
             rows.withColumn("own", F.pmod(F.hash("name"), own))
             .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-            .withColumn("task", F.concat_ws("/", "cell", *order))
+            .select(F.concat_ws("/", "cell", *order), *_VECTOR)
+            .toDF("task", *_VECTOR)
+            .repartition(shuffle_partitions(rows.sparkSession), "task")
+            .groupBy("task")
         )
 
-    member_tiles, visitor_tiles = tiles(sizes), tiles(_cell_sizes(visits, len(centres)))
-    return (
-        tasks(filed, member_tiles, visitor_tiles, ["own", "other"]),
-        tasks(visits, visitor_tiles, member_tiles, ["other", "own"]),
-    )
+    def search(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        return _best_matches(asking, members, width, count)
 
+    member_tiles, visitor_tiles = tiles(sizes), tiles(_cell_sizes(visits, len(sizes)))
+    visitors = by_task(visits, visitor_tiles, member_tiles, ["other", "own"])
+    members = by_task(filed, member_tiles, visitor_tiles, ["own", "other"])
+    return visitors.cogroup(members).applyInPandas(search, _MATCHES)
 
-def _fit_centres(vectors: DataFrame, total: int, cells: int, width: int) -> np.ndarray:
-    """The centres only route the search, so a sample is enough to place them."""
 
+def _fit_centres(vectors: DataFrame, cells: int, width: int) -> np.ndarray:
     def densify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"dense": list(to_matrix(batch, width))})
 
-    share = min(cells * _TRAINING_VECTORS_PER_CELL / total, 1.0)
-    sample = vectors.sample(share, seed=0).mapInPandas(densify, "dense array<double>")
-    features = sample.select(array_to_vector("dense").alias("features"))
+    dense = vectors.mapInPandas(densify, "dense array<double>")
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=0)
-    return np.array(model.fit(features).clusterCenters())
+    return np.array(model.fit(dense.select(array_to_vector("dense").alias("features"))).clusterCenters())
 
 
-def _closest_cells(
-    centres: np.ndarray, probes: int, sizes: np.ndarray | None = None, min_members: int = 0
-) -> Column:
-    """A vector's ``probes`` nearest cells, and further ones until they hold ``min_members``."""
+def _closest_cells(centres: np.ndarray, start: int, end: int) -> Column:
+    """The cells that are from the ``start``-th up to the ``end``-th closest to a vector."""
 
     @F.pandas_udf("array<int>")
     def closest(vectors: pd.DataFrame) -> pd.Series:
-        order = _cell_order(vectors, centres)
-        needed = np.full(len(order), probes)
-        if min_members:
-            needed = needed.clip(min=(sizes[order].cumsum(axis=1) < min_members).sum(axis=1) + 1)
-        return pd.Series([cells[:end] for cells, end in zip(order, needed)])
+        closeness = to_matrix(vectors, centres.shape[1]) @ centres.T
+        return pd.Series(list(np.argsort(-closeness, kind="stable").astype(np.int32)[:, start:end]))
 
     return closest(F.struct("positions", "values"))
 
 
-def _cell_order(vectors: pd.DataFrame, centres: np.ndarray) -> np.ndarray:
-    closeness = to_matrix(vectors, centres.shape[1]) @ centres.T
-    return np.argsort(-closeness, axis=1, kind="stable").astype(np.int32)
-
-
 def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
     counts = dict(rows.groupBy("cell").count().collect())
     return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
-def _calibrate(filed: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many cells a vector must search for ``recall`` of the sample's true neighbours."""
-    chosen = filed.orderBy(F.xxhash64("name")).limit(CALIBRATION_SAMPLE)
-    sample = chosen.toArrow().to_pandas()
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            matches = _best_matches(sample, batch, centres.shape[1], count)
-            yield matches.assign(cell=matches["neighbor"].map(batch.set_index("name")["cell"]))
-
-    truth = _ranked(filed.mapInPandas(scan, f"{_MATCHES}, cell int"), count).toArrow().to_pandas()
-    place_of_cell = _cell_order(sample, centres).argsort(axis=1)
-    places = place_of_cell[pd.Index(sample["name"]).get_indexer(truth["name"]), truth["cell"]]
-    return int(np.quantile(places, recall, method="higher")) + 1
-
-
 def _best_matches(asking: pd.DataFrame, filed: pd.DataFrame, width: int, count: int) -> pd.DataFrame:
     """The best ``count`` of ``filed`` for each of ``asking``, and one more in case it is itself."""
     similarity = to_matrix(asking, width) @ to_matrix(filed, width).T

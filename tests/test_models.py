@@ -77,6 +77,18 @@ def test_the_risk_forecast_beats_the_base_rate(spark, data_dir):
     assert ((rows.probability - rows.label) ** 2).mean() < 0.8 * ((base_rate - rows.label) ** 2).mean()
 
 
+def test_both_forecasts_are_fitted_on_ten_cases(spark):
+    returns = returns_of(spark, {"A": [0.01 * (-1) ** day for day in range(46)] + [0.5, -0.5] * 30})
+    forecast = forecasts.forecast_volatility(returns, date(2026, 2, 16))
+    assert values(forecast, "predicted")[-1] == pytest.approx(0.0107, abs=0.001)
+
+    closes = [10.0] * 12 + [10.0, 40.0] * 3
+    rows = [quote(1440 * day + i, close=close) for day in (0, 1) for i, close in enumerate(closes)]
+    quotes = quote_timeline(frame(spark, "raw_quotes", rows))
+    forecast = forecasts.forecast_high_risk(quotes, date(2026, 3, 14))
+    assert len(set(values(forecast, "probability"))) > 1
+
+
 def test_the_risk_forecast_without_training_cases_is_undecided(spark):
     quotes = quote_timeline(frame(spark, "raw_quotes", [quote(i) for i in range(10)]))
     forecast = forecasts.forecast_high_risk(quotes, date(2026, 1, 1))
