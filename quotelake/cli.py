@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import hashlib
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.jobs import class_history, compact, curate, end_to_end, increments, merge, reports
 from quotelake.jobs.audit import audit_table
-from quotelake.jobs.produce import produce
+from quotelake.jobs.produce import new_polls, produce
 from quotelake.jobs.validate import validate_records
 from quotelake.plans.cleaning import clean_quotes
 from quotelake.plans.monitoring import THROTTLING
@@ -24,7 +25,7 @@ from quotelake.sources.curated import Layout, create_curated_table, curated_tabl
 from quotelake.sources.results import store_result
 from quotelake.sources.tables import read_input
 from quotelake.streaming import alarms, bar_check, cleaning, delivery, indicators, latest, windows
-from quotelake.streaming.feed import BATCH_BYTES, FILE_FORMATS, Feed
+from quotelake.streaming.feed import FILE_FORMATS, Feed, cluster_batch_bytes
 from quotelake.streaming.running import Until
 from quotelake.workspace import scratch
 
@@ -53,12 +54,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _produce(spark: SparkSession, args: Namespace) -> None:
-    """Answer polls and publish the quotes on a stream."""
+    """Answer the new polls and publish the quotes on a stream."""
     tickers = DEFAULT_TICKERS if args.tickers == [] else args.tickers
-    polls = read_input(spark, args.polls, "polls")
     bars = read_input(spark, args.bars, "minute_bars")
     companies = read_input(spark, args.companies, "company_info")
-    produce(polls, bars, companies, args.stream, tickers, args.shards)
+    reader = "all" if tickers is None else hashlib.sha256(" ".join(sorted(tickers)).encode()).hexdigest()
+    with new_polls(spark, args.polls, args.stream, args.before, reader) as polls:
+        produce(polls, bars, companies, args.stream, tickers, args.shards)
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -88,7 +90,7 @@ def _curate_files(spark: SparkSession, args: Namespace) -> None:
 
 def _curate_new(spark: SparkSession, args: Namespace) -> None:
     """Curate the raw quote records that have arrived since the last run."""
-    increments.curate_increment(read_input(spark, args.source, "raw_quotes"), args.target, args.before)
+    increments.curate_increment(spark, args.source, args.target, args.before)
 
 
 def _curate_new_files(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +146,12 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> None:
     end_to_end.stream_to_risk_report(records, args.target, args.year, args.table).show()
 
 
+def _scheduled_run(spark: SparkSession, args: Namespace) -> None:
+    """Take the new polls through every stage to this run's stored report."""
+    tables = read_input(spark, args.bars, "minute_bars"), read_input(spark, args.companies, "company_info")
+    end_to_end.polls_to_report(args.polls, *tables, args.target, args.number, args.before, args.table).show()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a job on a stream of raw quote records."""
     _QUOTE_STREAMS[args.job](_feed(spark, args, "raw_quotes"), args.target, args.until)
@@ -179,7 +187,7 @@ def _present(result: DataFrame, args: Namespace, name: str) -> None:
 
 def _feed(spark: SparkSession, args: Namespace, table: str, path: str | None = None) -> Feed:
     disorder = datetime.timedelta(minutes=args.disorder_minutes)
-    batch_bytes = None if args.until is Until.STOPPED else args.batch_bytes
+    batch_bytes = None if args.until is Until.STOPPED else args.batch_bytes or cluster_batch_bytes(spark)
     return Feed(spark, path or args.source, INPUT_TABLES[table], disorder, batch_bytes, args.format)
 
 
@@ -215,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     ) -> argparse.ArgumentParser:
         command = add(name, run, locations)
         command.add_argument("--disorder-minutes", type=float, default=60)
-        command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="when catching up")
+        command.add_argument("--batch-bytes", type=int, help="when catching up; by default 128 MB per core")
         command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
         command.set_defaults(until=Until.CAUGHT_UP)
         if run is not _end_to_end:
@@ -225,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("produce", _produce, ["polls", "bars", "companies", "stream"])
     command.add_argument("--tickers", nargs="*", help="only these; without values, the standard twelve")
     command.add_argument("--shards", type=int, default=16)
+    command.add_argument("--before", type=_instant, help="leave later polls to the next run")
 
     add_stream("deliver", _deliver)
     command = add("compact", _compact)
@@ -256,6 +265,10 @@ def _parser() -> argparse.ArgumentParser:
     command = add_stream("end-to-end", _end_to_end)
     command.add_argument("--table", default=reports.DEFAULT_TABLE)
     command.add_argument("--year", type=int, default=today.year)
+    command = add("scheduled-run", _scheduled_run, ["polls", "bars", "companies", "target"])
+    command.add_argument("--number", type=int, required=True, help="of the run; a retry keeps it")
+    command.add_argument("--before", type=_instant, help="leave later polls to the next run")
+    command.add_argument("--table", default=reports.DEFAULT_TABLE)
 
     add_stream("stream", _stream).add_argument("job", choices=_QUOTE_STREAMS)
     add_stream("stream-clean", _stream_clean)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.signals import trend_signal
 from quotelake.operators.timeline import Timeline
 from quotelake.plans.cleaning import QUOTE_KEY
+from quotelake.plans.daily import daily_returns, ticker_days
 from quotelake.plans.indicators import LOOKBACK, add_indicators, with_indicators
 
 
@@ -27,6 +28,32 @@ def golden_crosses(quotes: Timeline, year: int) -> DataFrame:
     )
 
 
+def crossover_backtest(closes: DataFrame) -> DataFrame:
+    """Per ticker, what holding it only after a close with the short daily average above the long earned.
+
+    A trade is a run of held days, also an unfinished one. It wins if it ends above its starting price.
+    """
+    days, held = ticker_days(), F.col("held")
+    returns = daily_returns(add_indicators(closes, days), "ma_7", "ma_30")
+    opens, ends = (held & ~neighbor(held, 1, False).over(days) for neighbor in (F.lag, F.lead))
+    entry = F.last(F.when(F.col("opens"), F.col("previous_close")), ignorenulls=True).over(days)
+    growth = 1 + F.col("return")
+    return (
+        returns.withColumn("held", F.col("previous_ma_7") > F.col("previous_ma_30"))
+        .withColumns({"opens": opens, "ends": ends})
+        .withColumn("wins", F.col("ends") & (F.col("close") > entry))
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("return_days"),
+            F.count_if(held).alias("held_days"),
+            F.count_if("opens").alias("trades"),
+            F.count_if("wins").alias("winning_trades"),
+            F.product(F.when(held, growth).otherwise(1.0)).alias("strategy_growth"),
+            F.product(growth).alias("hold_growth"),
+        )
+    )
+
+
 def signal_outcomes(quotes: Timeline, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """How often and how far the close rose some quotes after each signal, with and without a spike."""
 

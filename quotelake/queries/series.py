@@ -45,3 +45,8 @@ def golden_crosses(spark: SparkSession, data_dir: str, year: int = inputs.YEAR)
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved after each trend signal."""
     return trends.signal_outcomes(inputs.timeline(spark, data_dir))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the golden-cross rule earned on each ticker, beside holding it throughout."""
+    return trends.crossover_backtest(inputs.closes(spark, data_dir))

@@ -24,8 +24,9 @@ def test_from_polls_to_stored_reports(spark, data_root, tmp_path):
     some_ticker = expected(data, "produce_quotes")["ticker"][0].as_py()
     for selection in (["--tickers", some_ticker], []):
         run("produce", *selection, stream=stream, **tables)
-        run("deliver", "--disorder-minutes=1000000", source=stream, target=landed)
+        run("deliver", source=stream, target=landed)
         run("curate-new-files", source=landed, target=hourly)
+    assert spark.read.parquet(str(stream)).count() == expected(data, "produce_quotes").num_rows
     run("curate-files", source=landed, target=whole)
     curated = curated_table(spark, str(whole)).read()
     assert_same_rows(curated_table(spark, str(hourly)).read(), curated)
