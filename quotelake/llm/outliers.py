@@ -12,7 +12,7 @@ group arrives at its task as a few hundred sums, however many rows it has.
 import math
 from collections.abc import Iterator, Sequence
 from functools import cache, partial, reduce
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, pairwise, product
 from operator import add
 
 import numpy as np
@@ -40,23 +40,25 @@ _MODEL = "group string, center array<double>, whitening array<double>, log_det d
 
 
 def robust_distances(
-    rows: DataFrame, features: Sequence[Column], floors: Sequence[float], spread_by: str
+    rows: DataFrame, features: Sequence[Column], floors: Sequence[float], identity: str, spread_by: str
 ) -> DataFrame:
     """Add ``distance``: the squared Mahalanobis distance of each stored row from its ``group``.
 
-    Groups are strings and not null, and features are finite. A feature's floor is the smallest spread
-    that means anything: its square is added to the variance. That keeps the fit defined where most
-    rows agree exactly, as when they are copies. A group with at most two rows more than there are
-    features is fitted on all of them.
+    Groups are strings and not null, and features are finite. Rows with the same ``identity`` are copies
+    and count once in the fit. A feature's floor is the smallest spread that means anything: its square
+    is added to the variance, which keeps the fit defined where most rows agree exactly. A group with
+    at most two distinct rows more than there are features is fitted on all of them.
     """
     size = len(features)
     names = [f"feature_{index}" for index in range(size)]
     scaled = [F.rint(feature * STEPS_PER_FLOOR / floor) for feature, floor in zip(features, floors)]
-    points = rows.withColumns(dict(zip(names, scaled)))
+    everything = rows.withColumns(dict(zip(names, scaled)))
+    distinct = everything.select("group", F.col(identity).alias(spread_by), *names).distinct()
+    points = store(distinct, "points")
     hot = HotKeys.find(rows, "group")
 
-    def measured(models: DataFrame) -> DataFrame:
-        return salted_join(points, models, ["group"], hot, spread_by).withColumn("distance", _distance(names))
+    def measured(models: DataFrame, which: DataFrame = points) -> DataFrame:
+        return salted_join(which, models, ["group"], hot, spread_by).withColumn("distance", _distance(names))
 
     moving, settled = store(_medians(points, names), "medians"), []
     while True:
@@ -69,7 +71,7 @@ def robust_distances(
     plausible = F.col("distance") <= chi_square_quantile(PLAUSIBLE_SHARE, size)
     support = measured(reduce(DataFrame.union, settled)).where(plausible)
     final = store(_refit(support, names, concentrate=False), "reweighted")
-    return measured(final).select(*rows.columns, "distance")
+    return measured(final, everything).select(*rows.columns, "distance")
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -92,7 +94,7 @@ def _medians(points: DataFrame, names: Sequence[str]) -> DataFrame:
     """The first estimate. Exact percentiles count distinct values, of which rounding leaves few."""
     quartiles = [F.percentile(name, [0.25, 0.5, 0.75]) for name in names]
     spreads = [F.hypot((quartile[2] - quartile[0]) / 1.349, STEPS_PER_FLOOR) for quartile in quartiles]
-    diagonal = [int(row == column) / spread for row, spread in enumerate(spreads) for column in range(len(names))]
+    diagonal = [int(row == column) / spreads[row] for row, column in product(range(len(names)), repeat=2)]
     return points.groupBy("group").agg(
         F.array(*(quartile[1] for quartile in quartiles)).alias("center"),
         F.array(*diagonal).alias("whitening"),

@@ -61,7 +61,8 @@ def judge_quality(
     with more than ``max_repeat_percent`` of them repeated. It then has no distance and is not fitted.
     Any other is kept if its robust Mahalanobis ``distance`` from its ``lang`` and ``source`` is one
     that a share ``confidence`` of a normal population stays within. Null is a language or source like
-    any other, and repeated rows all count. A group of up to eight documents has no outliers.
+    any other. Copies of a text count once in the fit, however many there are, and get the same verdict.
+    A group of up to eight different texts has no outliers.
     """
     verdicts = _verdicts(documents, min_words, max_repeat_percent, confidence)
     return verdicts.select("key.doc_id", *STATISTICS, "base_failed", "distance", "kept")
@@ -108,7 +109,7 @@ def _verdicts(documents: DataFrame, min_words: int, max_repeat_percent: int, con
     rows = store(rows.withColumn("base_failed", failed), "statistics")
 
     features, floors = zip(*_features())
-    measured = robust_distances(rows.where(~F.col("base_failed")), features, floors, "row")
+    measured = robust_distances(rows.where(~F.col("base_failed")), features, floors, "key.version", "row")
     usual = F.col("distance") <= chi_square_quantile(confidence, len(features))
     judged = measured.withColumns({"kept": usual, "distance": F.sqrt("distance")})
     rejected = rows.where("base_failed").withColumn("kept", F.lit(False))

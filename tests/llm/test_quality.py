@@ -1,5 +1,4 @@
 import itertools
-import math
 from collections import Counter
 
 import numpy as np
@@ -38,7 +37,8 @@ def test_the_query_counts_exactly_and_agrees_with_labels_that_it_never_sees(spar
     table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
     assert rows_of(verdicts, *BASE) == in_any_order(map(brute_force, table["doc_id"], table["text"]))
     assert verdicts.where("base_failed AND kept").isEmpty()
-    labelled = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] < 0.02 and kept[1] > 0.995
 
@@ -50,10 +50,12 @@ def test_odd_rows(spark):
 
 
 def test_each_source_has_its_own_standard_which_copies_and_junk_do_not_move(spark, tiny_pieces):
-    good = [(seed, prose(60 + 9 * seed, seed), "en", None) for seed in range(40)]
-    good += [(None, prose(70, 99), "en", None)] * 60 + [(seed, tabular(seed), None, "en") for seed in range(30)]
+    good = [(seed, prose(60 + 9 * seed, seed), "en", None) for seed in range(90)]
+    good += [(None, prose(70, 99), "en", None)] * 60
+    good += [(seed, tabular(seed), None, "en") for seed in range(30)]
     junk = [(seed, tabular(seed), "en", None) for seed in range(30)] + [(7, prose(90, 7), None, "en")]
     junk += [(50 + seed, prose(90, seed).upper(), "en", None) for seed in range(20)] + [(80, None)]
+    junk += [(100 + copy, tabular(0), "en", None) for copy in range(300)]
     kept = drop_low_quality(documents(spark, junk + good, clashing=True))
     assert rows_of(kept) == rows_of(documents(spark, good, clashing=True))
 
@@ -61,21 +63,22 @@ def test_each_source_has_its_own_standard_which_copies_and_junk_do_not_move(spar
 def test_a_cluster_that_only_the_correlation_exposes(spark):
     rng = np.random.default_rng(0)
     covariance = np.array([[1, 0.95], [0.95, 1]])
-    points = np.vstack([rng.multivariate_normal([0, 0], covariance, 3000), rng.normal([1.5, -1.5], 0.2, (1000, 2))])
+    usual = rng.multivariate_normal([0, 0], covariance, 3000)
+    points = np.vstack([usual, rng.normal([1.5, -1.5], 0.2, (1000, 2))])
     rows = spark.createDataFrame(
         [("one", number, *point) for number, point in enumerate(points.tolist())],
         "group string, number long, x double, y double",
     )
-    found = [
-        [row.distance for row in sorted(robust_distances(part, [F.col("x"), F.col("y")], [0.02] * 2, "number").collect())]
-        for part in (store(rows, "points"), store(rows.repartition(3), "points"))
-    ]
+    found = []
+    for stored in (store(rows, "points"), store(rows.repartition(3), "points")):
+        measured = robust_distances(stored, [F.col("x"), F.col("y")], [0.02] * 2, "number", "number")
+        found.append([row.distance for row in sorted(measured.collect())])
     true = np.sum(points @ np.linalg.inv(covariance) * points, axis=1)
     assert found[0] == found[1]
     np.testing.assert_allclose(np.sqrt(found[0]), np.sqrt(true), rtol=0.05, atol=0.1)
 
 
-@pytest.mark.parametrize(("degrees", "wanted"), [(1, 5.0239), (2, -2 * math.log(0.025)), (5, 12.8325), (6, 14.4494)])
+@pytest.mark.parametrize(("degrees", "wanted"), [(1, 5.0239), (2, 7.3778), (5, 12.8325), (6, 14.4494)])
 def test_chi_square_quantiles(degrees, wanted):
     assert chi_square_quantile(0.975, degrees) == pytest.approx(wanted, abs=1e-4)
 
