@@ -38,6 +38,8 @@ MIN_TILE_ROWS, MAX_TILE_VALUES = 64, 1 << 21
 # if DENSE_ROWS of them lie in it, which bounds the number of cliques.
 PROBE_ROWS, DENSE_ROWS = 2048, 8
 
+_FOUND = "node long, links long, root long"
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -62,47 +64,56 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: SearchSettings = Sea
     queries' true links that their own traversal met, and null if they have none. A pair is also found
     if only the other vector's traversal meets it.
 
-    A vector that is null, empty or zero, holds a null or non-finite number, or lacks the most common
-    length links with nothing. Rows with a null or repeated id are vectors like any other; a class of
-    null ids alone has a null ``component_id``. Other columns are ignored.
+    A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Vectors
+    of different lengths never link: each length gets its own index, and the lowest recall is reported.
+    Rows with a null or repeated id are vectors like any other; a class of null ids alone has a null
+    ``component_id``. Other columns are ignored, and an empty table gives no row.
     """
+    keyed = _keyed(embeddings)
+    distinct, size = _distinct_vectors(keyed), F.size("vector")
+    found, recalls = embeddings.sparkSession.createDataFrame([], _FOUND).limit(0), []
+    for length, count in distinct.groupBy(size).count().where("count > 1").collect():
+        links, recall = _search(distinct.where(size == length), count, settings)
+        found = found.union(links)
+        recalls.append(recall)
+    recall = min((recall for recall in recalls if recall is not None), default=None)
+
+    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    counted = distinct.join(totals, "node", "left").select("node", "rank", "digest", "check", n_links)
+    classes = class_leaders(counted, found.where(F.col("node") != F.col("root")))
+    rows = store(keyed.drop("vector").withColumn("row", F.monotonically_increasing_id()), "rows")
+    component = F.coalesce("leader.vec_id", "vec_id")
+    return lookup(rows, classes, ["digest", "check"], "row").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+        F.lit(recall).cast("double").alias("measured_recall"),
+    )
+
+
+def _keyed(embeddings: DataFrame) -> DataFrame:
+    """Each row's ``vector`` if it is usable, and two hashes by which it finds its copies."""
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = finite & F.exists("embedding", lambda value: value != 0)
-    keyed = embeddings.select(
+    return embeddings.select(
         "vec_id",
         F.when(usable, F.col("embedding")).alias("vector"),
         F.xxhash64("embedding").alias("digest"),
         F.when(usable, F.xxhash64(F.size("embedding"), "embedding")).alias("check"),
     )
-    rank = F.struct(F.isnull("vec_id"), "vec_id")
+
+
+def _distinct_vectors(keyed: DataFrame) -> DataFrame:
+    """Each usable vector once, stored with its number of ``copies`` and numbered as ``node``."""
     distinct = (
         keyed.where(F.isnotnull("vector"))
         .groupBy("digest", "check", "vector")
-        .agg(F.count("*").alias("copies"), F.min(rank).alias("rank"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct(F.isnull("vec_id"), "vec_id")).alias("rank"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    distinct = store(distinct, "vectors")
-    lengths = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*"), F.sum("copies").alias("rows"))
-    length, count, _ = lengths.orderBy(F.desc("rows"), F.desc("length")).first() or (0, 0, 0)
-    distinct = distinct.where(F.size("vector") == length)
-
-    found, recall = distinct.select("node", F.lit(0).alias("links"), F.col("node").alias("root")), None
-    if count:
-        found, recall = _search(distinct, count, settings)
-    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = distinct.join(totals, "node", "left").select(
-        "node", "rank", "digest", "check", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    classes = class_leaders(counted, found.where(F.col("node") != F.col("root")))
-    rows = store(keyed.drop("vector").withColumn("row", F.monotonically_increasing_id()), "rows")
-    component = F.coalesce("leader.vec_id", "vec_id")
-    return lookup(rows, classes, ["digest", "check"], "row").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).cast("double").alias("measured_recall"),
-    )
+    return store(distinct, "vectors")
 
 
 @dataclass(frozen=True)
@@ -157,21 +168,23 @@ def _search(vectors: DataFrame, count: int, settings: SearchSettings) -> tuple[D
     half_angle = math.sqrt((1 + settings.threshold) / 2) + 1e-9
     place = partial(_place, index=index, depth=depth, spots=_dense_spots(probes, half_angle), near=half_angle)
     columns = f"node long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}"
-    indexed = vectors.select("node", "copies", "vector").mapInArrow(place, f"{columns}, clique long, cells array<int>")
-    indexed = store(indexed, "indexed")
+    placed = f"{columns}, clique long, cells array<int>"
+    routed = f"{columns}, task long, visiting boolean, cells array<int>, lists array<int>"
+    indexed = store(vectors.select("node", "copies", "vector").mapInArrow(place, placed), "indexed")
 
     partitions = shuffle_partitions(vectors.sparkSession)
     tile_rows = max(min(count // partitions, MAX_TILE_VALUES // max(sample.shape[1], depth)), MIN_TILE_ROWS)
     route = partial(_route, layout=_Layout.plan(indexed, tile_rows, depth))
     verified = (
-        indexed.mapInArrow(route, f"{columns}, task long, visiting boolean, cells array<int>, lists array<int>")
+        indexed.mapInArrow(route, routed)
         .repartitionById(partitions, (F.col("task") % partitions).cast("int"))
         .sortWithinPartitions("task", "visiting")
-        .mapInArrow(partial(_verify, threshold=settings.threshold), "node long, links long, root long")
+        .mapInArrow(partial(_verify, threshold=settings.threshold), _FOUND)
     )
     members = indexed.where(F.col("clique") > 0)
     cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
-    implied = members.join(F.broadcast(cliques), "clique").select("node", F.col("size") - F.col("copies"), "root")
+    fellows = (F.col("size") - F.col("copies")).alias("links")
+    implied = members.join(F.broadcast(cliques), "clique").select("node", fellows, "root")
     return store(verified.union(implied), "links"), recall
 
 
@@ -187,7 +200,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[at : at + BLOCK_ROWS] for batch in batches for at in range(0, len(batch), BLOCK_ROWS))
 
 
-def _recall(vectors: DataFrame, queries: np.ndarray, index: MultiIndex, threshold: float, depth: int) -> float | None:
+def _recall(
+    vectors: DataFrame, queries: np.ndarray, index: MultiIndex, threshold: float, depth: int
+) -> float | None:
     """Compare the queries with all vectors, and tell what share of their links lie in visited cells."""
     visited = index.nearest_cells(queries, depth) + index.cell_count * np.arange(len(queries))[:, None]
 
@@ -252,7 +267,12 @@ def _route(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.Re
 
 
 def _routed(
-    block: pa.RecordBatch, rows: np.ndarray, task: np.ndarray, visiting: bool, cells: pa.Array, lists: pa.Array
+    block: pa.RecordBatch,
+    rows: np.ndarray,
+    task: np.ndarray,
+    visiting: bool,
+    cells: pa.Array,
+    lists: pa.Array,
 ) -> pa.RecordBatch:
     taken = {name: block[name].take(rows) for name in ("node", "copies", "vector")}
     added = {"task": task, "visiting": np.full(len(rows), visiting), "cells": cells, "lists": lists}
@@ -266,7 +286,8 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
         for batch in batches
         for start, end in pairwise(run_offsets(*columns_of(batch, "task", "visiting")))
     )
-    for (_, visiting), parts in groupby(runs, lambda run: (run["task"][0].as_py(), run["visiting"][0].as_py())):
+    by_role = groupby(runs, lambda run: (run["task"][0].as_py(), run["visiting"][0].as_py()))
+    for (_, visiting), parts in by_role:
         if not visiting:
             tile = _Tile(pa.concat_batches(list(parts)))
             continue
@@ -276,6 +297,8 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
 
 
 class _Tile:
+    """The members that one task holds, in the order of their lists."""
+
     def __init__(self, members: pa.RecordBatch):
         members = members.take(np.argsort(_matrix(members["lists"])[:, 0]))
         self._lists = _matrix(members["lists"])[:, 0]
@@ -300,10 +323,13 @@ class _Tile:
             links = np.bincount(np.searchsorted(nodes, np.concatenate(ends)), gains).astype(np.int64)
             yield pa.record_batch({"node": nodes, "links": links, "root": roots})
 
-    def _close_pairs(self, visitors: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _close_pairs(
+        self, visitors: pa.RecordBatch, threshold: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         vectors, wanted = _unit_vectors(visitors), visitors["lists"].flatten().to_numpy()
+        asking = np.repeat(np.arange(len(visitors)), visitors["lists"].value_lengths())
         order = np.argsort(wanted)
-        asking, wanted = np.repeat(np.arange(len(visitors)), visitors["lists"].value_lengths())[order], wanted[order]
+        asking, wanted = asking[order], wanted[order]
         for start, end in pairwise(run_offsets(wanted)):
             low, high = np.searchsorted(self._lists, [wanted[start], wanted[start] + 1])
             for at, member in product(range(start, end, BLOCK_ROWS), range(low, high, BLOCK_ROWS)):

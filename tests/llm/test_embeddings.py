@@ -61,12 +61,13 @@ def test_a_hot_group_is_counted_link_by_link(spark, tiny_pieces, closest):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]] * 2
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [3e38, 3e38]), (19, [1e-44, 1e-44])]
-    usable += [(20, [-1.0, -1.0]), (None, [1.0, -1.0])]
+    usable += [(20, [-1.0, -1.0]), (None, [1.0, -1.0]), (30, [2.0]), (31, [3.0])]
     rows = with_clashing_columns(spark.createDataFrame([*enumerate(unusable), *usable], VECTORS))
     wanted = [(vec_id, 0, vec_id, True) for vec_id in [*range(len(unusable)), 20, None]]
     wanted += [(vec_id, 3, 19, vec_id == 19) for vec_id in (20, 20, None, 19)]
+    wanted += [(30, 1, 30, True), (31, 1, 30, False)]
     assert rows_of(near_duplicate_vectors(rows).drop("measured_recall")) == in_any_order(wanted)
 
 
