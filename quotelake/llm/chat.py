@@ -94,7 +94,7 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("example", trainable_text().alias("text")))).alias("replies"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    lines = F.transform(read_turns("longest"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    lines = F.transform(read_turns("longest"), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return gathered.withColumns({"lines": lines, "loss": F.array_join("replies.text", "")}).select(
         "conv_id",
         F.size("lines").cast("long").alias("n_turns"),
@@ -114,14 +114,16 @@ def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     rendered = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), body, F.lit(TURN_END))
     through = F.sum(F.length(rendered)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     is_last = F.lead(F.lit(False), default=True).over(in_order)
-    placed = turns.select("conv_id", "turn", role, text).withColumns({"end": through.cast("int"), "last": is_last})
+    filled = turns.select("conv_id", "turn", role, text)
+    placed = filled.withColumns({"end": through.cast("int"), "last": is_last})
 
     is_reply = F.col("role") == ASSISTANT
     loss_end = F.col("end") - len(TURN_END)
     loss_start = loss_end - F.when(is_reply, F.length(body)).otherwise(0)
     target = F.struct("end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
+    is_target = is_reply | (F.col("last") & keep_unanswered)
     in_turn = F.sort_array(F.collect_list(F.struct("end", rendered.alias("text"))))
     return placed.groupBy("conv_id").agg(
         F.array_join(in_turn["text"], "").alias("transcript"),
-        F.sort_array(F.collect_list(F.when(is_reply | (F.col("last") & keep_unanswered), target))).alias("targets"),
+        F.sort_array(F.collect_list(F.when(is_target, target))).alias("targets"),
     )

@@ -169,7 +169,8 @@ def _sample_splitters(keys: DataFrame, ranges: _Ranges, parts: np.ndarray, attem
     low, high, group, tie = ranges.low[home[chosen]], ranges.high[home[chosen]], group[chosen], tie[chosen]
     # A range of several texts is cut between texts. A cut never falls at a range's own start.
     mixed = low["group"] != high["group"]
-    return _keys(group + (mixed & (group == low["group"])), np.where(mixed, _LOWEST, tie + (tie == low["tie"])))
+    group = group + (mixed & (group == low["group"]))
+    return _keys(group, np.where(mixed, _LOWEST, tie + (tie == low["tie"])))
 
 
 def _routes(ranges: _Ranges, shards: int, tasks: int) -> pa.Table:
@@ -203,4 +204,5 @@ def _range_of(splitters: np.ndarray) -> Column:
     def search(group: pa.Array, tie: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(splitters, _keys(group.to_numpy(), tie.to_numpy()), "right") - 1)
 
+    # As a join key that might be null, the search would also run a second time, in a filter.
     return F.coalesce(search("group", "tie"), F.lit(0))

@@ -160,8 +160,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     owner, first = spread(words.first[:-1], shingles)
     last = np.minimum(first + shingle_words, words.first[owner + 1])
     spans = map(slice, memoryview(offsets[first]), memoryview(offsets[last] - 1))
-    digests = map(xxhash.xxh64_intdigest, map(spaced.tobytes().__getitem__, spans), itertools.repeat(HASH_SEED))
-    hashes = np.fromiter(digests, "<u8", len(first))
+    joined = map(spaced.tobytes().__getitem__, spans)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, itertools.repeat(HASH_SEED)), "<u8", len(first))
 
     votes = [
         np.bincount(owner * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTES

@@ -7,6 +7,8 @@ its gender, and other names keep the ending that shows gender.
 
 Draws are checked against each other and against every real entity. Those that collide are drawn again,
 so different entities stay different and no surrogate exposes somebody else.
+
+Key material derived from the secret is part of the query plan, so event logs need the same protection.
 """
 
 import hashlib
@@ -70,8 +72,9 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     pattern = entities.mention_pattern(F.col("people"))
 
     kind, mention = F.col("kind"), F.col("mention")
+    matches = F.regexp_extract_all("row.text", pattern, 0)
     mentions = (
-        rows.select("number", F.posexplode(F.regexp_extract_all("row.text", pattern, 0)).alias("at", "mention"))
+        rows.select("number", F.posexplode(matches).alias("at", "mention"))
         .withColumn("kind", entities.kind_of(mention))
         .withColumn("value", entities.canonical(kind, mention))
     )
@@ -115,7 +118,8 @@ def choose_surrogates(found: DataFrame, secret: str) -> DataFrame:
             F.when(listed.isNull(), 1).otherwise(-1).alias("priority"),
         )
         unseen = real if attempt < UNSEEN_DRAWS else drawn.where(F.col("surrogate") == F.col("value"))
-        taken = reduce(DataFrame.union, settled, unseen.select("kind", "value", F.col("value").alias("surrogate")))
+        forbidden = unseen.select("kind", "value", F.col("value").alias("surrogate"))
+        taken = reduce(DataFrame.union, settled, forbidden)
         place = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("priority", "value"))
         claims = drawn.union(taken.withColumn("priority", F.lit(0))).withColumn("won", place == 1)
         outcome = store(claims.where(F.col("priority") != 0), "draws")
@@ -136,16 +140,17 @@ def _hmac(secret: str, *parts: Column | str) -> Column:
 
 def _given_names(secret: str) -> Column:
     """A map from each listed name to the next of its script and gender, in an order set by the secret."""
-    pairs = []
+    key, pairs = secret.encode(), []
     for names in entities.GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, names), key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
+        ring = sorted(map(str.lower, names), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         pairs += [f"{name}:{following}" for name, following in zip(ring, ring[1:] + ring[:1])]
     return F.str_to_map(F.lit(",".join(pairs)))
 
 
 def _identity() -> Column:
     """What a draw depends on. The female and male forms of a surname share it, so families stay so."""
-    return F.when(F.col("kind") == "name", F.regexp_replace("value", _GENDERED_ENDING, "")).otherwise(F.col("value"))
+    stem = F.regexp_replace("value", _GENDERED_ENDING, "")
+    return F.when(F.col("kind") == "name", stem).otherwise(F.col("value"))
 
 
 def _draw(secret: str, attempt: int) -> Column:
@@ -179,9 +184,13 @@ def _draw(secret: str, attempt: int) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind, drawn) for kind, drawn in by_kind.items()))
 
 
+def _below(limit: Column, place: Column | int, draw: Column | str = "draw") -> Column:
+    """A number under ``limit`` that the draw gives for one place of a surrogate."""
+    return F.pmod(F.xxhash64(F.lit(place), draw), limit)
+
+
 def _pick(alphabet: Column, place: Column | int, draw: Column | str = "draw") -> Column:
-    index = F.pmod(F.hash(draw, F.lit(place)), F.length(alphabet))
-    return F.substring(alphabet, index + 1, 1)
+    return F.substring(alphabet, _below(F.length(alphabet), place, draw) + 1, 1)
 
 
 def _redraw(text: Column, draw: Column | str = "draw") -> Column:
@@ -195,14 +204,17 @@ def _redraw(text: Column, draw: Column | str = "draw") -> Column:
 
 
 def _redraw_hex(text: Column, digits: Column) -> Column:
-    redrawn = F.transform(F.split(text, ""), lambda old, at: F.when(old == ":", old).otherwise(_pick(digits, at)))
-    return F.array_join(redrawn, "")
+    def replaced(character: Column, place: Column) -> Column:
+        return F.when(character == ":", character).otherwise(_pick(digits, place))
+
+    return F.array_join(F.transform(F.split(text, ""), replaced), "")
 
 
 def _octet(old: Column, place: Column, any_length: int) -> Column:
-    digits = F.length(old)
-    low, high = (F.lit(1), F.lit(255)) if any_length else (10 ** (digits - 1), F.least(10**digits, F.lit(255)))
-    return (low + F.pmod(F.hash("draw", place), high - low)).cast("int").cast("string")
+    low, high = F.lit(1), F.lit(255)
+    if not any_length:
+        low, high = 10 ** (F.length(old) - 1), F.least(10 ** F.length(old), high)
+    return (low + _below((high - low).cast("long"), place)).cast("int").cast("string")
 
 
 def _cased_like(model: Column, character: Column) -> Column:

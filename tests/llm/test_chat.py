@@ -34,8 +34,9 @@ def hostile_rows():
     rng = random.Random(5)
     parts = ["<", "|", "\\", ">", "\n", "<|im_end|>", "<|im_start|>", "assistant", "😀", "é", " ", "%+"]
     roles = ["user", "assistant", "assistant", None, "a\nb+c%", "<|im_end|>"]
+    turns = [None, *range(9)]
     rows = [
-        (conv_id, rng.choice([None, *range(9)]), rng.choice(roles), "".join(rng.choices(parts, k=rng.randrange(7))))
+        (conv_id, rng.choice(turns), rng.choice(roles), "".join(rng.choices(parts, k=rng.randrange(7))))
         for conv_id in [None, *range(40)]
         for _ in range(rng.randint(1, 9))
     ]
@@ -62,8 +63,9 @@ def test_each_reply_is_trained_once_with_all_turns_before_it(spark):
 
 
 def test_unanswered_turns_are_read_back_too(spark):
-    examples = expand_examples(spark.createDataFrame(hostile_rows(), TURNS), keep_unanswered=True)
-    assert [row[:5] for row in rows_of(conversation_digests(examples))] == in_any_order(digests(hostile_rows()))
+    rows = hostile_rows()
+    examples = expand_examples(spark.createDataFrame(rows, TURNS), keep_unanswered=True)
+    assert [row[:5] for row in rows_of(conversation_digests(examples))] == in_any_order(digests(rows))
 
 
 def test_the_table_of_conversations_needs_no_python(spark, data_root):

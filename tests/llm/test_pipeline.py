@@ -13,7 +13,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     quoting = (202, f"{prose(300, 202)}\n{clean[1][1]}")
     private = (203, f"{prose(150, 203)} jane.roe@example.org")
     rows = [*clean, shouted, copy, quoting, private, *odd_documents()]
-    docs = given = documents(spark, rows, clashing=True).selectExpr("*", "'own' AS passages", "'own' AS n_replaced")
+    reports = ["'own' AS passages", "'own' AS n_replaced"]
+    docs = given = documents(spark, rows, clashing=True).selectExpr("*", *reports)
 
     texts = []
     for name, stage in corpus_pipeline.STAGES[:-1]:
