@@ -1,19 +1,23 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, data_dir)``. All but the last return the columns they were
-given, and every result is written as Parquet before the next stage reads it.
+given, and every result is written as Parquet before the next stage reads it. Nulls, repeated rows and
+very long texts are treated as each operator says, and an empty table passes through as an empty one.
 
     spark-submit corpus_pipeline.py DATA_DIR TARGET
 """
 
-import sys
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import passages, quality, queries, simhash, surrogates
-from quotelake.llm.corpus import load, prepare, rewrite_texts, store
+from quotelake.llm.corpus import load, prepare, rewrite_texts
 from quotelake.session import build_session
+from quotelake.sources import files
+from quotelake.sources.results import store_result
+from quotelake.workspace import new_folder, scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,14 +60,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the last one's result."""
-    docs = load(spark, data_dir, "documents")
+def run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the last one's result.
+
+    Each result goes to a folder named after its stage, below ``target`` or else in the shared workspace.
+    A run into the same ``target`` resumes after the last stage that was completed.
+    """
+    docs, target = load(spark, data_dir, "documents"), target or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), name)
+        if not files.exists(spark, f"{target}/{name}/_SUCCESS"):
+            with scratch(spark):
+                store_result(stage(spark, docs, data_dir), f"{target}/{name}")
+        docs = spark.read.parquet(f"{target}/{name}")
     return docs
 
 
 if __name__ == "__main__":
-    source, target = sys.argv[1:]
-    run(build_session("corpus-pipeline"), source).write.parquet(target)
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymize and pack documents.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.target)
