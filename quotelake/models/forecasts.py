@@ -91,7 +91,9 @@ def forecast_high_risk(quotes: Timeline, cutoff: datetime.date) -> DataFrame:
         probability = F.lit((labels.get(1, 0) + 1) / (sum(labels.values()) + 2))
     else:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(vectors)
+        # The penalty weighs as much as one case, so a fit on a few stays cautious.
+        penalty = 1 / sum(labels.values())
+        model = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4).fit(vectors)
         probability = 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
     return cases.where(F.col("timestamp") >= cutoff).select(
         *QUOTE_KEY, "label", probability.alias("probability")

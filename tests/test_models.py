@@ -82,7 +82,7 @@ def test_both_forecasts_are_fitted_on_ten_cases(spark):
     forecast = forecasts.forecast_volatility(returns, date(2026, 2, 16))
     assert values(forecast, "predicted")[-1] == pytest.approx(0.0107, abs=0.001)
 
-    closes = [10.0] * 12 + [10.0, 40.0] * 3
+    closes = [10 + step**2 / 100 for step in range(12)] + [10.0, 40.0] * 3
     rows = [quote(1440 * day + i, close=close) for day in (0, 1) for i, close in enumerate(closes)]
     quotes = quote_timeline(frame(spark, "raw_quotes", rows))
     forecast = forecasts.forecast_high_risk(quotes, date(2026, 3, 14))
