@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.skew import HotKeys, salted_join
 from quotelake.tasks import ship_with_tasks
 from quotelake.workspace import materialize
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop()
     for step in reversed(steps):
-        labels = _relabel(step, "label", labels)
+        labels = _relabel(step, "label", labels, HotKeys.find(step, "label"))
     return labels
 
 
@@ -46,9 +47,10 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.select("first", "second").where(F.col("first") != F.col("second"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """With ``hot``, the nodes of a large component are spread over several tasks."""
     renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    joined = rows.join(renamed, column, "left")
+    joined = salted_join(rows, renamed, [column], hot, "node", "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 

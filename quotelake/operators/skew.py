@@ -73,7 +73,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    hot: HotKeys,
+    hot: HotKeys | None,
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:

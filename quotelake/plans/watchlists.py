@@ -70,7 +70,8 @@ def comovement_groups(members: DataFrame, returns: DataFrame, at_least: float =
         labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size")),
         "component-sizes",
     )
-    grouped = labels.join(groups, "label").withColumnRenamed("node", "ticker")
+    sized = salted_join(labels, groups, ["label"], HotKeys.find(groups, "label", F.col("size")), "node")
+    grouped = sized.withColumnRenamed("node", "ticker")
     return (
         members.select("ticker")
         .distinct()

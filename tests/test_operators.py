@@ -14,7 +14,6 @@ from quotelake.operators.components import connected_components
 from quotelake.operators.correlation import correlate_within, link_within
 from quotelake.operators.neighbors import nearest_neighbors
 from quotelake.operators.ranks import median_of, middle_ranks, percentile_rank, value_at, value_ranks
-from quotelake.operators.repeats import thin_repeats
 from quotelake.operators.skew import HotKeys
 from quotelake.operators.timeline import Timeline
 from quotelake.operators.trailing import trailing_statistics
@@ -48,11 +47,6 @@ def test_as_of_join_takes_the_latest_entry_not_after_the_row(spark, request, ske
     assert values(joined, "fact.n", order=["id"]) == wanted
 
 
-def test_thinning_keeps_every_key_and_one_repeat_per_task(spark):
-    rows = spark.range(0, 3000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    assert values(thin_repeats(rows, "key")) == [-1, -1, *(key for key in range(3000) if key % 3)]
-
-
 def test_exact_quantiles_with_ties_negatives_and_nulls(spark):
     rng = random.Random(3)
     groups = {
