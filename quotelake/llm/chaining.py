@@ -74,6 +74,26 @@ def maximal_matches(words: Sequence, source: Sequence, seeds: Iterable[tuple[int
     return sorted(matches)
 
 
+def without_redundant(matches: Sequence[Match], min_words: int) -> list[Match]:
+    """Leave out the sorted matches whose words their neighbours cover.
+
+    Periodic text matches at every shift, and this keeps just enough of those matches. Words in a match
+    of at least ``min_words`` stay in one.
+    """
+    kept = []
+    for match in matches:
+        if kept and match.end <= kept[-1].end:
+            continue
+        if kept and match.start == kept[-1].start:
+            kept.pop()
+        kept.append(match)
+        if len(kept) > 2 and kept[-3].end >= match.start:
+            before, middle, after = (one.end - one.start >= min_words for one in kept[-3:])
+            if not middle or (before and after):
+                del kept[-2]
+    return kept
+
+
 def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     """Divide sorted matches into collinear chains, the best first.
 

@@ -35,7 +35,7 @@ from quotelake.llm.arrays import (
     to_buffers,
     whole_groups,
 )
-from quotelake.llm.chaining import align, chains, maximal_matches, similar_stretches
+from quotelake.llm.chaining import align, chains, maximal_matches, similar_stretches, without_redundant
 from quotelake.llm.corpus import recount_characters, store
 from quotelake.llm.words import Words, rolling_hashes
 from quotelake.tasks import ship_with_tasks
@@ -154,14 +154,17 @@ def _seeds(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[p
         runs = (rolling_hashes(hashes, rules.min_words)[starts[whole]] >> 32).astype(np.uint32)
         borders = run_offsets(chosen)
         owner, chosen = owner[borders[:-1]], chosen[borders[:-1]]
-        yield pa.record_batch(
-            {
-                "seed": seeds[chosen].view(np.int64),
-                **{name: batch[name].take(owner) for name in _DOCUMENT},
-                "position": (chosen - words.first[owner]).astype(np.int32),
-                "runs": from_buffers(runs, offsets_of(whole)[borders]).cast(pa.binary()),
-            }
-        )
+        run_borders = offsets_of(whole)[borders]
+        columns = {
+            "seed": seeds[chosen].view(np.int64),
+            **{name: batch[name].take(owner) for name in _DOCUMENT},
+            "position": (chosen - words.first[owner]).astype(np.int32),
+            "runs": from_buffers(runs, run_borders).cast(pa.binary()),
+        }
+        # Periodic text repeats a seed with all its runs. Both ends and one per spacing cover the others.
+        differs = changes(owner, seeds[chosen], np.diff(offsets_of(runs)[run_borders]))
+        needed = differs | np.roll(differs, -1) | changes(columns["position"] // rules.seed_spacing)
+        yield pa.record_batch(columns).filter(needed)
 
 
 def _minimizers(seeds: np.ndarray, words: Words, rules: PassageRules) -> np.ndarray:
@@ -269,9 +272,10 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
         if covered.all():
             continue
         words, source = codes[near].tolist(), np.frombuffer(excerpt["words"], np.uint32).tolist()
-        if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < min_pairs:
+        if _pairs_found(words, source) < min_pairs or _pairs_found(source, words) < min_pairs:
             continue
         matches = maximal_matches(words, source, ((here - low, there) for here, there in seeds))
+        matches = without_redundant(matches, rules.min_words)
         open_chains = (chain for chain in chains(matches) if not covered[chain[0].start : chain[-1].end].all())
         for alignment in (part for chain in open_chains for part in align(words, source, chain)):
             for start, end, *there, edits in similar_stretches(alignment, rules.min_words, rules.min_similarity):
@@ -282,6 +286,10 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
     return passages, removed
 
 
+def _pairs_found(words: list[int], others: list[int]) -> int:
+    return sum(map(set(pairwise(others)).__contains__, pairwise(words)))
+
+
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray) -> str:
     """The text less some words. A cut leaves the white space of its side with more line feeds, or at
     an end of the text none."""

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pyarrow.parquet as pq
@@ -69,7 +70,8 @@ def test_the_first_chain_is_the_best_by_a_quadratic_search(places):
 def test_a_stretch_is_no_further_from_its_source_than_it_says(rng, vocabulary):
     source = [rng.randrange(vocabulary) for _ in range(90)]
     words = [new for old in source for new in rng.choices([[old], [], [-1], [old, -1]], [24, 1, 1, 1])[0]]
-    seeds = [(a, b) for a in range(len(words) - 4) for b in range(86) if words[a : a + 5] == source[b : b + 5]]
+    places = itertools.product(range(len(words) - 4), range(len(source) - 4))
+    seeds = [(a, b) for a, b in places if words[a : a + 5] == source[b : b + 5]]
     for chain in list(chains(maximal_matches(words, source, seeds)))[:5]:
         for alignment in align(words, source, chain):
             for start, end, source_start, source_end, edits in similar_stretches(alignment, 30, 0.8):
@@ -123,6 +125,16 @@ def test_a_passage_that_many_documents_share_stays_in_the_first(spark, tiny_batc
     assert [row.removed_words for row in rows] == [0] + [110] * 149
 
 
+def test_periodic_text_is_cut_wherever_fifty_words_of_it_repeat(spark):
+    rng = random.Random(4)
+    texts = [
+        [word for _ in range(4) for word in invented_words(rng.choice([1, 2, 7]), 0) * rng.randint(5, 90)]
+        for _ in range(40)
+    ]
+    for row, repeated in zip(cut(spark, *texts), exactly_repeated(map(" ".join, texts)), strict=True):
+        assert repeated <= covered(row)
+
+
 def test_odd_rows(spark):
     late = [(20, "again " * 300), (21, "Kept\n" + prose(80, 11).upper() + " too"), (22, prose(80, 10))]
     late += [(23, prose(80, 13)), (24, prose(200_000, 7))]
