@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.corpus import store
 from quotelake.llm.tokens import ID_TYPE, token_ids
+from quotelake.operators.skew import HotKeys
 
 
 class Slots(NamedTuple):
@@ -36,7 +37,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers). All pieces but a document's last are full. A null
-    or empty text is one piece that holds ``end_id``, and every row is a document, whatever its id.
+    or empty text is one piece that holds ``end_id``, and every row is a document, whatever its id and
+    however long its text. Other columns are ignored.
     """
     ending = F.lit(np.array([end_id], ID_TYPE).tobytes())
     encoded = documents.select("doc_id", F.concat(token_ids("text", tokenizer_path), ending).alias("all"))
@@ -56,7 +58,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there. Sequences are gapless from 0.
 
     Pieces have a ``doc_id``, a ``piece`` and a ``length`` from 1 to ``capacity``; any other column is
-    carried along. Pieces that agree in these three may swap slots between runs, and no others do.
+    carried along, and one named like the two new ones is replaced. No pieces give no rows. The slots
+    are the same in every run unless ids are null or repeated, and the sequences' sizes always are.
     """
     spark = pieces.sparkSession
     pieces = store(pieces, "pieces")
@@ -119,14 +122,17 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0.
 
     The n pieces of a length are dealt into sqrt(n) lots. Neither the count within a lot nor the running
-    total over the lots then sees more than about sqrt(n) rows, however common the length is.
+    total over the lots then sees more than about sqrt(n) rows, however common the length is. Pieces
+    whose id is null or hot are dealt by their place in the stored table.
     """
     lots = {"length": list(histogram), "lots": [math.isqrt(count) for count in histogram.values()]}
     table = pieces.sparkSession.createDataFrame(pa.table(lots), "length long, lots long")
+    is_crowded = F.isnull("doc_id") | HotKeys.find(pieces, "doc_id").is_hot()
+    draw = F.xxhash64("doc_id", "piece", F.when(is_crowded, F.col("_metadata.row_index")))
     dealt = (
-        pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
+        pieces.select("doc_id", "piece", "length", draw.alias("draw"), F.struct("*").alias("row"))
         .join(F.broadcast(table), "length")
-        .withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), "lots"))
+        .withColumn("lot", F.pmod("draw", "lots"))
     )
     through = F.sum("count").over(Window.partitionBy("length").orderBy("lot"))
     lot_starts = dealt.groupBy("length", "lot").count().withColumn("before", through - F.col("count"))
