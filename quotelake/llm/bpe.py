@@ -30,9 +30,10 @@ _NO_SYMBOL = -1
 
 
 def encode(text: Column | str, tokenizer_path: str) -> Column:
-    """The ids of a whole text, as an array. A null text has none.
+    """The ids of a whole text, as an array. A null or empty text has none.
 
     Added tokens such as the end-of-text marker are recognised in the text, and none is appended.
+    Nothing is truncated. Each row stands alone, so repeats, other columns and empty tables need no care.
     """
     codec = once_per_worker(tokenizer_path, BytePairCodec)
 

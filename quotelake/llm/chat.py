@@ -34,7 +34,8 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False, batch_chars
 
     Turns are ordered by ``turn`` with null last, then by role and text. Repeated rows are all turns, a
     null role or text is empty, and the rows without a ``conv_id`` form one conversation. Other columns
-    are ignored. A conversation has to fit into one row, as its last example does in any case.
+    are ignored, and an empty table gives no row. No text is shortened, so a conversation has to fit into
+    one row, as its last example does in any case.
 
     The examples of a conversation grow with the square of its length. Those beyond its first
     ``batch_chars`` characters of output are dealt out to other tasks, in batches of that size.

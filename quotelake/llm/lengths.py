@@ -20,7 +20,8 @@ BANDS_PER_E_FOLD = 64
 def length_histogram(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per length in tokens that a document has. Null and empty texts have the length 0.
 
-    Every row of ``documents`` counts, also a repeated one, and only ``text`` is read.
+    Every row of ``documents`` counts with its whole text, also a repeated one. No other column is read,
+    and an empty table gives no row.
 
     - ``n_tokens``: the length, and ``n_documents``: how many have it
     - ``longer_documents`` and ``longer_tokens``: the documents above that length, and all their tokens

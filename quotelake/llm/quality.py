@@ -62,7 +62,8 @@ def judge_quality(
     Any other is kept if its robust Mahalanobis ``distance`` from its ``lang`` and ``source`` is one
     that a share ``confidence`` of a normal population stays within. Null is a language or source like
     any other. Copies of a text count once in the fit, however many there are, and get the same verdict.
-    A group of up to eight different texts has no outliers.
+    A group of up to eight different texts has no outliers, and length alone never makes one. Ids may be
+    null or repeated, other columns are ignored, and an empty table gives no row.
     """
     verdicts = _verdicts(documents, min_words, max_repeat_percent, confidence)
     return verdicts.select("key.doc_id", *STATISTICS, "base_failed", "distance", "kept")

@@ -59,7 +59,8 @@ def near_duplicate_classes(
     Fingerprints that differ in at most ``max_distance`` bits are linked. ``component_id`` is the lowest
     id that links lead to, and is null only if all those ids are. ``kept`` marks the document with that
     id; between equal or null ids a hash of the text decides, and repeats of a row are marked alike.
-    Texts without a word form one class. ``bucket_rows`` only decides how the work is split.
+    Texts count whole at any length, and those that are null or have no word form one class. Other columns
+    are ignored, and an empty table gives no row. ``bucket_rows`` only decides how the work is split.
     """
     classes = _classes(documents, shingle_words, max_distance, bucket_rows)
     return classes.select(

@@ -60,7 +60,8 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     The result depends only on ``secret`` and the set of entities in the corpus. Texts without one,
     null and empty texts included, come back unchanged and are never shuffled. Ids play no part, so
     they may be null or repeated, and repeated rows are treated alike. A column named ``n_replaced`` is
-    replaced, ``n_chars`` is kept up to date and all others are unchanged.
+    replaced, ``n_chars`` is kept up to date and all others are unchanged. Texts are searched whole at any
+    length, and an empty table stays empty.
     """
     suspect = entities.may_mention(F.col("text"))
     rows = documents.where(suspect).select(
