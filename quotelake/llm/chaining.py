@@ -31,6 +31,8 @@ class Match(NamedTuple):
 
 
 class Stretch(NamedTuple):
+    """A range of words, the range of the source that it resembles, and the edits between them."""
+
     start: int
     end: int
     source_start: int
@@ -38,6 +40,15 @@ class Stretch(NamedTuple):
     edits: int
 
 
+class _Path(NamedTuple):
+    """An alignment that ends in a match, which may be empty, one edit after the path ``before``."""
+
+    start: int
+    end: int
+    shift: int
+    before: "_Path | None"
+
+
 class FenwickMax:
     """The greatest value in any prefix of an array whose entries only rise."""
 
@@ -134,7 +145,8 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> Iterator
         if not alignment:
             found, _ = _extend(words[floor[0] : start][::-1], source[floor[1] : start + shift][::-1])
             alignment = [Match(start - one.end, start - one.start, shift - one.shift) for one in found[::-1]]
-        found, bridged = _extend(words[end : ceiling[0]], source[end + shift : ceiling[1]], match != chain[-1])
+        gap = words[end : ceiling[0]], source[end + shift : ceiling[1]]
+        found, bridged = _extend(*gap, bridge=match != chain[-1])
         alignment += [match, *(Match(end + one.start, end + one.end, shift + one.shift) for one in found)]
         if not bridged:
             yield alignment
@@ -143,7 +155,7 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> Iterator
 
 def similar_stretches(alignment: Sequence[Match], min_words: int, min_similarity: float) -> Iterator[Stretch]:
     """The longest parts of an alignment with enough words, and at most ``1 - min_similarity`` edits each."""
-    gaps = (after.start - before.end + max(0, after.shift - before.shift) for before, after in pairwise(alignment))
+    gaps = (right.start - left.end + max(0, right.shift - left.shift) for left, right in pairwise(alignment))
     edits = list(accumulate(gaps, initial=0))
     allowance = 1 - min_similarity + 1e-9
     debts = [spent - allowance * match.end for match, spent in zip(alignment, edits)]
@@ -170,31 +182,31 @@ def _extend(words: Sequence, source: Sequence, bridge: bool = False) -> tuple[li
 
     For each number of edits, ``front`` holds the path that gets furthest on each diagonal.
     """
-    best = (_slide(words, source, 0, 0), 0, 0, None)
-    front, best_score, edits, bridged = {0: best}, best[0], 0, False
+    best = _Path(0, _slide(words, source, 0, 0), 0, None)
+    front, best_score, edits, bridged = {0: best}, best.end, 0, False
     while front:
         corner = front.get(len(source) - len(words))
-        if bridge and corner and corner[0] == len(words):
+        if bridge and corner and corner.end == len(words):
             best, bridged = corner, True
             break
         edits += 1
         moves = {}
         for shift, path in front.items():
-            for start, diagonal in ((path[0] + 1, shift), (path[0] + 1, shift - 1), (path[0], shift + 1)):
+            for start, diagonal in ((path.end + 1, shift), (path.end + 1, shift - 1), (path.end, shift + 1)):
                 if moves.get(diagonal, (-1,))[0] < start <= min(len(words), len(source) - diagonal):
                     moves[diagonal] = start, path
         front = {}
         for shift, (start, before) in moves.items():
-            path = (_slide(words, source, start, shift), start, shift, before)
-            score = path[0] + shift / 2 - EDIT_COST * edits
-            if score > best_score:
-                best, best_score = path, score
+            end = _slide(words, source, start, shift)
+            score = end + shift / 2 - EDIT_COST * edits
             if score >= best_score - MAX_DROP:
-                front[shift] = path
+                front[shift] = _Path(start, end, shift, before)
+            if score > best_score:
+                best, best_score = front[shift], score
 
     found = []
     while best:
-        end, start, shift, best = best
-        if end > start:
-            found.append(Match(start, end, shift))
+        if best.end > best.start:
+            found.append(Match(best.start, best.end, best.shift))
+        best = best.before
     return found[::-1], bridged

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quotelake.llm import chaining
 from quotelake.llm.arrays import (
     by_slices,
     changes,
@@ -35,7 +36,6 @@ from quotelake.llm.arrays import (
     to_buffers,
     whole_groups,
 )
-from quotelake.llm.chaining import align, chains, maximal_matches, similar_stretches, without_redundant
 from quotelake.llm.corpus import recount_characters, store
 from quotelake.llm.words import Words, rolling_hashes
 from quotelake.tasks import ship_with_tasks
@@ -50,10 +50,8 @@ _RARE_WORD_BYTES = 5
 _DOCUMENT = ["rank", "version"]
 _PLACE = [*_DOCUMENT, "position"]
 _SEEDS = "seed long, rank long, version long, position int, runs binary"
-_MATCHES = (
-    "here struct<rank long, version long, position int>, there struct<rank long, version long, position int>, "
-    "open_key long, asks boolean, offers boolean"
-)
+_PLACE_TYPE = "struct<rank long, version long, position int>"
+_MATCHES = f"here {_PLACE_TYPE}, there {_PLACE_TYPE}, open_key long, asks boolean, offers boolean"
 _EXCERPTS = "rank long, version long, source_id long, start long, words binary, seeds binary"
 _PASSAGE = pa.struct(
     [(name, pa.int64()) for name in ("start", "end", "source_id", "source_start", "source_end", "edits")]
@@ -88,7 +86,8 @@ def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRul
 
     Earlier means a lower ``doc_id``, so a passage stays in its first document; null ids come last, and
     a hash of the text breaks ties. Rows with the same id and text are one document, and repeats within
-    one document stay. Null, empty and short texts are returned as they are.
+    one document stay. Null, empty and short texts are returned as they are, long ones are searched
+    whole, and an empty table stays empty.
     """
     keyed = documents.select(
         F.coalesce("doc_id", F.lit(_LAST_RANK)).alias("rank"),
@@ -144,6 +143,7 @@ def _matches(keyed: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    """Each text's minimizers, with 32-bit hashes of the ``runs`` of ``min_words`` that begin with them."""
     for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         words = Words.of(pc.ascii_lower(batch["text"]))
         owner, starts = words.windows(rules.seed_words + rules.seed_spacing - 1)
@@ -179,6 +179,11 @@ def _minimizers(seeds: np.ndarray, words: Words, rules: PassageRules) -> np.ndar
 
 
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match each sorted seed, and each of its runs, with its last occurrence in the document before.
+
+    A batch's first and last seed may continue in other batches. There, each key's first document
+    ``asks`` for a partner and its last occurrence ``offers`` to be one, under an ``open_key``.
+    """
     without_repeats = (batch.filter(changes(*columns_of(batch, "seed", *_PLACE))) for batch in batches)
     for batch in whole_groups(without_repeats, "seed", *_DOCUMENT):
         seed, rank, version = columns_of(batch, "seed", *_DOCUMENT)
@@ -201,13 +206,14 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, there = np.divmod(np.unique(row[~asks] * len(batch) + row[head[~asks] - 1]), len(batch))
         yield _match_rows(here=places.take(here), there=places.take(there))
         ends = np.flatnonzero(continued[row] & (asks | offers))
-        open_key = seed[row[ends]] ^ run[ends]
-        yield _match_rows(here=places.take(row[ends]), open_key=open_key, asks=asks[ends], offers=offers[ends])
+        key = seed[row[ends]] ^ run[ends]
+        yield _match_rows(here=places.take(row[ends]), open_key=key, asks=asks[ends], offers=offers[ends])
 
 
 def _match_rows(here: pa.Array, **given: pa.Array | np.ndarray) -> pa.RecordBatch:
     types = {"there": here.type, "open_key": pa.int64(), "asks": pa.bool_(), "offers": pa.bool_()}
-    return pa.record_batch({"here": here} | {name: pa.nulls(len(here), types[name]) for name in types} | given)
+    nulls = {name: pa.nulls(len(here), kind) for name, kind in types.items()}
+    return pa.record_batch({"here": here} | nulls | given)
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
@@ -218,7 +224,8 @@ def _excerpts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterato
         requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
         owners = np.repeat(np.arange(len(batch)), batch["requests"].value_lengths())
         names = ["owner", *_DOCUMENT, "source_position", "position"]
-        requests = requests.append_column("owner", pa.array(owners)).sort_by([(n, "ascending") for n in names])
+        requests = requests.append_column("owner", pa.array(owners))
+        requests = requests.sort_by([(name, "ascending") for name in names])
         owner, rank, version, there, here = columns_of(requests, *names)
 
         apart = np.cumsum(np.diff(there, prepend=0) > 2 * flank)
@@ -274,11 +281,11 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
         words, source = codes[near].tolist(), np.frombuffer(excerpt["words"], np.uint32).tolist()
         if _pairs_found(words, source) < min_pairs or _pairs_found(source, words) < min_pairs:
             continue
-        matches = maximal_matches(words, source, ((here - low, there) for here, there in seeds))
-        matches = without_redundant(matches, rules.min_words)
-        open_chains = (chain for chain in chains(matches) if not covered[chain[0].start : chain[-1].end].all())
-        for alignment in (part for chain in open_chains for part in align(words, source, chain)):
-            for start, end, *there, edits in similar_stretches(alignment, rules.min_words, rules.min_similarity):
+        matches = chaining.maximal_matches(words, source, ((here - low, there) for here, there in seeds))
+        for chain in chaining.chains(chaining.without_redundant(matches, rules.min_words)):
+            if covered[chain[0].start : chain[-1].end].all():
+                continue
+            for start, end, *there, edits in _stretches(words, source, chain, rules):
                 if not covered[start:end].all():
                     covered[start:end] = True
                     origin = (excerpt["start"] + position for position in there)
@@ -286,6 +293,13 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
     return passages, removed
 
 
+def _stretches(
+    words: list[int], source: list[int], chain: list[chaining.Match], rules: PassageRules
+) -> Iterator[chaining.Stretch]:
+    for alignment in chaining.align(words, source, chain):
+        yield from chaining.similar_stretches(alignment, rules.min_words, rules.min_similarity)
+
+
 def _pairs_found(words: list[int], others: list[int]) -> int:
     return sum(map(set(pairwise(others)).__contains__, pairwise(words)))
 

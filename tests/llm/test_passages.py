@@ -105,6 +105,19 @@ def test_a_passage_with_edits_goes_and_a_shorter_one_stays(spark):
     assert [tuple(one) for one in second.passages] == [(30, 149, 0, 0, 120, 6)]
 
 
+def test_nearly_all_short_passages_with_an_edit_in_ten_words_are_found(spark):
+    rng, texts = random.Random(6), []
+    for seed in range(200):
+        passage = invented_words(70, seed)
+        edited = [[word] for word in passage]
+        for at in rng.sample(range(70), 7):
+            edited[at] = rng.choice([[], ["new"], [passage[at], "new"]])
+        texts += [passage, list(itertools.chain(*edited))]
+    rows = cut(spark, *texts)
+    assert not any(row.removed_words for row in rows[::2])
+    assert sum(row.removed_words >= 50 for row in rows[1::2]) >= 194
+
+
 def test_own_text_between_two_shared_passages_stays(spark):
     shared, own = invented_words(600, 1), invented_words(30, 2)
     _, second = cut(spark, shared, [*shared[:300], *own, *shared[330:]])
