@@ -57,20 +57,26 @@ _SECRET = (
     rf"""|(?=[A-Za-z_+/-]{{0,63}}+\d|[a-f]{{16}})(?<=(?i:{"|".join(SECRET_LABELS)})["']? ?[=:] ?["']?)"""
     r"[\w+/-]{8,}+"
 )
-_STRUCTURED = "|".join([*_SHAPES.values(), _SECRET])
+_STRUCTURED = f"(?:{'|'.join(_SHAPES.values())}|{_SECRET})"
 
 _NAME_WORD = r"(?:O'|Mc|Mac)?[\p{Lu}&&[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]]\p{Ll}{1,40}+"
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
+_CAPITALISED_PAIR = rf"\p{{Lu}}\p{{Ll}}{{1,12}}+(?:[ -]|\. (?<={_TITLE}\. ))\p{{Lu}}"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.?[ -]\p{{Lu}})(?:(?:{_TITLE}\.? ){{1,3}}+|(?={_GIVEN}[ -]{_NAME_WORD}))"
+    rf"(?={_CAPITALISED_PAIR})(?:(?:{_TITLE}\.? ){{1,3}}+|(?={_GIVEN}[ -]{_NAME_WORD}))"
     rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}){_WORD_END}"
 )
 
 
 def may_mention(text: Column) -> Column:
-    """False for a text that has no entity at all, such as a null one."""
-    return F.coalesce(text.rlike(f"{_WORD_START}(?:{_STRUCTURED}|{_PERSON})"), F.lit(False))
+    """False for a text that has no entity at all, such as a null one.
+
+    The full patterns are tried at every word, so a quick scan for something they need comes first.
+    """
+    structured = (text.rlike("[0-9@=:]") | text.rlike("[A-Z]{16}")) & text.rlike(_WORD_START + _STRUCTURED)
+    person = text.rlike(_CAPITALISED_PAIR) & text.rlike(_WORD_START + _PERSON)
+    return F.coalesce(structured | person, F.lit(False))
 
 
 def person_words(text: Column) -> Column:
