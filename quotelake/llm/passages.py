@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from quotelake.llm import chaining
 from quotelake.llm.arrays import (
     by_slices,
     changes,
@@ -36,6 +35,15 @@ from quotelake.llm.arrays import (
     to_buffers,
     whole_groups,
 )
+from quotelake.llm.chaining import (
+    Match,
+    Stretch,
+    align,
+    chains,
+    maximal_matches,
+    similar_stretches,
+    without_redundant,
+)
 from quotelake.llm.corpus import recount_characters, store
 from quotelake.llm.words import Words, rolling_hashes
 from quotelake.tasks import ship_with_tasks
@@ -281,8 +289,8 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
         words, source = codes[near].tolist(), np.frombuffer(excerpt["words"], np.uint32).tolist()
         if _pairs_found(words, source) < min_pairs or _pairs_found(source, words) < min_pairs:
             continue
-        matches = chaining.maximal_matches(words, source, ((here - low, there) for here, there in seeds))
-        for chain in chaining.chains(chaining.without_redundant(matches, rules.min_words)):
+        matches = maximal_matches(words, source, ((here - low, there) for here, there in seeds))
+        for chain in chains(without_redundant(matches, rules.min_words)):
             if covered[chain[0].start : chain[-1].end].all():
                 continue
             for start, end, *there, edits in _stretches(words, source, chain, rules):
@@ -294,10 +302,10 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
 
 
 def _stretches(
-    words: list[int], source: list[int], chain: list[chaining.Match], rules: PassageRules
-) -> Iterator[chaining.Stretch]:
-    for alignment in chaining.align(words, source, chain):
-        yield from chaining.similar_stretches(alignment, rules.min_words, rules.min_similarity)
+    words: list[int], source: list[int], chain: list[Match], rules: PassageRules
+) -> Iterator[Stretch]:
+    for alignment in align(words, source, chain):
+        yield from similar_stretches(alignment, rules.min_words, rules.min_similarity)
 
 
 def _pairs_found(words: list[int], others: list[int]) -> int:
