@@ -3,7 +3,6 @@
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Self
 from urllib.parse import urlsplit
 
 import pyarrow.fs
@@ -32,14 +31,6 @@ class DirectFolder:
     root: str
     settings: Mapping[str, str] = field(repr=False)
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> Self:
-        """Mount points such as those of ``viewfs`` are resolved here. The folder must exist."""
-        file_system, location = files.locate(spark, folder)
-        root = file_system.resolvePath(location).toString()
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        return cls(root, {} if root.startswith("file:") else dict(configuration.getPropsWithPrefix("")))
-
     def connect(self) -> pyarrow.fs.FileSystem:
         """Any scheme but ``file`` and those of S3 is served by Hadoop's own client, through libhdfs."""
         scheme, authority = urlsplit(self.root)[:2]
@@ -63,3 +54,13 @@ class DirectFolder:
         if not path.startswith(f"{base}/"):
             raise ValueError(f"{relative} lies outside the raw zone.")
         return path
+
+
+def direct_folder(spark: SparkSession, folder: str) -> DirectFolder:
+    """Mount points such as those of ``viewfs`` are resolved here. The folder must exist."""
+    file_system, location = files.locate(spark, folder)
+    root = file_system.resolvePath(location).toString()
+    if root.startswith("file:"):
+        return DirectFolder(root, {})
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return DirectFolder(root, dict(configuration.getPropsWithPrefix("")))

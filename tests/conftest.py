@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         settings={
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # As on a cluster, workers cannot import the package from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from quotelake.sources import files
 from quotelake.workspace import materialize, new_folder, scratch, shared_root
 
 
@@ -29,3 +30,9 @@ def test_a_scratch_block_removes_only_what_was_made_within_it(spark):
     kept += stored_files(materialize(spark.range(3), "after"))
     assert {path.exists() for path in kept} == {True}
     assert {path.exists() for path in removed} == {False}
+
+
+def test_what_is_materialized_outside_a_block_goes_when_the_application_ends(spark):
+    folder = stored_files(materialize(spark.range(3), "returned"))[0].parent
+    file_system, location = files.locate(spark, str(folder))
+    assert file_system.cancelDeleteOnExit(location)
