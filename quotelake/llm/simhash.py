@@ -33,6 +33,7 @@ HASH_SEED = 42
 # by chance even among billions.
 SHARED_BLOCKS = 3
 
+_SIGNED_BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
 _BITS_OF_BYTES = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
 
 
@@ -128,7 +129,7 @@ def _classes(documents: DataFrame, shingle_words: int, max_distance: int, bucket
 
 def _finer_masks(mask: int, max_distance: int, shared: int) -> list[int]:
     """Extend ``mask`` by every choice of ``shared`` blocks out of the bits that it leaves free."""
-    free = [1 << bit for bit in range(63) if not mask >> bit & 1] + [-(1 << 63)] * (mask >= 0)
+    free = [bit for bit in _SIGNED_BITS if not mask & bit]
     count = max_distance + shared
     blocks = [sum(free[index::count]) for index in range(count)]
     return [mask + sum(chosen) for chosen in itertools.combinations(blocks, shared)]
