@@ -1,7 +1,7 @@
 """Reject documents that are too short, repeat themselves, or are unlike their language and source.
 
 Two fixed rules come first. The documents that pass them are described by a few shares, and each language
-and source gets its own robust estimate of what is usual. A source of tables or of code is thereby judged
+and source gets its own robust estimate of what is usual. A source of tables or of code is thereby assessed
 by its own standard, and junk cannot move the standard as long as it is less than half of a source.
 """
 
@@ -52,7 +52,7 @@ def text_statistics(text: Column | str) -> Column:
     return statistics(text)
 
 
-def judge_quality(
+def assess_quality(
     documents: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, confidence: float = 0.9999
 ) -> DataFrame:
     """Per input row: ``doc_id``, its ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
@@ -72,7 +72,7 @@ def judge_quality(
 def drop_low_quality(
     documents: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, confidence: float = 0.9999
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
+    """The rows that ``assess_quality`` keeps, with all their columns."""
     verdicts = _verdicts(documents, min_words, max_repeat_percent, confidence)
     rejected = store(verdicts.where(~F.col("kept")).select("key").distinct(), "rejected")
     keyed = documents.select(document_key(_group()).alias("key"), F.struct("*").alias("row"))
@@ -112,9 +112,9 @@ def _verdicts(documents: DataFrame, min_words: int, max_repeat_percent: int, con
     features, floors = zip(*_features())
     measured = robust_distances(rows.where(~F.col("base_failed")), features, floors, "key.version", "row")
     usual = F.col("distance") <= chi_square_quantile(confidence, len(features))
-    judged = measured.withColumns({"kept": usual, "distance": F.sqrt("distance")})
+    assessed = measured.withColumns({"kept": usual, "distance": F.sqrt("distance")})
     rejected = rows.where("base_failed").withColumn("kept", F.lit(False))
-    return judged.unionByName(rejected, allowMissingColumns=True)
+    return assessed.unionByName(rejected, allowMissingColumns=True)
 
 
 def _statistics(texts: pa.Array) -> pa.Array:

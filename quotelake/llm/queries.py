@@ -65,7 +65,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, its distance from its language and source, and whether it is kept."""
-    verdicts = quality.judge_quality(load(spark, data_dir, "documents"))
+    verdicts = quality.assess_quality(load(spark, data_dir, "documents"))
     leading = ["doc_id", *quality.STATISTICS[:5], "base_failed", "kept"]
     return verdicts.select(*leading, *(name for name in verdicts.columns if name not in leading))
 

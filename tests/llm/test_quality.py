@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.llm import queries
 from quotelake.llm.corpus import store
 from quotelake.llm.outliers import chi_square_quantile, robust_distances
-from quotelake.llm.quality import STATISTICS, drop_low_quality, judge_quality
+from quotelake.llm.quality import STATISTICS, assess_quality, drop_low_quality
 from tests.llm.support import documents, in_any_order, odd_documents, prose, rows_of, words_of
 
 BASE = ("doc_id", *STATISTICS[:5], "base_failed")
@@ -45,7 +45,7 @@ def test_the_query_counts_exactly_and_agrees_with_labels_that_it_never_sees(spar
 
 def test_odd_rows(spark):
     rows = [*odd_documents(), (20, "a b c\na b c\n\n \na b c \nx\r\nx\n#<é>"), (21, "a b c"), (22, "a b c")]
-    verdicts = judge_quality(documents(spark, rows, clashing=True))
+    verdicts = assess_quality(documents(spark, rows, clashing=True))
     assert rows_of(verdicts, *BASE) == in_any_order(itertools.starmap(brute_force, rows))
 
 
