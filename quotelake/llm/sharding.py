@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import changes, columns_of, offsets_of
 from quotelake.llm.corpus import store
+from quotelake.operators.skew import HotKeys
 from quotelake.session import shuffle_partitions
 from quotelake.tasks import ship_with_tasks
 
@@ -47,9 +48,9 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.01, se
     more. A record larger than a shard counts as exactly one shard, so that it leaves no other empty.
     Equal texts stay together unless they outweigh both the largest record and that tolerance.
 
-    A null text is an empty one. Null and repeated ids and repeated rows are records like any other;
-    rows with the same id and text may swap slots between runs. Columns named ``shard`` or ``slot`` are
-    replaced. With fewer rows than shards, some shards are empty.
+    A null text is an empty one. Null and repeated ids and repeated rows are records like any other, but
+    only unique ids make the result the same in every run. Columns named ``shard`` or ``slot`` are
+    replaced and all others kept. With fewer rows than shards, or none, shards stay empty.
     """
     spark = documents.sparkSession
     keyed = documents.select(
@@ -58,6 +59,10 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.01, se
         record_size().alias("size"),
         F.struct("*").alias("row"),
     )
+    if hot := HotKeys.find(keyed, "tie"):
+        # The rows of a hot id get ties of their own, stored so that they hold, and can then be split.
+        numbered = keyed.where(hot.is_hot()).withColumn("tie", F.monotonically_increasing_id())
+        keyed = keyed.where(~hot.is_hot()).union(store(numbered, "numbered"))
     keys = keyed.groupBy("group", "tie").agg(F.count("*").alias("rows"), F.max("size").alias("size"))
     keys = store(keys, "keys")
     if keys.isEmpty():

@@ -1,8 +1,9 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from quotelake.llm import queries
 from quotelake.llm.sharding import assign_shards, write_shards
@@ -54,6 +55,13 @@ def test_large_groups_are_divided_and_small_ones_stay_together(spark):
     assert len({(text, shard) for shard, _, text, _ in results[0] if text and text[0].isdigit()}) == 3000
 
 
+def test_a_flood_of_one_row_is_spread_over_the_tasks(spark, tiny_pieces):
+    rows = [(doc_id, f"{doc_id:08}") for doc_id in range(4000)] + [(None, "the same")] * 4000
+    placed = rows_of(assign_shards(documents(spark, rows), 5), "shard", "slot", F.spark_partition_id())
+    assert_balanced([(shard, slot, 24) for shard, slot, _ in placed], 5)
+    assert max(Counter(task for _, _, task in placed).values()) < len(rows) / 5
+
+
 def test_odd_rows_keep_their_columns_and_a_huge_one_leaves_no_shard_empty(spark, tmp_path):
     given = documents(spark, odd_documents(), clashing=True)
     write_shards(assign_shards(given.selectExpr("*", "'old' AS slot"), 5), str(tmp_path / "shards"))
