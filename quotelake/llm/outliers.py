@@ -32,6 +32,9 @@ ship_with_tasks(__name__)
 STEPS_PER_FLOOR = 32
 SHELLS_PER_E_FOLD = 64
 
+# A large group is salted into pieces of at least this many rows when it is joined with its estimate.
+MIN_PIECE_ROWS = 64
+
 # A group is settled once a step lowers the logarithm of its determinant by less than this.
 MIN_GAIN = 0.01
 PLAUSIBLE_SHARE = 0.975
@@ -55,7 +58,7 @@ def robust_distances(
     everything = rows.withColumns(dict(zip(names, scaled)))
     distinct = everything.select("group", F.col(identity).alias(spread_by), *names).distinct()
     points = store(distinct, "points")
-    hot = HotKeys.find(rows, "group")
+    hot = HotKeys.find(rows, "group", floor=MIN_PIECE_ROWS)
 
     def measured(models: DataFrame, which: DataFrame = points) -> DataFrame:
         return salted_join(which, models, ["group"], hot, spread_by).withColumn("distance", _distance(names))
