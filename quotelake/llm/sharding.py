@@ -133,7 +133,9 @@ def _split(keys: DataFrame, shards: int, tasks: int, tolerance: float) -> _Range
     aim = total / max(RANGES_PER_SHARD * shards, RANGES_PER_TASK * tasks)
     for attempt in itertools.count():
         limit = np.full(len(ranges.low), OVERFULL * aim)
-        limit[ranges.shard_ends(shards)[0]] = min(OVERFULL * aim, tolerance * total / shards)
+        # A shard's end is sought more finely only once it lies in a range of the usual size.
+        ends, _ = ranges.shard_ends(shards)
+        limit[ends[ranges.weight[ends] <= OVERFULL * aim]] = tolerance * total / shards
         mixed = ranges.low["group"] != ranges.high["group"]
         divisible = mixed | ((ranges.low != ranges.high) & (ranges.weight > ranges.heaviest.max()))
         overfull = divisible & (ranges.weight > limit)
@@ -165,10 +167,11 @@ def _sample_splitters(keys: DataFrame, ranges: _Ranges, parts: np.ndarray, attem
         keys.withColumn("range", _range_of(ranges.low))
         .join(F.broadcast(table), "range")
         .where(chance < F.col("weight") * F.col("rate"))
+        .select("range", "group", "tie", "weight")
         .toArrow()
         .sort_by([("group", "ascending"), ("tie", "ascending")])
     )
-    home, group, tie, weight = columns_of(sample, "range", "group", "tie", "weight")
+    home, group, tie, weight = columns_of(sample, *sample.column_names)
     stands_for = np.maximum(weight * rates[home], 1)
     chosen = changes(home, np.cumsum(stands_for) // SAMPLES_PER_RANGE)
     low, high, group, tie = ranges.low[home[chosen]], ranges.high[home[chosen]], group[chosen], tie[chosen]
