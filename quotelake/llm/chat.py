@@ -37,30 +37,33 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False, batch_chars
     are ignored, and an empty table gives no row. No text is shortened, so a conversation has to fit into
     one row, as its last example does in any case.
 
-    The examples of a conversation grow with the square of its length. Those beyond its first
-    ``batch_chars`` characters of output are dealt out to other tasks, in batches of that size.
+    The examples of a conversation grow with the square of its length. If they take more than one batch
+    of about ``batch_chars`` characters, the batches are dealt out to several tasks, and the column
+    ``spread`` is true for all of them. Every other conversation is expanded where it was gathered.
     """
     transcripts = _transcripts(turns, keep_unanswered)
     targets = F.size("targets")
     per_batch = F.greatest(F.floor(batch_chars / F.length("transcript")), F.ceil(F.sqrt(targets)), F.lit(1))
     sized = transcripts.withColumn("per_batch", per_batch.cast("int"))
-    later = F.explode(F.sequence("per_batch", targets - 1, "per_batch"))
+    is_long = targets > F.col("per_batch")
+    in_place = sized.where(~is_long).withColumns({"first": F.lit(0), "spread": F.lit(False)})
     dealt = (
-        sized.where(targets > F.col("per_batch"))
-        .withColumn("first", later)
+        sized.where(is_long)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), targets - 1, "per_batch")))
+        .withColumn("spread", F.lit(True))
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
     )
     batch = F.posexplode(F.slice("targets", F.col("first") + 1, F.col("per_batch")))
     return (
-        sized.withColumn("first", F.lit(0))
-        .union(dealt)
-        .select("conv_id", "transcript", "first", batch.alias("index", "target"))
+        in_place.unionByName(dealt)
+        .select("conv_id", "transcript", "first", "spread", batch.alias("index", "target"))
         .select(
             "conv_id",
             (F.col("first") + F.col("index")).alias("example"),
             F.left("transcript", "target.end").alias("formatted"),
             "target.loss_start",
             "target.loss_end",
+            "spread",
         )
     )
 
@@ -90,6 +93,11 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     of the longest example. ``loss_chars`` and ``loss_sha256`` cover all trainable text in order, and
     ``formatted_chars`` is the length of all ``n_examples`` together.
     """
+    # Taken apart, the conversations that were not spread are still grouped and need no second shuffle.
+    return _digests(examples.where(~F.col("spread"))).union(_digests(examples.where("spread")))
+
+
+def _digests(examples: DataFrame) -> DataFrame:
     gathered = examples.groupBy("conv_id").agg(
         F.max_by("formatted", "example").alias("longest"),
         F.sort_array(F.collect_list(F.struct("example", trainable_text().alias("text")))).alias("replies"),

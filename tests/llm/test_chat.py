@@ -47,7 +47,8 @@ def hostile_rows():
 def test_the_template(spark):
     rows = [(1, 2, "user", "Bye"), (1, 1, "assistant", "a <|b"), (1, 0, "user", "Hi"), (2, 0, "user", "?")]
     formatted = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\na <\\|b<|im_end|>\n"
-    assert rows_of(expand_examples(spark.createDataFrame(rows, TURNS))) == [(1, 0, formatted, 52, 58)]
+    examples = expand_examples(spark.createDataFrame(rows, TURNS))
+    assert rows_of(examples) == [(1, 0, formatted, 52, 58, False)]
 
 
 def test_each_reply_is_trained_once_with_all_turns_before_it(spark):
@@ -77,3 +78,19 @@ def test_the_table_of_conversations_needs_no_python(spark, data_root):
 
 def test_an_empty_table(spark):
     assert conversation_digests(expand_examples(spark.createDataFrame([], TURNS))).collect() == []
+
+
+def test_one_long_conversation_does_not_move_the_short_ones_again(spark):
+    # Fifty conversations of two, and conversation 0 of a hundred.
+    turns = spark.range(200).selectExpr(
+        "if(id < 100, 0, id div 2) AS conv_id",
+        "id AS turn",
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "'hello' AS text",
+    )
+    examples = expand_examples(turns, batch_chars=1000)
+    assert rows_of(examples.where("spread"), "conv_id") == [(0,)] * 50
+    digests = conversation_digests(examples)
+    assert dict(rows_of(digests, "conv_id", "n_examples")) == {0: 50} | dict.fromkeys(range(50, 100), 1)
+    short_branch = digests._jdf.queryExecution().executedPlan().initialPlan().children().head().toString()
+    assert short_branch.count("Exchange") == 1 and "max_by" in short_branch
