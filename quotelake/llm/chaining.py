@@ -11,6 +11,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 from quotelake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -69,6 +71,31 @@ class FenwickMax:
         return best
 
 
+def cover(
+    words: Sequence,
+    source: Sequence,
+    seeds: Iterable[tuple[int, int]],
+    covered: np.ndarray,
+    min_words: int,
+    min_similarity: float,
+) -> Iterator[Stretch]:
+    """The similar stretches around the seeds that add words to ``covered``, in which they are marked."""
+    matches = without_redundant(maximal_matches(words, source, seeds), min_words)
+    for chain in chains(matches):
+        if covered[chain[0].start : chain[-1].end].all():
+            continue
+        for alignment in align(words, source, chain):
+            for stretch in similar_stretches(alignment, min_words, min_similarity):
+                if not covered[stretch.start : stretch.end].all():
+                    covered[stretch.start : stretch.end] = True
+                    yield stretch
+
+
+def min_shared_pairs(min_words: int, min_similarity: float) -> int:
+    """An edit spoils two pairs of adjacent words at most, so a stretch keeps at least this many."""
+    return int(min_words * (2 * min_similarity - 1)) - 1
+
+
 def maximal_matches(words: Sequence, source: Sequence, seeds: Iterable[tuple[int, int]]) -> list[Match]:
     """The exact matches around seeds, given as positions in both sequences, in the order of their start."""
     matches, reached = [], {}
@@ -155,7 +182,7 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> Iterator
 
 def similar_stretches(alignment: Sequence[Match], min_words: int, min_similarity: float) -> Iterator[Stretch]:
     """The longest parts of an alignment with enough words, and at most ``1 - min_similarity`` edits each."""
-    gaps = (right.start - left.end + max(0, right.shift - left.shift) for left, right in pairwise(alignment))
+    gaps = (_gap_size(left, right) for left, right in pairwise(alignment))
     edits = list(accumulate(gaps, initial=0))
     allowance = 1 - min_similarity + 1e-9
     debts = [spent - allowance * match.end for match, spent in zip(alignment, edits)]
@@ -170,6 +197,29 @@ def similar_stretches(alignment: Sequence[Match], min_words: int, min_similarity
             yield Stretch(first.start, last.end, first.start + first.shift, last.end + last.shift, spent)
 
 
+def lengthened(words: Sequence, source: Sequence, stretch: Stretch, min_similarity: float) -> Stretch:
+    """A stretch, aligned beyond both its ends for as long as that pays and it stays similar enough."""
+
+    def reach(beyond: Sequence, source_beyond: Sequence, length: int, edits: int) -> tuple[int, int, int]:
+        best = 0, 0, edits
+        for left, right in pairwise([Match(0, 0, 0), *_extend(beyond, source_beyond)[0]]):
+            edits += _gap_size(left, right)
+            if edits <= (1 - min_similarity + 1e-9) * (length + right.end):
+                best = right.end, right.end + right.shift, edits
+        return best
+
+    start, end, source_start, source_end, edits = stretch
+    ahead, source_ahead, edits = reach(words[end:], source[source_end:], end - start, edits)
+    end, source_end = end + ahead, source_end + source_ahead
+    back, source_back, edits = reach(words[:start][::-1], source[:source_start][::-1], end - start, edits)
+    return Stretch(start - back, end, source_start - source_back, source_end, edits)
+
+
+def _gap_size(left: Match, right: Match) -> int:
+    """The words between two matches, in the sequence that has more of them."""
+    return right.start - left.end + max(0, right.shift - left.shift)
+
+
 def _slide(words: Sequence, source: Sequence, position: int, shift: int) -> int:
     limit = min(len(words), len(source) - shift)
     while position < limit and words[position] == source[position + shift]:

@@ -4,11 +4,13 @@
 2. Seeds are sorted, and each is joined with its occurrence in the closest earlier document. A passage
    with a million copies thus gives a million matches, and no document is everybody's source.
 3. Each source sends the words around its matches to the documents that matched it.
-4. There the matches are chained and aligned, see ``chaining``, and the passages are cut out.
+4. There the matches are chained and aligned, see ``chaining``.
+5. A seed that still has uncovered words near it is compared with all its earlier occurrences, see
+   ``partners``. What that adds is followed to its ends, and then all passages are cut out.
 
 The closest occurrence of a seed may share too little to count, and hide one that shares enough. So each
 seed also carries a hash of every run of ``min_words`` words whose first minimizer it is, and is joined
-with the closest earlier occurrence of each such run too. No exact repeat depends on luck.
+with the closest earlier occurrence of each such run too. That settles every exact repeat before step 5.
 """
 
 from collections.abc import Iterator
@@ -35,17 +37,11 @@ from quotelake.llm.arrays import (
     to_buffers,
     whole_groups,
 )
-from quotelake.llm.chaining import (
-    Match,
-    Stretch,
-    align,
-    chains,
-    maximal_matches,
-    similar_stretches,
-    without_redundant,
-)
+from quotelake.llm.chaining import Stretch, cover, lengthened, min_shared_pairs
 from quotelake.llm.corpus import recount_characters, store
+from quotelake.llm.partners import further_stretches
 from quotelake.llm.words import Words, rolling_hashes
+from quotelake.session import shuffle_partitions
 from quotelake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,15 +51,29 @@ _LAST_RANK = np.iinfo(np.int64).max
 # Common words are short. Runs with fewer bytes per word are picked as seeds only where no other is near.
 _RARE_WORD_BYTES = 5
 
+# The occurrences of a seed are dealt into lots of about this size. Each two lots meet in a tile.
+_LOT_SIZE = 8192
+
 _DOCUMENT = ["rank", "version"]
 _PLACE = [*_DOCUMENT, "position"]
 _SEEDS = "seed long, rank long, version long, position int, runs binary"
 _PLACE_TYPE = "struct<rank long, version long, position int>"
-_MATCHES = f"here {_PLACE_TYPE}, there {_PLACE_TYPE}, open_key long, asks boolean, offers boolean"
-_EXCERPTS = "rank long, version long, source_id long, start long, words binary, seeds binary"
+_MATCHES = f"here {_PLACE_TYPE}, there {_PLACE_TYPE}, open_key long, asks boolean, offers boolean, seed long"
+_EXCERPTS = (
+    "rank long, version long, source_id long, source_version long, start long, words binary, seeds binary"
+)
+_CONTEXTS = (
+    "seed long, lots int, position int, rank long, version long, n_words long, words binary, covered binary"
+)
+_PAIR = [*_DOCUMENT, "n_words", "source_rank", "source_version"]
+_STRETCH = pa.struct([(name, pa.int64()) for name in (*_PAIR, *Stretch._fields)])
 _PASSAGE = pa.struct(
     [(name, pa.int64()) for name in ("start", "end", "source_id", "source_start", "source_end", "edits")]
 )
+_RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+_FOUND = pa.struct(
+    [("passages", pa.list_(_PASSAGE)), ("uncovered", pa.list_(_RANGE)), ("unfinished", pa.list_(_STRETCH))]
+)
 _OUTCOME = pa.struct([("text", pa.string()), ("removed_words", pa.int64()), ("passages", pa.list_(_PASSAGE))])
 
 
@@ -102,37 +112,29 @@ def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRul
         F.xxhash64("text").alias("version"),
         F.struct("*").alias("row"),
     )
-    # Both joins take whole rows, so that Spark shuffles the documents once and reuses the result.
-    requests = _matches(keyed, rules).groupBy("there.rank", "there.version")
-    request = F.struct("here.*", F.col("there.position").alias("source_position"))
-    excerpts = (
-        keyed.join(requests.agg(F.collect_set(request).alias("requests")).hint("merge"), _DOCUMENT)
-        .mapInArrow(partial(_excerpts, rules=rules), _EXCERPTS)
-        .groupBy(_DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.struct("source_id", "start", "words", "seeds"))).alias("excerpts"))
-    )
+    paired = _paired_seeds(keyed, rules)
+    closest = store(_from_closest(keyed, paired, rules), "closest")
+    further = _from_all_earlier(keyed, paired, closest, rules).union(closest.select(F.inline("unfinished")))
+    further = _with_sources(keyed, store(further, "further"))
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
-    def cut(texts: pa.Array, offered: pa.Array) -> pa.Array:
-        return by_slices(partial(_cut, rules=rules), texts, offered)
+    def cut(texts: pa.Array, passages: pa.Array, more: pa.Array) -> pa.Array:
+        return by_slices(partial(_cut, rules=rules), texts, passages, more)
 
-    outcome = cut(F.when(F.isnotnull("excerpts"), F.col("row.text")), "excerpts")
+    found = closest.select(*_DOCUMENT, "passages").join(further, _DOCUMENT, "full")
+    text = F.when(F.isnotnull("passages") | F.isnotnull("further"), F.col("row.text"))
     updated = (
         F.col("row")
         .withField("text", F.coalesce("outcome.text", "row.text"))
         .withField("removed_words", F.col("outcome.removed_words"))
         .withField("passages", F.col("outcome.passages"))
     )
-    joined = keyed.join(excerpts.hint("merge"), _DOCUMENT, "left").withColumn("outcome", outcome)
+    joined = keyed.join(found, _DOCUMENT, "left").withColumn("outcome", cut(text, "passages", "further"))
     return recount_characters(joined.select(updated.alias("row")).select("row.*"), F.col("removed_words") > 0)
 
 
-def _matches(keyed: DataFrame, rules: PassageRules) -> DataFrame:
-    """Pairs of a seed's place ``here`` and its place ``there``, in the closest earlier document.
-
-    Sorting by range spreads a hot seed over many tasks. Each batch pairs up what it can, and a second
-    step pairs the first occurrences in a batch with the last ones of the batches before.
-    """
+def _paired_seeds(keyed: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stored result of ``_pair_up``. Sorting by range spreads a hot seed over many tasks."""
     paired = (
         keyed.select(*_DOCUMENT, "row.text")
         .mapInArrow(partial(_seeds, rules=rules), _SEEDS)
@@ -140,7 +142,110 @@ def _matches(keyed: DataFrame, rules: PassageRules) -> DataFrame:
         .sortWithinPartitions("seed", *_PLACE)
         .mapInArrow(_pair_up, _MATCHES)
     )
-    paired = store(paired, "matches")
+    return store(paired, "matches")
+
+
+def _from_closest(keyed: DataFrame, paired: DataFrame, rules: PassageRules) -> DataFrame:
+    """The documents with ``passages`` that the closest partners of their seeds hold, and what is left."""
+    # Both joins take whole rows, so that Spark shuffles the documents once and reuses the result.
+    texts = keyed.withColumn("row", F.struct("row.doc_id", "row.text"))
+    requests = _matches(paired).groupBy("there.rank", "there.version")
+    request = F.struct("here.*", F.col("there.position").alias("source_position"))
+    excerpt = F.struct("source_id", "source_version", "start", "words", "seeds")
+    excerpts = (
+        texts.join(requests.agg(F.collect_set(request).alias("requests")).hint("merge"), _DOCUMENT)
+        .mapInArrow(partial(_excerpts, rules=rules), _EXCERPTS)
+        .groupBy(_DOCUMENT)
+        .agg(F.sort_array(F.collect_set(excerpt)).alias("excerpts"))
+    )
+    schema = f"rank long, version long, found {from_arrow_type(_FOUND).simpleString()}"
+    found = texts.join(excerpts.hint("merge"), _DOCUMENT).mapInArrow(partial(_search, rules=rules), schema)
+    return found.select(*_DOCUMENT, "found.*").where(F.size("passages") > 0).distinct()
+
+
+def _from_all_earlier(
+    keyed: DataFrame, paired: DataFrame, closest: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The further stretches that any earlier occurrence of a seed leads to.
+
+    A document with an unfinished passage also gets each seed's first occurrence as a stretch to follow,
+    since an original may hold more of the passage than the words around any one seed show.
+    """
+    low, high = F.col("position") - rules.min_words, F.col("position") + rules.seed_words + rules.min_words
+    is_near = F.exists("uncovered", lambda words: (words["start"] < high) & (words["end"] > low))
+    n_words = F.get("unfinished", 0)["n_words"].alias("n_words")
+    places = (
+        paired.where(F.isnotnull("seed"))
+        .select("seed", "here.*")
+        .join(closest, _DOCUMENT, "left")
+        .select("seed", *_PLACE, F.coalesce(is_near, F.lit(True)).alias("asks"), n_words)
+    )
+    document = F.struct(*_DOCUMENT)
+    seeds = places.groupBy("seed").agg(
+        F.ceil(F.count("*") / _LOT_SIZE).cast("int").alias("lots"),
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.max(F.when(F.col("asks"), document)).alias("last_asking"),
+    )
+    places, first = places.join(seeds, "seed"), F.struct("first.rank", "first.version")
+    ranges = (F.col(name) + size for name in ("position", "first.position") for size in (0, rules.seed_words))
+    originals = places.where(F.isnotnull("n_words") & (first < document)).select(
+        *_DOCUMENT, "n_words", "first.rank", "first.version", *ranges, F.lit(0)
+    )
+    wanted = (
+        places.where(first < F.col("last_asking"))
+        .where(F.col("asks") | (document < F.col("last_asking")))
+        .groupBy(_DOCUMENT)
+        .agg(F.collect_set(F.struct("seed", "lots", "position")).alias("places"))
+        .join(closest.select(*_DOCUMENT, "passages"), _DOCUMENT, "left")
+    )
+    lot, other = F.col("lot"), F.col("other_lot")
+    return (
+        keyed.select(*_DOCUMENT, "row.text")
+        .join(wanted.hint("merge"), _DOCUMENT)
+        .mapInArrow(partial(_contexts, rules=rules), _CONTEXTS)
+        .withColumn("lot", F.pmod(F.xxhash64(*_PLACE), "lots"))
+        .withColumn("other_lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .withColumn("tile", F.least(lot, other) * F.col("lots") + F.greatest(lot, other))
+        .repartition(shuffle_partitions(keyed.sparkSession), "seed", "tile")
+        .sortWithinPartitions("seed", "tile", *_PLACE)
+        .mapInArrow(partial(further_stretches, rules=rules), from_arrow_type(_STRETCH))
+        .union(originals)
+    )
+
+
+def _with_sources(keyed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Per document, its ``further`` stretches with as much of each source as they could grow into."""
+
+    @F.arrow_udf("binary")
+    def codes(texts: pa.Array) -> pa.Array:
+        return by_slices(_codes_of, texts)
+
+    # A stretch takes fewer edits than it has words, so its source is less than twice as long.
+    start = F.greatest(F.array_min("stretches.source_start") - 2 * F.col("n_words"), F.lit(0))
+    size = F.array_max("stretches.source_end") + 2 * F.col("n_words") - start
+    excerpt = F.struct(
+        F.col("row.doc_id").cast("long").alias("source_id"),
+        start.alias("start"),
+        F.substring(codes("row.text"), (4 * start + 1).cast("int"), (4 * size).cast("int")).alias("words"),
+        F.sort_array("stretches").alias("stretches"),
+    )
+    names = {name: f"source_{name}" for name in _DOCUMENT}
+    return (
+        stretches.groupBy(_PAIR)
+        .agg(F.collect_set(F.struct(*Stretch._fields)).alias("stretches"))
+        .join(keyed.withColumnsRenamed(names), list(names.values()))
+        .select(*_DOCUMENT, excerpt.alias("excerpt"))
+        .groupBy(_DOCUMENT)
+        .agg(F.sort_array(F.collect_set("excerpt")).alias("further"))
+    )
+
+
+def _matches(paired: DataFrame) -> DataFrame:
+    """Pairs of a seed's place ``here`` and its place ``there``, in the closest earlier document.
+
+    Each batch has paired up what it could. This pairs the first occurrences in a batch with the last
+    ones of the batches before.
+    """
     earlier = Window.partitionBy("open_key").orderBy("here").rowsBetween(Window.unboundedPreceding, -1)
     stitched = (
         paired.where(F.isnotnull("open_key"))
@@ -191,6 +296,7 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A batch's first and last seed may continue in other batches. There, each key's first document
     ``asks`` for a partner and its last occurrence ``offers`` to be one, under an ``open_key``.
+    Where an occurrence may have several earlier ones, all are also listed under their ``seed``.
     """
     without_repeats = (batch.filter(changes(*columns_of(batch, "seed", *_PLACE))) for batch in batches)
     for batch in whole_groups(without_repeats, "seed", *_DOCUMENT):
@@ -216,11 +322,14 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.flatnonzero(continued[row] & (asks | offers))
         key = seed[row[ends]] ^ run[ends]
         yield _match_rows(here=places.take(row[ends]), open_key=key, asks=asks[ends], offers=offers[ends])
+        before_last = document < document[run_offsets(seed)[1:] - 1][group - 1]
+        listed = np.flatnonzero(continued | (np.bincount(group, before_last)[group] > 1))
+        yield _match_rows(here=places.take(listed), seed=seed[listed])
 
 
 def _match_rows(here: pa.Array, **given: pa.Array | np.ndarray) -> pa.RecordBatch:
     types = {"there": here.type, "open_key": pa.int64(), "asks": pa.bool_(), "offers": pa.bool_()}
-    nulls = {name: pa.nulls(len(here), kind) for name, kind in types.items()}
+    nulls = {name: pa.nulls(len(here), kind) for name, kind in (types | {"seed": pa.int64()}).items()}
     return pa.record_batch({"here": here} | nulls | given)
 
 
@@ -248,6 +357,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterato
                 "rank": rank[first],
                 "version": version[first],
                 "source_id": batch["row"].field("doc_id").take(source).cast(pa.int64()),
+                "source_version": batch["version"].take(source),
                 "start": start,
                 "words": from_buffers(_word_codes(words)[taken], offsets_of(end - start)).cast(pa.binary()),
                 "seeds": from_buffers(seeds.ravel(), 2 * borders).cast(pa.binary()),
@@ -256,29 +366,111 @@ def _excerpts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterato
 
 
 def _word_codes(words: Words) -> np.ndarray:
-    return words.hashes().astype(np.uint32)
+    """A 32-bit hash of each word. None is 0, which stands for no word."""
+    return np.maximum(words.hashes().astype(np.uint32), 1)
+
+
+def _search(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    """Each document's passages that its excerpts hold, and the ranges of words that they leave.
+
+    An edited passage next to such a range is ``unfinished``: it may go on beyond its excerpt.
+    """
+    for batch in (batch[rows] for batch in batches for rows in text_slices(batch["row"].field("text"))):
+        words = Words.of(pc.ascii_lower(batch["row"].field("text")))
+        texts, found = np.split(_word_codes(words), words.first[1:-1]), []
+        for codes, offered, *key in zip(texts, batch["excerpts"].to_pylist(), *columns_of(batch, *_DOCUMENT)):
+            passages, removed = _find_passages(codes, offered, rules)
+            unfinished = [
+                (*key, len(codes), _LAST_RANK if source_id is None else source_id, version, start, end, *rest)
+                for start, end, source_id, *rest, version in passages
+                if Stretch(start, end, *rest).edits and not removed[max(start - 1, 0) : end + 1].all()
+            ]
+            uncovered = list(map(tuple, _ranges(~removed).tolist())) if passages else None
+            found.append(([passage[:-1] for passage in passages], uncovered, unfinished))
+        yield batch.select(_DOCUMENT).append_column("found", pa.array(found, _FOUND))
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    """The words around each wanted seed, and which are ``covered``."""
+    around = np.arange(-rules.min_words, rules.seed_words + rules.min_words)
+    for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        words = Words.of(pc.ascii_lower(batch["text"]))
+        covered = np.zeros(len(words.starts), bool)
+        for first, passages in zip(words.first, batch["passages"].to_pylist()):
+            for passage in passages or []:
+                covered[first + passage["start"] : first + passage["end"]] = True
+        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        owner = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
+        positions = places["position"].to_numpy()[:, None] + around
+        inside = (positions >= 0) & (positions < words.counts[owner, None])
+        taken = (words.first[owner, None] + positions) * inside
+        codes, borders = _word_codes(words)[taken] * inside, np.arange(len(owner) + 1) * len(around)
+        yield pa.record_batch(
+            {
+                **{name: places[name] for name in places.column_names},
+                **{name: batch[name].take(owner) for name in _DOCUMENT},
+                "n_words": words.counts[owner],
+                "words": from_buffers(codes.ravel(), borders).cast(pa.binary()),
+                "covered": from_buffers((covered[taken] | ~inside).ravel(), borders).cast(pa.binary()),
+            }
+        )
 
 
-def _cut(texts: pa.Array, excerpts: pa.Array, rules: PassageRules) -> pa.Array:
-    words = Words.of(pc.ascii_lower(texts))
-    codes = _word_codes(words)
+def _codes_of(texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    words = Words.of(pc.ascii_lower(distinct.dictionary))
+    return from_buffers(_word_codes(words), words.first).cast(pa.binary()).take(distinct.indices)
+
+
+def _cut(texts: pa.Array, closest: pa.Array, further: pa.Array, rules: PassageRules) -> pa.Array:
+    words = Words.of(texts)
+    codes = _codes_of(pc.if_else(further.is_valid(), texts, ""))
     outcomes = [(None, 0, [])] * len(texts)
-    for index, offered in enumerate(excerpts.to_pylist()):
-        if offered:
+    for index, (found, excerpts) in enumerate(zip(closest.to_pylist(), further.to_pylist())):
+        if found or excerpts:
             own = slice(*words.first[index : index + 2])
-            passages, removed = _find_passages(codes[own], offered, rules)
-            if passages:
-                starts, ends = (edge[own] - words.text_offsets[index] for edge in (words.starts, words.ends))
-                text = _without(texts[index].as_buffer().to_pybytes(), starts, ends, removed)
-                outcomes[index] = (text, removed.sum(), sorted(passages, key=lambda passage: passage[:2]))
+            passages = [tuple(passage.values()) for passage in found or []]
+            removed = np.zeros(own.stop - own.start, bool)
+            for start, end, *_ in passages:
+                removed[start:end] = True
+            if excerpts:
+                own_codes = np.frombuffer(codes[index].as_py(), np.uint32).tolist()
+                passages += _further_passages(own_codes, excerpts, removed, rules)
+            starts, ends = (edge[own] - words.text_offsets[index] for edge in (words.starts, words.ends))
+            text = _without(texts[index].as_buffer().to_pybytes(), starts, ends, removed)
+            outcomes[index] = (text, removed.sum(), sorted(passages, key=lambda passage: passage[:2]))
     return pa.array(outcomes, _OUTCOME)
 
 
+def _further_passages(
+    words: list[int], excerpts: list[dict], removed: np.ndarray, rules: PassageRules
+) -> Iterator[tuple]:
+    """Follow the stretches to their ends. The longest first, those that add words are marked and given."""
+    passages = []
+    for excerpt in excerpts:
+        source, origin = np.frombuffer(excerpt["words"], np.uint32).tolist(), excerpt["start"]
+        reached = 0
+        for start, end, source_start, source_end, edits in map(dict.values, excerpt["stretches"]):
+            if end <= reached:
+                continue
+            stretch = Stretch(start, end, source_start - origin, source_end - origin, edits)
+            start, end, *there, edits = lengthened(words, source, stretch, rules.min_similarity)
+            if end - start >= rules.min_words:
+                reached = end
+                passages.append((start, end, excerpt["source_id"], *(origin + at for at in there), edits))
+    for start, end, *rest in sorted(passages, key=lambda passage: (passage[0] - passage[1], passage[-1])):
+        if not removed[start:end].all():
+            removed[start:end] = True
+            yield start, end, *rest
+
+
 def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules) -> tuple[list, np.ndarray]:
-    """A document's passages, and for each word whether one covers it. The richest excerpt goes first."""
+    """A document's passages, each with its source's version, and for each word whether one covers it.
+
+    The richest excerpt goes first.
+    """
     passages, removed = [], np.zeros(len(codes), bool)
-    # An edit spoils two pairs of adjacent words at most, so a passage keeps at least this many.
-    min_pairs = int(rules.min_words * (2 * rules.min_similarity - 1)) - 1
+    min_pairs = min_shared_pairs(rules.min_words, rules.min_similarity)
     for excerpt in sorted(excerpts, key=lambda excerpt: -len(excerpt["seeds"])):
         seeds = np.frombuffer(excerpt["seeds"], np.int32).reshape(-1, 2).tolist()
         low = max(min(seeds)[0] - rules.min_words, 0)
@@ -289,23 +481,17 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
         words, source = codes[near].tolist(), np.frombuffer(excerpt["words"], np.uint32).tolist()
         if _pairs_found(words, source) < min_pairs or _pairs_found(source, words) < min_pairs:
             continue
-        matches = maximal_matches(words, source, ((here - low, there) for here, there in seeds))
-        for chain in chains(without_redundant(matches, rules.min_words)):
-            if covered[chain[0].start : chain[-1].end].all():
-                continue
-            for start, end, *there, edits in _stretches(words, source, chain, rules):
-                if not covered[start:end].all():
-                    covered[start:end] = True
-                    origin = (excerpt["start"] + position for position in there)
-                    passages.append((low + start, low + end, excerpt["source_id"], *origin, edits))
+        seeds = ((here - low, there) for here, there in seeds)
+        stretches = cover(words, source, seeds, covered, rules.min_words, rules.min_similarity)
+        for start, end, *there, edits in stretches:
+            origin = (excerpt["start"] + position for position in there)
+            passage = (low + start, low + end, excerpt["source_id"], *origin, edits)
+            passages.append((*passage, excerpt["source_version"]))
     return passages, removed
 
 
-def _stretches(
-    words: list[int], source: list[int], chain: list[Match], rules: PassageRules
-) -> Iterator[Stretch]:
-    for alignment in align(words, source, chain):
-        yield from similar_stretches(alignment, rules.min_words, rules.min_similarity)
+def _ranges(marked: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
 
 
 def _pairs_found(words: list[int], others: list[int]) -> int:
@@ -316,7 +502,7 @@ def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndar
     """The text less some words. A cut leaves the white space of its side with more line feeds, or at
     an end of the text none."""
     parts, position = [], 0
-    for first, after in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2):
+    for first, after in _ranges(removed):
         if first:
             parts.append(text[position : ends[first - 1]])
         position = starts[after] if after < len(starts) else len(text)

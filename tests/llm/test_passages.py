@@ -131,6 +131,32 @@ def test_short_quotations_in_between_cannot_hide_a_repeat(spark):
     assert [row.removed_words for row in rows] == [0] * 7 + [50]
 
 
+@pytest.mark.parametrize("lot_size", [8192, 3])
+def test_short_quotations_on_both_sides_cannot_hide_an_edited_repeat(
+    spark, tiny_batches, monkeypatch, lot_size
+):
+    monkeypatch.setattr("quotelake.llm.passages._LOT_SIZE", lot_size, raising=False)
+    # The passage and its edits are made up for the test.
+    passage = invented_words(80, 1)
+    edited = [*passage[:40], "changed", *passage[41:]]
+    quotations = [passage[at : at + 30] + invented_words(40, 10 + at) for at in range(0, 51, 5)]
+    rows = cut(spark, *quotations, passage, *(words[:45] for words in quotations), edited)
+    assert [tuple(one) for one in rows[-1].passages] == [(0, 80, len(quotations), 0, 80, 1)]
+    assert not any(row.removed_words for row in rows[:-1])
+
+
+def test_hundreds_of_copies_with_edits_of_their_own_meet_the_original(spark):
+    # The passage and its edits are made up for the test.
+    rng, passage, copies = random.Random(7), invented_words(100, 1), []
+    for copy in range(300):
+        intact = rng.randrange(80)
+        changed = rng.sample([at for at in range(5, 95) if not intact <= at < intact + 20], 16)
+        copies.append([f"new{copy}x{at}" if at in changed else word for at, word in enumerate(passage)])
+    original, *rows = cut(spark, passage, *copies)
+    assert original.removed_words == 0
+    assert sum(row.removed_words >= 85 for row in rows) == 300
+
+
 def test_a_passage_that_many_documents_share_stays_in_the_first(spark, tiny_batches):
     rng, passage = random.Random(3), invented_words(55, 1)
     around = [[f"w{doc}x{at}" for at in range(rng.randrange(40))] for doc in range(150)]
