@@ -3,7 +3,8 @@
 Seeds grow into maximal exact matches. Matches that are in order in both sequences are chained under a
 linear gap cost (Abouelhoda and Ohlebusch, "Chaining algorithms for multiple genome comparison", 2005).
 The gaps and both ends of a chain are aligned by edit distance, for as long as the alignment pays (Zhang
-et al., "A greedy algorithm for aligning DNA sequences", 2000).
+et al., "A greedy algorithm for aligning DNA sequences", 2000). A gap that does not pay is still bridged if
+matches would be left over without it, and the stretch across it is similar enough.
 """
 
 from bisect import bisect_left, bisect_right
@@ -81,14 +82,23 @@ def cover(
 ) -> Iterator[Stretch]:
     """The similar stretches around the seeds that add words to ``covered``, in which they are marked."""
     matches = without_redundant(maximal_matches(words, source, seeds), min_words)
-    for chain in chains(matches):
-        if covered[chain[0].start : chain[-1].end].all():
-            continue
-        for alignment in align(words, source, chain):
-            for stretch in similar_stretches(alignment, min_words, min_similarity):
-                if not covered[stretch.start : stretch.end].all():
-                    covered[stretch.start : stretch.end] = True
-                    yield stretch
+
+    def is_new(part: Match | Stretch) -> bool:
+        return not covered[part.start : part.end].all()
+
+    def stretches() -> Iterator[Stretch]:
+        for chain in chains(matches):
+            if not covered[chain[0].start : chain[-1].end].all():
+                for alignment in align(words, source, chain):
+                    yield from similar_stretches(alignment, min_words, min_similarity)
+        if len(matches) > 1 and any(map(is_new, matches)):
+            for chain in chains(_without_overlaps(matches)):
+                if len(chain) > 1 and any(map(is_new, chain)):
+                    yield from _bridged_stretches(words, source, chain, covered, min_words, min_similarity)
+
+    for stretch in filter(is_new, stretches()):
+        covered[stretch.start : stretch.end] = True
+        yield stretch
 
 
 def min_shared_pairs(min_words: int, min_similarity: float) -> int:
@@ -182,19 +192,9 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match]) -> Iterator
 
 def similar_stretches(alignment: Sequence[Match], min_words: int, min_similarity: float) -> Iterator[Stretch]:
     """The longest parts of an alignment with enough words, and at most ``1 - min_similarity`` edits each."""
-    gaps = (_gap_size(left, right) for left, right in pairwise(alignment))
-    edits = list(accumulate(gaps, initial=0))
-    allowance = 1 - min_similarity + 1e-9
-    debts = [spent - allowance * match.end for match, spent in zip(alignment, edits)]
-    least_debts = list(accumulate(reversed(debts), min))[::-1]
-    covered = -1
-    for index, first in enumerate(alignment):
-        furthest = bisect_right(least_debts, edits[index] - allowance * first.start) - 1
-        last = alignment[furthest]
-        if furthest > covered and last.end - first.start >= min_words:
-            covered = furthest
-            spent = edits[furthest] - edits[index]
-            yield Stretch(first.start, last.end, first.start + first.shift, last.end + last.shift, spent)
+    edits = list(accumulate((_gap_size(left, right) for left, right in pairwise(alignment)), initial=0))
+    for first, last in _similar_ranges(alignment, edits, min_words, min_similarity):
+        yield _stretch(alignment, edits, first, last)
 
 
 def lengthened(words: Sequence, source: Sequence, stretch: Stretch, min_similarity: float) -> Stretch:
@@ -215,6 +215,82 @@ def lengthened(words: Sequence, source: Sequence, stretch: Stretch, min_similari
     return Stretch(start - back, end, source_start - source_back, source_end, edits)
 
 
+def _similar_ranges(
+    alignment: Sequence[Match], edits: Sequence[int], min_words: int, min_similarity: float
+) -> Iterator[tuple[int, int]]:
+    """The first and last match of each longest similar stretch, given the ``edits`` before each match."""
+    allowance = 1 - min_similarity + 1e-9
+    debts = [spent - allowance * match.end for match, spent in zip(alignment, edits)]
+    least_debts = list(accumulate(reversed(debts), min))[::-1]
+    covered = -1
+    for index, first in enumerate(alignment):
+        furthest = bisect_right(least_debts, edits[index] - allowance * first.start) - 1
+        if furthest > covered and alignment[furthest].end - first.start >= min_words:
+            covered = furthest
+            yield index, furthest
+
+
+def _stretch(alignment: Sequence[Match], edits: Sequence[int], first: int, last: int) -> Stretch:
+    (start, _, start_shift), (_, end, end_shift) = alignment[first], alignment[last]
+    return Stretch(start, end, start + start_shift, end + end_shift, edits[last] - edits[first])
+
+
+def _bridged_stretches(
+    words: Sequence,
+    source: Sequence,
+    chain: Sequence[Match],
+    covered: np.ndarray,
+    min_words: int,
+    min_similarity: float,
+) -> Iterator[Stretch]:
+    """The similar stretches of a whole chain, across the gaps at which ``align`` breaks it.
+
+    A stretch is judged whole, but given in parts around the gaps that are the text's own: those whose
+    sides are both ``covered`` already, and those with ``min_words`` words that the source lacks.
+    """
+    joined, edits, own_gaps = [], [], []
+    for alignment in align(words, source, chain):
+        if joined:
+            alignment = [match for match in alignment if _overlap(joined[-1], match) <= 0]
+            left, right = joined[-1], alignment[0]
+            gap = words[left.end : right.start], source[left.end + left.shift : right.start + right.shift]
+            distance = _edit_distance(*gap)
+            own_words = distance - max(0, right.shift - left.shift)
+            if own_words >= min_words or (covered[left.end - 1] and covered[right.start]):
+                own_gaps.append(len(joined))
+        gaps = (_gap_size(left, right) for left, right in pairwise(alignment))
+        edits += accumulate(gaps, initial=edits[-1] + distance if joined else 0)
+        joined += alignment
+    for first, last in _similar_ranges(joined, edits, min_words, min_similarity):
+        borders = [first, *(index for index in own_gaps if first < index <= last), last + 1]
+        yield from (_stretch(joined, edits, start, after - 1) for start, after in pairwise(borders))
+
+
+def _without_overlaps(matches: Sequence[Match]) -> list[Match]:
+    """Shorten sorted matches so that they can be chained where a gap begins or ends like its neighbour."""
+    _, ends, shifts = np.array(matches).T
+    trimmed = []
+    for index, (start, end, shift) in enumerate(matches):
+        overlaps = ends[:index] - start + np.maximum(shifts[:index] - shift, 0)
+        trimmed.append(Match(start + int(overlaps[overlaps < end - start].max(initial=0)), end, shift))
+    return sorted(trimmed)
+
+
+def _overlap(left: Match, right: Match) -> int:
+    """By how many words ``right`` starts too early to follow ``left`` in both sequences."""
+    return left.end - right.start + max(0, left.shift - right.shift)
+
+
+def _edit_distance(words: Sequence, source: Sequence) -> int:
+    shorter, longer = sorted((words, source), key=len)
+    longer, steps = np.array(longer), np.arange(len(longer) + 1)
+    row = steps.copy()
+    for count, word in enumerate(shorter, 1):
+        row[1:], row[0] = np.minimum(row[:-1] + (longer != word), row[1:] + 1), count
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
+
+
 def _gap_size(left: Match, right: Match) -> int:
     """The words between two matches, in the sequence that has more of them."""
     return right.start - left.end + max(0, right.shift - left.shift)

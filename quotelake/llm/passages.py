@@ -100,6 +100,7 @@ def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRul
     Words are compared with A-Z in lower case. ``removed_words`` counts what was cut, and ``passages``
     lists it: ``start`` and ``end`` in words of the original text, the ``source_id`` of an earlier
     document that held it, its place there and the ``edits`` between the two. Passages may overlap.
+    An insertion of ``min_words`` or more stays, and the passage around it is listed in its parts.
     Columns of these names are replaced, ``n_chars`` is kept up to date and all others are unchanged.
 
     Earlier means a lower ``doc_id``, so a passage stays in its first document; null ids come last, and

@@ -124,6 +124,37 @@ def test_own_text_between_two_shared_passages_stays(spark):
     assert second.text == " ".join(own)
 
 
+def test_a_passage_goes_across_long_runs_of_edits(spark):
+    # The passages and their edits are made up for the test.
+    line = [f"own{at}" for at in range(16)]
+    sources = [invented_words(size, seed) for seed, size in enumerate([90, 245, 101, 106, 90, 60])]
+    inserted, lined, deleted, replaced, alike, short = sources
+    copies = [
+        inserted[:45] + line[:11] + inserted[45:],
+        [word for at in range(0, 245, 49) for word in lined[at : at + 49] + line[:11]][:-11],
+        deleted[:45] + deleted[56:],
+        replaced[:45] + line + replaced[61:],
+        alike[:46] + line[:13] + alike[45:],
+        short[:30] + line + short[30:],
+    ]
+    rows = cut(spark, *sources, *copies)[len(sources) :]
+    assert [[tuple(one) for one in row.passages] for row in rows] == [
+        [(0, 101, 0, 0, 90, 11)],
+        [(0, 289, 1, 0, 245, 44)],
+        [(0, 90, 2, 0, 101, 11)],
+        [(0, 106, 3, 0, 106, 16)],
+        [(0, 104, 4, 0, 90, 14)],
+        [],
+    ]
+    assert [row.text for row in rows] == [""] * 5 + [" ".join(copies[-1])]
+
+
+def test_a_long_insertion_stays_and_the_short_part_beyond_it_goes(spark):
+    shared, own = invented_words(330, 1), invented_words(60, 2)
+    _, second = cut(spark, shared, [*shared[:300], *own, *shared[300:]])
+    assert second.text == " ".join(own) and second.removed_words == 330
+
+
 def test_short_quotations_in_between_cannot_hide_a_repeat(spark):
     passage = invented_words(50, 1)
     quotations = [passage[at : at + 30] + invented_words(40, 10 + at) for at in range(0, 21, 5)]
