@@ -12,8 +12,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import passages, quality, queries, simhash, surrogates
+from quotelake.llm import packing, passages, quality, queries, simhash, surrogates
 from quotelake.llm.corpus import load, prepare, rewrite_texts
+from quotelake.llm.tokens import vocabulary_path
 from quotelake.session import build_session
 from quotelake.sources import files
 from quotelake.sources.results import store_result
@@ -46,9 +47,14 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence. A null text is empty."""
+    """Tokenize the documents and give each piece, with its ``ids``, its place in a sequence.
+
+    A null text is empty. ``packing.assemble_sequences`` turns the result into one row per sequence.
+    """
     prepare(spark)
-    return queries.packing_manifest(docs)
+    vocabulary, capacity = vocabulary_path(queries.WORD_VOCABULARY), queries.SEQUENCE_TOKENS
+    pieces = packing.cut_into_pieces(docs, vocabulary, capacity, queries.END_OF_DOCUMENT_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity)
 
 
 STAGES = [

@@ -1,9 +1,14 @@
 """The documents and the address in them are made up for the tests."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quotelake.llm import queries
 from quotelake.llm.corpus import store
+from quotelake.llm.packing import assemble_sequences
+from quotelake.llm.tokens import ID_TYPE, vocabulary_path
 from tests.llm.support import documents, odd_documents, prose, rows_of
 
 
@@ -37,3 +42,15 @@ def test_a_whole_run(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert rows_of(packed, "doc_id", "sequence_id", "offset") == [(1, 0, 0)] * bool(rows)
+
+
+def test_the_stored_result_holds_the_tokens_of_its_sequences(spark):
+    texts = {1: prose(60, 1), 2: prose(90, 2)}
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    packed = store(last_stage(spark, documents(spark, list(texts.items())), ""), "packed")
+    (sequence,) = assemble_sequences(packed).collect()
+    tokenizer, wanted = Tokenizer.from_file(vocabulary_path(queries.WORD_VOCABULARY)), []
+    for doc_id in sequence.doc_ids:
+        wanted += [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, queries.END_OF_DOCUMENT_ID]
+    assert sorted(sequence.doc_ids) == [1, 2]
+    assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == wanted
