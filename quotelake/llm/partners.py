@@ -1,12 +1,17 @@
 """Compare the words around a seed with those around all its occurrences in earlier documents.
 
 A context is a seed with ``min_words`` words on either side. Nearly all pairs of contexts share no more
-than a phrase or a line. They are told apart in bulk, first by counting pairs of adjacent words (Ukkonen,
-"Approximate string-matching with q-grams and maximal matches", 1992) and then by edit distance.
+than a phrase or a line, or only what is covered already. Aligning is costly, so they are ruled out by
+bounds, which never rule out a pair that would add a word:
+
+1. A context is held against all earlier ones of its tile at once, by its pairs of adjacent words
+   (Ukkonen, "Approximate string-matching with q-grams and maximal matches", 1992).
+2. Those that remain look up their sources in bit sets, one for each pair of adjacent words.
+3. The words that two contexts lack of each other give an estimate: the widest stretch they could share.
+4. Estimates are aligned, the widest first, only for as long as they reach words that are not covered.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -21,8 +26,15 @@ if TYPE_CHECKING:
 
 ship_with_tasks(__name__)
 
-# How many contexts are indexed, and how many pairs of them measured, at a time.
+# How many contexts are indexed, and how many pairs of them estimated or aligned, at a time.
 _BLOCK = 1024
+# How many contexts are looked up, and how many estimates gathered, at a time.
+_LOOKUPS, _QUEUE = 256, 32768
+# Aligning fewer pairs than this at once saves no time.
+_FEW_PAIRS = 128
+
+# A row of a queue holds two contexts, a range of each, the edits between them, and one of these kinds.
+_ESTIMATED, _STARTS_FIRST, _ENDS_LAST = range(3)
 
 
 def further_stretches(batches: Iterator[pa.RecordBatch], rules: "PassageRules") -> Iterator[pa.RecordBatch]:
@@ -30,14 +42,10 @@ def further_stretches(batches: Iterator[pa.RecordBatch], rules: "PassageRules")
     for batch in whole_groups(batches, "seed", "tile"):
         words = to_buffers(batch["words"])[0].view(np.uint32).reshape(len(batch), -1)
         covered = to_buffers(batch["covered"])[0].astype(bool).reshape(words.shape)
-        found = []
-        for pairs in _in_blocks(_candidates(batch, words, covered, rules)):
-            for pair, start, end, *rest in _stretches(*words[pairs], rules):
-                own = covered[pairs[0, pair], start:end]
-                if not own.all():
-                    own[:] = True
-                    found.append((*pairs[:, pair], start, end, *rest))
-        here, there, start, end, source_start, source_end, edits = np.array(found, np.int64).reshape(-1, 7).T
+        found = [np.empty((0, 8), np.int64)]
+        for queue in _in_queues(_candidates(batch, words, covered, rules)):
+            found += _cover(queue, words, covered, rules)
+        here, there, start, end, source_start, source_end, edits, _ = np.vstack(found).T
         origin = batch["position"].to_numpy() - rules.min_words
         yield pa.record_batch(
             {
@@ -55,99 +63,271 @@ def further_stretches(batches: Iterator[pa.RecordBatch], rules: "PassageRules")
 def _candidates(
     batch: pa.RecordBatch, words: np.ndarray, covered: np.ndarray, rules: "PassageRules"
 ) -> Iterator[np.ndarray]:
-    """Contexts with uncovered words, above the earlier ones of the other lot that have enough in common."""
+    """The estimates of contexts with uncovered words, against the earlier ones of the other lot."""
     seed, tile, lot, other_lot = columns_of(batch, "seed", "tile", "lot", "other_lot")
+    tile, side = np.cumsum(changes(seed, tile)), np.sign(lot - other_lot)
     document = np.cumsum(changes(*columns_of(batch, "rank", "version")))
     content = batch["words"].dictionary_encode().indices.to_numpy()
-    for first, after in pairwise(run_offsets(seed, tile).tolist()):
-        rows = np.arange(first, after)
-        pairs, repeats = _numbered_pairs(words[rows])
-        for side in np.unique(lot[rows]):
-            asking, sources = rows[lot[rows] == side], rows[other_lot[rows] == side]
-            sources = sources[np.sort(np.unique(content[sources], return_index=True)[1])]
-            for at in range(0, len(sources), _BLOCK):
-                block = sources[at : at + _BLOCK]
-                line, counts = _count_pairs(pairs[block - first], pairs.max())
-                asking = asking[(document[asking] > document[block[0]]) & ~covered[asking].all(axis=1)]
-                for row, earlier in zip(asking, np.searchsorted(document[block], document[asking])):
-                    held = counts[line[pairs[row - first]], :earlier]
-                    alike = _alike(held, repeats[row - first], covered[row], rules)
-                    if len(alike):
-                        yield np.stack([np.full(len(alike), row), block[alike]])
-
-
-def _numbered_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each pair of adjacent words, 0 beyond the text, and how often its row had it before."""
+    offers = np.zeros(len(batch), bool)
+    offers[np.unique((3 * tile + side) * len(batch) + content, return_index=True)[1]] = True
+    open_triples = ~(covered[:, :-2] & covered[:, 1:-1] & covered[:, 2:])
+    for rows in _by_tiles(np.flatnonzero(offers | ~covered.all(axis=1)), tile):
+        pairs = _numbered_pairs(words[rows], tile[rows])
+        hopeful = _hopeful(pairs, document[rows], covered[rows], open_triples[rows], rules)
+        if not len(hopeful):
+            continue
+        rare = np.zeros(pairs.shape, bool)
+        rare[hopeful] = _rarest(np.bincount(pairs.ravel())[pairs[hopeful]] * (pairs[hopeful] > 0), rules)
+        wanted = np.zeros(pairs.max() + 1, bool)
+        wanted[pairs[hopeful]] = pairs[hopeful] > 0
+        for own_side in np.unique(side[rows[hopeful]]):
+            asking = hopeful[side[rows[hopeful]] == own_side]
+            for block in _pieces(np.flatnonzero(offers[rows] & (side[rows] == -own_side)), _BLOCK):
+                sources = rows[block]
+                line, holders = _index_pairs(pairs[block], wanted)
+                later = document[rows[asking]] > document[sources[0]]
+                asking = asking[later & ~covered[rows[asking]].all(axis=1)]
+                for some in _pieces(asking, _LOOKUPS):
+                    own, held = rows[some], holders.take(line[pairs[some].T], axis=0)
+                    alike = _alike(held, rare[some], covered[own], open_triples[own], rules)
+                    alike = alike[document[own[alike[:, 0]]] > document[sources[alike[:, 1]]]]
+                    used, source = np.unique(alike[:, 1], return_inverse=True)
+                    mine, theirs = _tallies(words[own], rules), _tallies(words[sources[used]], rules)
+                    for part in _pieces(np.arange(len(alike)), _BLOCK):
+                        here, there = alike[part].T
+                        bit = (1 << there % 8).astype(np.uint8)[:, None]
+                        shared = held.view(np.uint8).transpose(1, 2, 0)[here, there // 8] & bit > 0
+                        edits = _edits_by_words(mine.take(here, axis=2), theirs.take(source[part], axis=2))
+                        yield _estimates(own[here], sources[there], shared, edits, covered, rules)
+
+
+def _pieces(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[at : at + size] for at in range(0, len(rows), size))
+
+
+def _by_tiles(rows: np.ndarray, tile: np.ndarray) -> list[np.ndarray]:
+    """Each large tile on its own, and small ones together as far as they fit into a block."""
+    borders, half = run_offsets(tile[rows]), _BLOCK // 2
+    return np.split(rows, borders[:-1][changes(borders[:-1] // half, np.diff(borders) > half)][1:])
+
+
+def _numbered_pairs(words: np.ndarray, tile: np.ndarray) -> np.ndarray:
+    """Numbers for each tile's pairs of adjacent words, rising as they first appear; 0 beyond the text."""
     codes = words[:, :-1].astype(np.uint64) << 32 | words[:, 1:]
+    codes += tile.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
     pairs = pa.array(codes.ravel()).dictionary_encode().indices.to_numpy().reshape(codes.shape) + 1
     pairs[(words[:, :-1] == 0) | (words[:, 1:] == 0)] = 0
-    order, place = np.argsort(pairs, axis=1, kind="stable"), np.arange(pairs.shape[1])
-    new = np.diff(np.take_along_axis(pairs, order, axis=1), prepend=-1) != 0
-    repeats = np.empty(pairs.shape, np.min_scalar_type(pairs.shape[1]))
-    np.put_along_axis(repeats, order, place - np.maximum.accumulate(new * place, axis=1), axis=1)
-    return pairs, repeats
+    return pairs
+
+
+def _hopeful(
+    pairs: np.ndarray,
+    document: np.ndarray,
+    covered: np.ndarray,
+    open_triples: np.ndarray,
+    rules: "PassageRules",
+) -> np.ndarray:
+    """The contexts that could gain from a source that had the pairs of all earlier documents."""
+    known = np.append(0, np.maximum.accumulate(pairs.max(axis=1)))[np.searchsorted(document, document)]
+    shared = (pairs > 0) & (pairs <= known[:, None])
+    rows = np.flatnonzero((shared[:, :-1] & shared[:, 1:] & open_triples).any(axis=1))
+    shared = _outwards(shared[rows], rules)
+    start, end, _ = _widest(_edits_by_pairs(shared), shared, rules)
+    return rows[_adds(covered, rows, start, end)]
 
 
-def _count_pairs(pairs: np.ndarray, highest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The line of each pair in a table, and that table: how often each context has the pair."""
-    present = np.zeros(highest + 1, bool)
-    present[pairs] = pairs > 0
-    line = np.cumsum(present) * present
-    counts = np.zeros((line.max() + 1, len(pairs)), np.min_scalar_type(pairs.shape[1]))
-    cells = line[pairs] * len(pairs) + np.arange(len(pairs))[:, None]
-    np.add.at(counts.ravel(), cells[pairs > 0], counts.dtype.type(1))
-    return line, counts
+def _rarest(frequencies: np.ndarray, rules: "PassageRules") -> np.ndarray:
+    """So many of each context's rarest pairs that the others are too few for a passage."""
+    common = max(min_shared_pairs(rules.min_words, rules.min_similarity) - 1, 0)
+    rare = np.ones(frequencies.shape, bool)
+    np.put_along_axis(rare, np.argpartition(-frequencies, common, axis=1)[:, :common], False, axis=1)
+    return rare
 
 
-def _alike(held: np.ndarray, repeats: np.ndarray, covered: np.ndarray, rules: "PassageRules") -> np.ndarray:
-    """The sources that may add a passage, given how often each has ``held`` each pair of the context.
+def _index_pairs(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line of each wanted pair in a table, and that table: a bit for each context that has the pair."""
+    present = np.zeros_like(wanted)
+    present[pairs] = True
+    listed, line = np.flatnonzero(present & wanted), np.zeros(len(wanted), np.int32)
+    line[listed] = np.arange(1, len(listed) + 1)
+    holders = np.zeros((len(listed) + 1, (len(pairs) + 63) // 64 * 8), np.uint8)
+    for bit in range(8):
+        lines = line[pairs[bit::8]]
+        holders[lines, np.arange(len(lines))[:, None]] |= 1 << bit
+    holders[0] = 0
+    return line, holders.view(np.uint64)
 
-    They share enough pairs, over the length of a passage, and two in a row that are not covered yet.
+
+def _alike(
+    held: np.ndarray, rare: np.ndarray, covered: np.ndarray, open_triples: np.ndarray, rules: "PassageRules"
+) -> np.ndarray:
+    """Contexts and the sources that may add to them, given the bits of those that have ``held`` each pair.
+
+    They share a rare pair, pairs over the length of a passage, two in a row that were not covered at
+    first, and one at or beyond a word that is not covered now.
     """
-    shared = (held > repeats[:, None]).view(np.uint8).sum(axis=0, dtype=held.dtype)
-    alike = np.flatnonzero(shared >= min_shared_pairs(rules.min_words, rules.min_similarity))
-    if not len(alike):
-        return alike
-    found = held[:, alike] > 0
-    new = (found[:-1] & found[1:])[~(covered[:-2] & covered[1:-1] & covered[2:])].any(axis=0)
-    alike, found = alike[new], found[:, new]
-    return alike[len(covered) - found.argmax(axis=0) - found[::-1].argmax(axis=0) >= rules.min_words]
+
+    def any_of(bits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        return np.bitwise_or.reduce(bits * chosen.T[:, :, None].astype(np.uint64), axis=0)
+
+    flank = rules.min_words
+    before = np.logical_or.accumulate(~covered[:, flank::-1], axis=1)[:, :0:-1]
+    after = np.logical_or.accumulate(~covered[:, flank:], axis=1)[:, 1:]
+    begun, alike = np.zeros_like(held[0]), np.zeros_like(held[0])
+    for first, last in zip(held, held[max(flank - 2, 0) :]):
+        begun |= first
+        alike |= begun & last
+    alike &= any_of(held, rare) & any_of(held, np.hstack([before, after]))
+    alike &= any_of(held[:-1] & held[1:], open_triples)
+    bits = np.unpackbits(alike.view(np.uint8), axis=1, bitorder="little").view(bool)
+    return np.column_stack(np.divmod(np.flatnonzero(bits), bits.shape[1]))
+
+
+def _estimates(
+    here: np.ndarray,
+    there: np.ndarray,
+    shared: np.ndarray,
+    by_words: np.ndarray,
+    covered: np.ndarray,
+    rules: "PassageRules",
+) -> np.ndarray:
+    """Rows for the queue, of the pairs of contexts that could reach an uncovered word."""
+    shared = _outwards(shared, rules)
+    start, end, edits = _widest(np.maximum(by_words, _edits_by_pairs(shared)), shared, rules)
+    rows = np.column_stack([here, there, start, end, start, end, edits, np.full(len(here), _ESTIMATED)])
+    return rows[_adds(covered, here, start, end)]
+
+
+def _outwards(rows: np.ndarray, rules: "PassageRules") -> np.ndarray:
+    """The flanks as columns that lead away from the seed: all left ones, then all right ones."""
+    return np.vstack([rows[:, rules.min_words - 1 :: -1], rows[:, -rules.min_words :]]).T.copy()
+
+
+def _edits_by_pairs(shared: np.ndarray) -> np.ndarray:
+    """The least edits in the first so many words of each column, as one spoils two pairs in a row at most."""
+    edits, spoils = np.zeros((len(shared) + 1, shared.shape[1]), np.int16), np.zeros(shared.shape[1], bool)
+    for count, kept in enumerate(shared, 1):
+        spoils = ~(kept | spoils)
+        edits[count] = edits[count - 1] + spoils
+    return edits
 
 
-def _in_blocks(pairs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _tallies(words: np.ndarray, rules: "PassageRules") -> np.ndarray:
+    """How many of the first so many words of each flank fall into each of eight classes, a byte for each.
+
+    The words are classed twice, by different bits of their hashes. Counting stops once a byte could be full.
+    """
+    flanks = np.stack([words[:, rules.min_words - 1 :: -1], words[:, -rules.min_words :]])
+    ones = np.uint64(1) << (np.stack([flanks, flanks >> 3]) & 0b111000)
+    ones[..., 255:] = 0
+    return np.cumsum(ones, axis=-1, out=ones)
+
+
+def _edits_by_words(tallies: np.ndarray, source_tallies: np.ndarray) -> np.ndarray:
+    """The least edits in the first so many words of each flank: those that as many of the source lack."""
+    common = np.minimum(tallies.view(np.uint8), source_tallies.view(np.uint8)).view(np.uint64)
+    lacking = np.subtract(tallies, common, out=common)
+    # The highest byte of this product is the sum of all eight.
+    lacking *= np.uint64(0x0101010101010101)
+    lacking >>= 56
+    lacking = np.vstack(lacking.astype(np.uint8).max(axis=0)).T.copy()
+    edits = np.zeros((len(lacking) + 1, lacking.shape[1]), np.int16)
+    for count, row in enumerate(lacking, 1):
+        np.maximum(edits[count - 1], row, out=edits[count])
+    return edits
+
+
+def _widest(edits: np.ndarray, shared: np.ndarray, rules: "PassageRules") -> tuple[np.ndarray, ...]:
+    """The range, maybe empty, that holds every stretch that the least ``edits`` allow, and its own edits.
+
+    A stretch ends in a ``shared`` pair of words on either side, see ``_edits_to_ends``.
+    """
+    debts = edits - (_allowances(rules) + 1e-3).astype(np.float32)
+    debts[1:] += ~shared * np.float32(1e9)
+    sides, counts = np.hsplit(debts, 2), np.arange(1, len(edits) + 1, dtype=np.int16)[:, None]
+    before, after = ((_fits(*sides[::step], rules) * counts).max(axis=0) - 1 for step in (1, -1))
+    start, pair = rules.min_words - before, np.arange(len(before))
+    end = np.where(before < 0, start, rules.min_words + rules.seed_words + after)
+    return start, end, edits[before, pair] + edits[after, pair + len(pair)]
+
+
+def _allowances(rules: "PassageRules") -> np.ndarray:
+    """The edits that so many words of a flank and half the seed may take."""
+    taken = np.arange(rules.min_words + 1)[:, None]
+    return (1 - rules.min_similarity + 1e-9) * (taken + rules.seed_words / 2)
+
+
+def _fits(debts: np.ndarray, other: np.ndarray, rules: "PassageRules") -> np.ndarray:
+    """Whether the ``other`` flank can make a passage of so many words of this one, and pay their debt."""
+    least = other.copy()
+    for count in reversed(range(len(least) - 1)):
+        np.minimum(least[count], least[count + 1], out=least[count])
+    return debts + least[np.maximum(rules.min_words - rules.seed_words - np.arange(len(debts)), 0)] <= 0
+
+
+def _adds(covered: np.ndarray, here: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each range of a context has a word that is not covered."""
+    new = changes(here)
+    open_words = np.zeros((new.sum(), covered.shape[1] + 1), np.int16)
+    np.cumsum(~covered[here[new]], axis=1, out=open_words[:, 1:])
+    row = np.cumsum(new) - 1
+    return open_words[row, end] > open_words[row, start]
+
+
+def _in_queues(estimates: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     waiting, count = [], 0
-    for some in pairs:
+    for some in estimates:
         waiting.append(some)
-        count += some.shape[1]
-        if count >= _BLOCK:
-            yield np.hstack(waiting)
+        count += len(some)
+        if count >= _QUEUE:
+            yield np.vstack(waiting)
             waiting, count = [], 0
     if waiting:
-        yield np.hstack(waiting)
+        yield np.vstack(waiting)
 
 
-def _stretches(words: np.ndarray, sources: np.ndarray, rules: "PassageRules") -> list[list[int]]:
-    """The index of a pair of contexts and a stretch around its seed, the longest first.
+def _cover(
+    queue: np.ndarray, words: np.ndarray, covered: np.ndarray, rules: "PassageRules"
+) -> Iterator[np.ndarray]:
+    """Mark and give each context's stretches that add words, the longest and least edited first.
 
-    A pair that holds a passage gives the stretch that starts first and the one that ends last.
+    No stretch sorts before its estimate, so one at the head of its context's queue is the best there is.
     """
-    flank, allowance = rules.min_words, 1 - rules.min_similarity + 1e-9
-    outwards = (np.vstack([one[:, flank - 1 :: -1], one[:, -flank:]]).T.copy() for one in (words, sources))
-    edits, source_words = _edits_to_ends(*outwards, rules.seed_words)
-    taken, pair = np.arange(flank + 1)[:, None], np.arange(len(words))
-    debts = np.hsplit(edits - allowance * (taken + rules.seed_words / 2), 2)
-    missing = np.maximum(rules.min_words - rules.seed_words - taken[:, 0], 0)
-    found, after_seed = [], flank + rules.seed_words
-    for step in (1, -1):
+    quota, place = 1, np.arange(words.shape[1])
+    while len(queue := queue[_adds(covered, *queue.T[[0, 2, 3]])]):
+        here, there, start, end, _, _, edits, kind = queue.T
+        queue = queue[np.lexsort([there, kind == _ENDS_LAST, edits, start - end, here])]
+        borders, estimated = run_offsets(queue[:, 0]), queue[:, -1] == _ESTIMATED
+        heads = borders[:-1]
+        best = queue[heads[~estimated[heads]]]
+        covered[best[:, 0]] |= (best[:, [2]] <= place) & (place < best[:, [3]])
+        if len(best):
+            yield best
+            continue
+        head = np.repeat(heads, np.diff(borders))
+        quota = max(quota, _FEW_PAIRS // len(heads))
+        due = estimated & (np.arange(len(queue)) - head < quota)
+        aligned = (_stretches(*pairs.T, words, rules) for pairs in _pieces(queue[due, :2], _BLOCK))
+        queue, quota = np.vstack([queue[~due], *aligned]), min(3 * quota, _BLOCK)
+
+
+def _stretches(here: np.ndarray, there: np.ndarray, words: np.ndarray, rules: "PassageRules") -> np.ndarray:
+    """Rows for the queue: of each pair with a passage, the stretches that start first and that end last."""
+    flank, after_seed, pair = rules.min_words, rules.min_words + rules.seed_words, np.arange(len(here))
+    flanks = (_outwards(words[rows], rules) for rows in (here, there))
+    edits, source_words = _edits_to_ends(*flanks, rules.seed_words)
+    debts, found = np.hsplit(edits - _allowances(rules), 2), []
+    for step, kind in ((1, _STARTS_FIRST), (-1, _ENDS_LAST)):
         side, other = debts[::step]
-        fits = side + np.minimum.accumulate(other[::-1])[::-1][missing] <= 0
+        fits = _fits(side, other, rules)
         reach = flank - fits[::-1].argmax(axis=0)
         before, after = (reach, flank - (side[reach, pair] + other <= 0)[::-1].argmax(axis=0))[::step]
         left, right = (before, pair), (after, pair + len(pair))
-        there = flank - source_words[left], after_seed + source_words[right]
-        columns = pair, flank - before, after_seed + after, *there, edits[left] + edits[right]
-        found += np.column_stack(columns)[fits.any(axis=0)].astype(np.int64).tolist()
-    return sorted(found, key=lambda one: (one[1] - one[2], one[-1]))
+        own = flank - before, after_seed + after
+        source = flank - source_words[left], after_seed + source_words[right]
+        columns = here, there, *own, *source, edits[left] + edits[right], np.full(len(pair), kind)
+        found.append(np.column_stack(columns)[fits.any(axis=0)].astype(np.int64))
+    return np.vstack(found)
 
 
 def _edits_to_ends(words: np.ndarray, sources: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
