@@ -344,3 +344,9 @@ def test_storing_a_day_of_sketches_keeps_the_other_days(spark, tmp_path):
     store_daily_sketches(clean_quotes(raw(spark, [quote(1), quote(2, DAY)])), str(tmp_path))
     second_day = clean_quotes(raw(spark, [quote(2, DAY), quote(3, DAY + 1)]))
     assert values(store_daily_sketches(second_day, str(tmp_path)), "records", order=["date"]) == [1, 2]
+
+
+def test_a_first_build_by_ticker_swaps_no_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored.StoredTable, "overwrite_partitions", Mock(side_effect=AssertionError))
+    assert curate_table(raw(spark, history()), str(tmp_path)).rows_written == len(history())
+    assert_equals_rebuild(spark, tmp_path, history())
