@@ -130,7 +130,9 @@ def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRul
         .withField("removed_words", F.col("outcome.removed_words"))
         .withField("passages", F.col("outcome.passages"))
     )
-    joined = keyed.join(found, _DOCUMENT, "left").withColumn("outcome", cut(text, "passages", "further"))
+    # Spark would otherwise copy the call into a filter on the result, with a second Python worker per task.
+    outcome = cut.asNondeterministic()(text, "passages", "further")
+    joined = keyed.join(found, _DOCUMENT, "left").withColumn("outcome", outcome)
     return recount_characters(joined.select(updated.alias("row")).select("row.*"), F.col("removed_words") > 0)
 
 

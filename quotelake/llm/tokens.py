@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelake.llm.arrays import by_slices, from_buffers, offsets_of, to_buffers
-from quotelake.llm.words import is_space
+from quotelake.llm.words import hashes_of, is_space
 from quotelake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,6 +26,9 @@ ID_TYPE = np.dtype("<u4")
 CACHED_CHUNKS = 1_300_000
 CACHED_CHUNK_BYTES = 40
 
+# The library's result for a chunk is many times the size of its ids, so only this many exist at a time.
+_ENCODED_AT_ONCE = 1024
+
 # Tells whether a tokenizer's tokens reach across the places where texts are cut.
 _PROBE = "Two  words, it's 12.5 été.\n\n New York  end. "
 
@@ -78,12 +81,55 @@ def once_per_worker(path: str, build: Callable[[str], Tool]) -> Callable[[], Too
     return tool
 
 
+class ChunkCache:
+    """The ids of short chunks, in flat arrays of a fixed size. It starts anew when they are full.
+
+    As Python objects they would take far more memory, which a worker keeps even after they are gone.
+    A chunk's hash picks a slot, which names the last entry with that slot: a chunk, followed by its ids.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(4 * CACHED_CHUNKS, np.int32)
+        self._offsets = np.zeros(2 * CACHED_CHUNKS + 3, np.int32)
+        self._data = np.zeros(CACHED_CHUNKS * CACHED_CHUNK_BYTES, np.uint8)
+        self._clear()
+
+    def ids_of(self, chunks: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each chunk. Only those that are not kept are given to ``encode``."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        kept = pa.Array.from_buffers(pa.binary(), self._count, buffers)
+        slots = hashes_of(chunks) % len(self._slots)
+        entries = self._slots[slots]
+        missing = pc.not_equal(kept.take(entries), chunks)
+        unseen = chunks.filter(missing)
+        fresh = encode(unseen)
+        ids = pc.replace_with_mask(kept.take(entries + 1).cast(fresh.type), missing, fresh)
+        self._keep(slots[missing.to_numpy(zero_copy_only=False)], unseen, fresh)
+        return ids
+
+    def _clear(self) -> None:
+        """Leave one entry, the empty chunk without ids, and let all slots name it."""
+        self._slots[:], self._count = 0, 2
+
+    def _keep(self, slots: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(chunks).to_numpy() <= CACHED_CHUNK_BYTES)
+        in_turn = np.column_stack([short, short + len(chunks)]).ravel()
+        data, offsets = to_buffers(pa.concat_arrays([chunks, ids]).take(in_turn))
+        first, after, start = self._count, self._count + len(in_turn), int(self._offsets[self._count])
+        if after >= len(self._offsets) or start + len(data) > len(self._data):
+            self._clear()
+            return
+        self._data[start : start + len(data)] = data
+        self._offsets[first : after + 1] = start + offsets
+        self._slots[slots[short]], self._count = np.arange(first, after, 2), after
+
+
 class ChunkedEncoder:
     """Encodes texts through ``encode_chunks``, which returns the ids of some strings and their counts."""
 
     def __init__(self, encode_chunks: Callable[[Sequence[str]], tuple[np.ndarray, Sequence[int]]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._known = ChunkCache()
         self._ends_space = _last_two_bytes(str.isspace, below=0x3001)
         self._ends_letter = _last_two_bytes(str.isalpha, below=0x500)
 
@@ -95,8 +141,7 @@ class ChunkedEncoder:
         data, text_offsets = to_buffers(texts)
         borders = self._borders(data, text_offsets)
         chunks = from_buffers(data, borders).dictionary_encode()
-        encoded = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = to_buffers(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, offsets = to_buffers(self._known.ids_of(chunks.dictionary, self._ids_of).take(chunks.indices))
         return from_buffers(ids, offsets[np.searchsorted(borders, text_offsets)])
 
     def _borders(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -108,18 +153,10 @@ class ChunkedEncoder:
         cut[text_offsets] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > CACHED_CHUNKS:
-            self._known.clear()
-        ids, counts = self._encode_chunks([chunks[index].decode(errors="replace") for index in missing])
-        fresh = from_buffers(ids.astype(ID_TYPE), offsets_of(counts)).to_numpy(zero_copy_only=False)
-        for index, value in zip(missing, fresh):
-            encoded[index] = value
-            if len(chunks[index]) <= CACHED_CHUNK_BYTES:
-                self._known[chunks[index]] = value
-        return encoded
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        strings = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        ids, counts = self._encode_chunks(strings)
+        return from_buffers(ids.astype(ID_TYPE), offsets_of(counts))
 
 
 def _last_two_bytes(holds: Callable[[str], bool], below: int) -> np.ndarray:
@@ -153,7 +190,10 @@ def _from_definition(definition: str) -> ChunkedEncoder:
     tokenizer = _tokenizer(definition)
 
     def encode_chunks(chunks: Sequence[str]) -> tuple[np.ndarray, list[int]]:
-        encoded = [one.ids for one in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        encoded = []
+        for at in range(0, len(chunks), _ENCODED_AT_ONCE):
+            some = tokenizer.encode_batch_fast(chunks[at : at + _ENCODED_AT_ONCE], add_special_tokens=False)
+            encoded += [one.ids for one in some]
         return np.array([token for ids in encoded for token in ids], ID_TYPE), list(map(len, encoded))
 
     return ChunkedEncoder(encode_chunks)

@@ -20,6 +20,12 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    hashes = map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(values))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of all texts in one sequence. Those of text ``i`` lie from ``first[i]`` on."""
@@ -54,9 +60,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Each distinct word is hashed once."""
         encoded = self.strings.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        return hashes_of(encoded.dictionary)[encoded.indices.to_numpy()]
 
 
 def rolling_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

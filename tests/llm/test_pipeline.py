@@ -54,3 +54,10 @@ def test_the_stored_result_holds_the_tokens_of_its_sequences(spark):
         wanted += [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, queries.END_OF_DOCUMENT_ID]
     assert sorted(sequence.doc_ids) == [1, 2]
     assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == wanted
+
+
+def test_dropping_emptied_documents_does_not_cut_the_passages_twice(spark):
+    docs = documents(spark, [(1, prose(60, 1)), (2, prose(60, 1))])
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [cut(") == 1
+    assert rows_of(kept, "doc_id", "text") == [(1, prose(60, 1))]
