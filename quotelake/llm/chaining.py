@@ -43,15 +43,6 @@ class Stretch(NamedTuple):
     edits: int
 
 
-class _Path(NamedTuple):
-    """An alignment that ends in a match, which may be empty, one edit after the path ``before``."""
-
-    start: int
-    end: int
-    shift: int
-    before: "_Path | None"
-
-
 class FenwickMax:
     """The greatest value in any prefix of an array whose entries only rise."""
 
@@ -303,36 +294,57 @@ def _slide(words: Sequence, source: Sequence, position: int, shift: int) -> int:
     return position
 
 
+def _may_pay(words: Sequence, source: Sequence, start: int, bridge: bool) -> bool:
+    """Whether an alignment from ``start`` in both could ever score above 0, or ``bridge`` all the words.
+
+    At best, each word that the source has within reach is matched, and each other one is replaced.
+    """
+    skip_cost = EDIT_COST - 0.5
+    reach = int(MAX_DROP / skip_cost) + 1
+    offered, score = set(source[start : start + reach]), 0
+    for position in range(start, len(words)):
+        offered.update(source[position + reach : position + reach + 1])
+        score += 1 if words[position] in offered else 1 - EDIT_COST
+        if not -MAX_DROP - skip_cost <= score <= 0:
+            return score > 0
+    return bridge
+
+
 def _extend(words: Sequence, source: Sequence, bridge: bool = False) -> tuple[list[Match], bool]:
     """The matches of the best alignment from the start of both, and whether it bridges them entirely.
 
+    A path is the start, end and shift of a match, which may be empty, and the path one edit before it.
     For each number of edits, ``front`` holds the path that gets furthest on each diagonal.
     """
-    best = _Path(0, _slide(words, source, 0, 0), 0, None)
-    front, best_score, edits, bridged = {0: best}, best.end, 0, False
+    size, source_size, best_score = len(words), len(source), _slide(words, source, 0, 0)
+    best, edits, bridged = (0, best_score, 0, None), 0, False
+    front = {0: best} if _may_pay(words, source, best_score, bridge) else {}
     while front:
-        corner = front.get(len(source) - len(words))
-        if bridge and corner and corner.end == len(words):
+        corner = front.get(source_size - size)
+        if bridge and corner and corner[1] == size:
             best, bridged = corner, True
             break
         edits += 1
-        moves = {}
+        starts, befores = {}, {}
         for shift, path in front.items():
-            for start, diagonal in ((path.end + 1, shift), (path.end + 1, shift - 1), (path.end, shift + 1)):
-                if moves.get(diagonal, (-1,))[0] < start <= min(len(words), len(source) - diagonal):
-                    moves[diagonal] = start, path
+            end = path[1]
+            for start, diagonal in ((end + 1, shift), (end + 1, shift - 1), (end, shift + 1)):
+                if starts.get(diagonal, -1) < start <= size and start + diagonal <= source_size:
+                    starts[diagonal], befores[diagonal] = start, path
         front = {}
-        for shift, (start, before) in moves.items():
-            end = _slide(words, source, start, shift)
+        for shift, start in starts.items():
+            end = start
+            while end < size and end + shift < source_size and words[end] == source[end + shift]:
+                end += 1
             score = end + shift / 2 - EDIT_COST * edits
             if score >= best_score - MAX_DROP:
-                front[shift] = _Path(start, end, shift, before)
-            if score > best_score:
-                best, best_score = front[shift], score
+                front[shift] = start, end, shift, befores[shift]
+                if score > best_score:
+                    best, best_score = front[shift], score
 
     found = []
     while best:
-        if best.end > best.start:
-            found.append(Match(best.start, best.end, best.shift))
-        best = best.before
+        start, end, shift, best = best
+        if end > start:
+            found.append(Match(start, end, shift))
     return found[::-1], bridged

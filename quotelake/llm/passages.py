@@ -13,10 +13,11 @@ seed also carries a hash of every run of ``min_words`` words whose first minimiz
 with the closest earlier occurrence of each such run too. That settles every exact repeat before step 5.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,10 @@ _RARE_WORD_BYTES = 5
 # The occurrences of a seed are dealt into lots of about this size. Each two lots meet in a tile.
 _LOT_SIZE = 8192
 
+# A hot seed is cut into spans of documents, of which a task gets about this many. The cuts are estimated
+# from a share of the documents, with so many draws for a span. They only decide how the work is split.
+_SPANS_PER_TASK, _SAMPLED_SHARE, _DRAWS_PER_SPAN = 4, 0.02, 16
+
 _DOCUMENT = ["rank", "version"]
 _PLACE = [*_DOCUMENT, "position"]
 _SEEDS = "seed long, rank long, version long, position int, runs binary"
@@ -137,17 +142,32 @@ def cut_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRul
 
 
 def _paired_seeds(keyed: DataFrame, rules: PassageRules) -> DataFrame:
-    """The stored result of ``_pair_up``. Sorting by range spreads a hot seed over many tasks."""
+    """The stored result of ``_pair_up`` for all seeds. Its spans spread a hot seed over many tasks.
+
+    Partitioning by range would do that too, but computes every seed once more to find its borders.
+    """
+    texts = keyed.select(*_DOCUMENT, "row.text")
+    cuts = _span_cuts(texts, rules)
     paired = (
-        keyed.select(*_DOCUMENT, "row.text")
-        .mapInArrow(partial(_seeds, rules=rules), _SEEDS)
-        .repartitionByRange("seed", *_DOCUMENT)
+        texts.mapInArrow(partial(_seeds_in_spans, rules=rules, cuts=cuts), f"{_SEEDS}, span int")
+        .repartition("seed", "span")
         .sortWithinPartitions("seed", *_PLACE)
         .mapInArrow(_pair_up, _MATCHES)
     )
     return store(paired, "matches")
 
 
+def _span_cuts(texts: DataFrame, rules: PassageRules) -> list[tuple[int, int, int]]:
+    """The seeds and documents at which a new span begins, in order. Their number follows that of tasks."""
+    spark = texts.sparkSession
+    sample = texts.sample(_SAMPLED_SHARE, seed=0).mapInArrow(partial(_seeds, rules=rules), _SEEDS)
+    sample = store(sample.select("seed", *_DOCUMENT), "draws")
+    share = _DRAWS_PER_SPAN * _SPANS_PER_TASK * shuffle_partitions(spark) / max(sample.count(), 1)
+    draws = sorted(map(tuple, sample.sample(min(share, 1.0), seed=1).collect()))
+    by_seed = (list(same) for _, same in groupby(draws, key=lambda draw: draw[0]))
+    return [cut for same in by_seed for cut in same[_DRAWS_PER_SPAN::_DRAWS_PER_SPAN]]
+
+
 def _from_closest(keyed: DataFrame, paired: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents with ``passages`` that the closest partners of their seeds hold, and what is left."""
     # Both joins take whole rows, so that Spark shuffles the documents once and reuses the result.
@@ -246,8 +266,8 @@ def _with_sources(keyed: DataFrame, stretches: DataFrame) -> DataFrame:
 def _matches(paired: DataFrame) -> DataFrame:
     """Pairs of a seed's place ``here`` and its place ``there``, in the closest earlier document.
 
-    Each batch has paired up what it could. This pairs the first occurrences in a batch with the last
-    ones of the batches before.
+    Each batch has paired up what it could. This pairs the first occurrences in a batch or span with the
+    last ones of those before.
     """
     earlier = Window.partitionBy("open_key").orderBy("here").rowsBetween(Window.unboundedPreceding, -1)
     stitched = (
@@ -283,6 +303,19 @@ def _seeds(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[p
         yield pa.record_batch(columns).filter(needed)
 
 
+def _seeds_in_spans(
+    batches: Iterator[pa.RecordBatch], rules: PassageRules, cuts: list[tuple[int, int, int]]
+) -> Iterator[pa.RecordBatch]:
+    """The ``_seeds`` with their ``span``: 0 if the seed is not cut, else a number that rises at each cut."""
+    hot_seeds = pa.array({seed for seed, *_ in cuts}, pa.int64())
+    for batch in _seeds(batches, rules):
+        hot = pc.is_in(batch["seed"], hot_seeds).to_numpy(zero_copy_only=False)
+        keys = zip(*(column[hot].tolist() for column in columns_of(batch, "seed", *_DOCUMENT)))
+        span = np.zeros(len(batch), np.int32)
+        span[hot] = [bisect_right(cuts, key) + 1 for key in keys]
+        yield batch.append_column("span", pa.array(span))
+
+
 def _minimizers(seeds: np.ndarray, words: Words, rules: PassageRules) -> np.ndarray:
     """For each word, where the lowest of the next ``seed_spacing`` seeds starts; of equals, the first."""
     through = offsets_of(words.ends - words.starts)
@@ -297,15 +330,15 @@ def _minimizers(seeds: np.ndarray, words: Words, rules: PassageRules) -> np.ndar
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Match each sorted seed, and each of its runs, with its last occurrence in the document before.
 
-    A batch's first and last seed may continue in other batches. There, each key's first document
+    A span, and a batch's first and last seed, may continue elsewhere. There, each key's first document
     ``asks`` for a partner and its last occurrence ``offers`` to be one, under an ``open_key``.
     Where an occurrence may have several earlier ones, all are also listed under their ``seed``.
     """
     without_repeats = (batch.filter(changes(*columns_of(batch, "seed", *_PLACE))) for batch in batches)
     for batch in whole_groups(without_repeats, "seed", *_DOCUMENT):
-        seed, rank, version = columns_of(batch, "seed", *_DOCUMENT)
-        group, document = np.cumsum(changes(seed)), np.cumsum(changes(seed, rank, version))
-        continued = (group == 1) | (group == group[-1])
+        seed, span, rank, version = columns_of(batch, "seed", "span", *_DOCUMENT)
+        group, document = np.cumsum(changes(seed, span)), np.cumsum(changes(seed, rank, version))
+        continued = (span > 0) | (group == 1) | (group == group[-1])
         shared = np.flatnonzero(continued | (np.bincount(group)[group] > 1))
 
         # One entry for each seed and one for each of its runs, sorted by key and then by place.
@@ -325,7 +358,7 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.flatnonzero(continued[row] & (asks | offers))
         key = seed[row[ends]] ^ run[ends]
         yield _match_rows(here=places.take(row[ends]), open_key=key, asks=asks[ends], offers=offers[ends])
-        before_last = document < document[run_offsets(seed)[1:] - 1][group - 1]
+        before_last = document < document[run_offsets(group)[1:] - 1][group - 1]
         listed = np.flatnonzero(continued | (np.bincount(group, before_last)[group] > 1))
         yield _match_rows(here=places.take(listed), seed=seed[listed])
 
@@ -354,6 +387,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterato
         start = np.maximum(there[first] - flank, 0).astype(np.int64)
         end = np.minimum(there[borders[1:] - 1] + rules.seed_words + flank, words.counts[source])
         _, taken = spread(words.first[source] + start, end - start)
+        codes = _word_codes(words, taken)[taken]
         seeds = np.column_stack([here, there - np.repeat(start, np.diff(borders))]).astype(np.int32)
         yield pa.record_batch(
             {
@@ -362,15 +396,30 @@ def _excerpts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterato
                 "source_id": batch["row"].field("doc_id").take(source).cast(pa.int64()),
                 "source_version": batch["version"].take(source),
                 "start": start,
-                "words": from_buffers(_word_codes(words)[taken], offsets_of(end - start)).cast(pa.binary()),
+                "words": from_buffers(codes, offsets_of(end - start)).cast(pa.binary()),
                 "seeds": from_buffers(seeds.ravel(), 2 * borders).cast(pa.binary()),
             }
         )
 
 
-def _word_codes(words: Words) -> np.ndarray:
-    """A 32-bit hash of each word. None is 0, which stands for no word."""
-    return np.maximum(words.hashes().astype(np.uint32), 1)
+def _word_codes(words: Words, taken: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A 32-bit hash of each word that is ``taken``. None is 0, which stands for any other and for no word."""
+    wanted, codes = np.zeros(len(words.starts), bool), np.zeros(len(words.starts), np.uint32)
+    wanted[taken] = True
+    codes[wanted] = np.maximum(words.hashes(wanted).astype(np.uint32), 1)
+    return codes
+
+
+def _near_excerpts(words: Words, excerpts: pa.Array, rules: PassageRules) -> np.ndarray:
+    """Whether each word lies between the seeds of one of its text's excerpts, or within ``min_words``."""
+    seeds, offsets = to_buffers(excerpts.flatten().field("seeds"))
+    here, heads = seeds.view(np.int32)[::2], offsets[:-1] // 8
+    owner = np.repeat(np.arange(len(excerpts)), excerpts.value_lengths())
+    low = np.maximum(np.minimum.reduceat(here, heads) - rules.min_words, 0)
+    high = np.maximum.reduceat(here, heads) + rules.seed_words + rules.min_words
+    edges = words.first[owner] + [low, np.minimum(high, words.counts[owner])]
+    begun, ended = (np.bincount(edge, minlength=len(words.starts) + 1) for edge in edges)
+    return np.cumsum(begun - ended)[:-1] > 0
 
 
 def _search(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
@@ -380,7 +429,8 @@ def _search(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
     """
     for batch in (batch[rows] for batch in batches for rows in text_slices(batch["row"].field("text"))):
         words = Words.of(pc.ascii_lower(batch["row"].field("text")))
-        texts, found = np.split(_word_codes(words), words.first[1:-1]), []
+        near = _near_excerpts(words, batch["excerpts"], rules)
+        texts, found = np.split(_word_codes(words, near), words.first[1:-1]), []
         for codes, offered, *key in zip(texts, batch["excerpts"].to_pylist(), *columns_of(batch, *_DOCUMENT)):
             passages, removed = _find_passages(codes, offered, rules)
             unfinished = [
@@ -407,7 +457,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterato
         positions = places["position"].to_numpy()[:, None] + around
         inside = (positions >= 0) & (positions < words.counts[owner, None])
         taken = (words.first[owner, None] + positions) * inside
-        codes, borders = _word_codes(words)[taken] * inside, np.arange(len(owner) + 1) * len(around)
+        codes, borders = _word_codes(words, taken)[taken] * inside, np.arange(len(owner) + 1) * len(around)
         yield pa.record_batch(
             {
                 **{name: places[name] for name in places.column_names},
@@ -481,11 +531,13 @@ def _find_passages(codes: np.ndarray, excerpts: list[dict], rules: PassageRules)
         covered = removed[near]
         if covered.all():
             continue
-        words, source = codes[near].tolist(), np.frombuffer(excerpt["words"], np.uint32).tolist()
-        if _pairs_found(words, source) < min_pairs or _pairs_found(source, words) < min_pairs:
+        words, source = codes[near], np.frombuffer(excerpt["words"], np.uint32)
+        if not _share_pairs(words, source, min_pairs):
             continue
         seeds = ((here - low, there) for here, there in seeds)
-        stretches = cover(words, source, seeds, covered, rules.min_words, rules.min_similarity)
+        stretches = cover(
+            words.tolist(), source.tolist(), seeds, covered, rules.min_words, rules.min_similarity
+        )
         for start, end, *there, edits in stretches:
             origin = (excerpt["start"] + position for position in there)
             passage = (low + start, low + end, excerpt["source_id"], *origin, edits)
@@ -497,8 +549,13 @@ def _ranges(marked: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _pairs_found(words: list[int], others: list[int]) -> int:
-    return sum(map(set(pairwise(others)).__contains__, pairwise(words)))
+def _share_pairs(words: np.ndarray, source: np.ndarray, count: int) -> bool:
+    """Whether each of the two has ``count`` pairs of adjacent words that the other has too."""
+    pairs = [np.sort(codes[:-1].astype(np.uint64) << 32 | codes[1:]) for codes in (words, source)]
+    return all(
+        np.count_nonzero(other.searchsorted(own, "right") - other.searchsorted(own)) >= count
+        for own, other in (pairs, pairs[::-1])
+    )
 
 
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray) -> str:

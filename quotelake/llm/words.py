@@ -57,9 +57,9 @@ class Words:
         """The text and the first word of every run of ``size`` words within one text."""
         return spread(self.first[:-1], np.maximum(self.counts - size + 1, 0))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word. Each distinct word is hashed once."""
-        encoded = self.strings.dictionary_encode()
+    def hashes(self, wanted: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of each that ``wanted`` marks. Each distinct word is hashed once."""
+        encoded = (self.strings if wanted is None else self.strings.filter(wanted)).dictionary_encode()
         return hashes_of(encoded.dictionary)[encoded.indices.to_numpy()]
 
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.llm import queries
+from quotelake.llm import chaining, passages, queries
 from quotelake.llm.chaining import GAP_COST, Match, align, chains, maximal_matches, similar_stretches
 from quotelake.llm.passages import PassageRules, cut_repeated_passages
 from tests.llm.support import documents, in_any_order, invented_words, odd_documents, prose, rows_of, words_of
@@ -79,6 +79,21 @@ def test_a_stretch_is_no_further_from_its_source_than_it_says(rng, vocabulary):
                 assert end - start >= 30 and distance <= edits <= (end - start) / 5
 
 
+def test_skipping_hopeless_alignments_changes_none(monkeypatch):
+    rng, cases = random.Random(8), []
+    for vocabulary in [3, 30, 100, 1000] * 250:
+        head, own, other, tail = (rng.choices(range(vocabulary), k=rng.randrange(n)) for n in (3, 22, 22, 50))
+        cases.append((head + own + tail, head + other + tail * rng.randrange(2), rng.random() < 0.5))
+    for gap, bridge in itertools.product(range(9, 19), (False, True)):
+        tail = list(range(60))
+        sides = tail, [-1] * gap + tail, [-2] * gap + tail
+        cases += [(*pair, bridge) for pair in itertools.permutations(sides, 2)]
+    found = [chaining._extend(*case) for case in cases]
+    assert not chaining._may_pay(range(50), range(50, 100), 0, bridge=True)
+    monkeypatch.setattr(chaining, "_may_pay", lambda *_: True)
+    assert found == [chaining._extend(*case) for case in cases]
+
+
 def test_the_query_cuts_every_exact_repeat_and_only_what_it_can_show(spark, data_root):
     table = pq.read_table(f"{data_root}/sf0.01/documents.parquet").sort_by("doc_id")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
@@ -195,6 +210,29 @@ def test_a_passage_that_many_documents_share_stays_in_the_first(spark, tiny_batc
     assert [row.removed_words for row in rows] == [0] + [110] * 149
 
 
+def test_the_seeds_of_nearly_all_texts_are_computed_only_once(spark, monkeypatch):
+    seen, seeds = spark.sparkContext.accumulator(0), passages._seeds
+
+    def counting(batches, rules):
+        for batch in batches:
+            seen.add(len(batch))
+            yield from seeds([batch], rules)
+
+    monkeypatch.setattr(passages, "_seeds", counting)
+    cut(spark, *(invented_words(60, seed) for seed in range(300)))
+    assert 300 <= seen.value < 330
+
+
+def test_a_hot_seed_finds_its_closest_partner_across_spans(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_SAMPLED_SHARE", 1.0)
+    rules, texts = PassageRules(), documents(spark, [(doc_id, prose(55, 1)) for doc_id in range(400)] * 2)
+    keyed = texts.selectExpr("doc_id AS rank", "0L AS version", "struct(text) AS row")
+    cuts = passages._span_cuts(keyed.select("rank", "version", "row.text"), rules)
+    assert len(cuts) > len({seed for seed, *_ in cuts})
+    matches = passages._matches(passages._paired_seeds(keyed, rules))
+    assert set(rows_of(matches, "here.rank", "there.rank")) == {(rank, rank - 1) for rank in range(1, 400)}
+
+
 def test_periodic_text_is_cut_wherever_fifty_words_of_it_repeat(spark):
     rng = random.Random(4)
     texts = [
