@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
@@ -136,6 +137,21 @@ def shuffled_rows(rows: DataFrame):
     return counts
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that holds, after the block, the metrics of every stage that it ran."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {n for job in tracker.getJobIdsForTag(tag) for n in tracker.getJobInfo(job).get().stageIds()}
+    stages += map(context.statusStore().lastStageAttempt, sorted(numbers))
+
+
 def _arrow(table, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[table]))
 
