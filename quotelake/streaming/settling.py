@@ -60,13 +60,15 @@ def settle(
     arrivals = records.select(F.col("arrived_at").alias("timestamp"))
     clock = watermarked(arrivals, "timestamp", feed, target)
     silent_clock = clock.where(F.unix_seconds("timestamp") > _END_OF_TIME)
+    # ``min_by`` shuffles and stores its order anyway. These fields stay so that existing checkpoints resume.
+    unused = [F.lit(None).cast(on_time.schema[name].dataType).alias(name) for name in arrival]
     return (
         watermarked(on_time.select(*QUOTE_KEY, *arrival, *columns), "timestamp", feed, target)
         .unionByName(silent_clock, allowMissingColumns=True)
         .groupBy(*QUOTE_KEY)
-        .agg(F.min_by(F.struct("ticker", *columns, *arrival), F.struct(*arrival)).alias("first"))
+        .agg(F.min_by(F.struct("ticker", *columns, *unused), F.struct(*arrival)).alias("first"))
         .select("timestamp", "first.*")
-        .select(*QUOTE_KEY, *columns, *arrival)
+        .select(*QUOTE_KEY, *columns)
     )
 
 
